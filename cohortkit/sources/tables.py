@@ -75,4 +75,5 @@ def export_table(df: DataFrame, parquet_dir: str | None = None, csv_dir: str | N
     if csv_dir:
         (df.write.mode("overwrite").option("header", True)
          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
          .csv(csv_dir))
