@@ -157,15 +157,16 @@ def fit_chi2(df: DataFrame, column: str, target: str, n_bins: int = 10, min_samp
 def fit_kmeans(df: DataFrame, column: str, k: int = 10, seed: int = 42, max_iter: int = 300) -> BinSpec:
     """1-D k-means edges: −inf, midpoints of sorted centres, +inf.
 
-    Spark ML's seeded k-means|| gives the start; Lloyd steps then run as one
-    grouped aggregate each (cells are intervals between midpoints) until the
-    centres are exactly the means of their cells."""
+    Spark ML's seeded k-means|| runs until its centres stop moving; Lloyd
+    steps over the cells between midpoints (one grouped aggregate each) then
+    confirm, or finish, the fixed point where every centre is exactly the
+    mean of its cell."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vals = df.where(valid_number(c(column))).select(c(column).cast("double").alias("x"))
     vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(vals)
-    model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=max_iter, tol=0.0).fit(vec)
     centres = sorted({float(v[0]) for v in model.clusterCenters()})
     for _ in range(max_iter):
         mids = [(a + b) / 2 for a, b in zip(centres[:-1], centres[1:])]

@@ -2,9 +2,12 @@
 
 Spark has no cheap global row order: a window without ``partitionBy`` moves
 every row into one task. These helpers instead range-partition by the order,
-sort inside each partition, materialise that layout once with a reliable
-``checkpoint()``, and then fix each partition up with per-partition offsets.
-Only one number per partition (or per partition and group) reaches the driver.
+sort inside each partition, keep that layout (persisted, memory and disk) for
+the two passes that read it, and fix each partition up with per-partition
+offsets. Only one number per partition (or per partition and group) reaches
+the driver. Range partitioning samples with fixed seeds and the sort is total
+up to identical rows, so a partition recomputed after a lost executor holds
+the same rows in an equivalent order.
 """
 
 from __future__ import annotations
@@ -17,8 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-
-from cohortkit.storage import checkpoint_root
+from pyspark.storagelevel import StorageLevel
 
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
@@ -33,14 +35,13 @@ def _n_ranges(df: DataFrame) -> int:
 
 
 def range_sorted(df: DataFrame, order_cols: Sequence[str | Column], n: int | None = None) -> DataFrame:
-    """Range-partition and sort ``df`` by ``order_cols`` and pin that layout
-    with a reliable checkpoint, so later passes see the same partitions."""
-    checkpoint_root(df.sparkSession)
+    """Range-partition and sort ``df`` by ``order_cols`` and keep that layout,
+    so later passes see the same partitions."""
     keys = _cols(order_cols)
     return (df.repartitionByRange(n or _n_ranges(df), *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def global_row_index(df: DataFrame, order_cols: Sequence[str | Column], name: str = "row_index") -> DataFrame:
@@ -50,12 +51,11 @@ def global_row_index(df: DataFrame, order_cols: Sequence[str | Column], name: st
     order, so the order should be total up to exact copies.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     keys = _cols(order_cols)
     ranged = (df.repartitionByRange(_n_ranges(df), *keys)
                 .sortWithinPartitions(*keys)
                 .withColumn("_mid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+                .persist(StorageLevel.MEMORY_AND_DISK))
     pid = F.shiftright(F.col("_mid"), _POS_BITS)
     counts = sorted((r[0], r[1]) for r in ranged.groupBy(pid.alias("_p")).count().collect())
     offsets, run = [], 0
