@@ -17,24 +17,41 @@ from pyspark.sql import DataFrame
 
 
 def _num(x: float) -> str:
-    return repr(float(x))
+    """A double literal in Spark SQL with full precision (never a decimal)."""
+    text = repr(float(x))
+    if text in ("inf", "-inf", "nan"):
+        return f"CAST('{text}' AS DOUBLE)"
+    return text if "e" in text else f"{text}D"
 
 
-def tree_case(nodes: dict[int, dict], node_id: int = 0) -> str:
-    """CASE expression of one tree from its node dictionary."""
+NULL = "CAST(NULL AS DOUBLE)"
+
+
+def tree_case(nodes: dict[int, dict], node_id: int | None = 0, path: frozenset = frozenset()) -> str:
+    """CASE expression of one tree from its node dictionary.
+
+    A route that reaches a node the dump does not define, a split without a
+    condition, a leaf without a value, or a cycle gives NULL, so rows routed
+    through a damaged part of a dump get a null score instead of a wrong one."""
+    if node_id is None or node_id not in nodes or node_id in path:
+        return NULL
     n = nodes[node_id]
+    path = path | {node_id}
     if n["split_feature"] is None:
-        return _num(n["leaf_value"])
+        return _num(n["leaf_value"]) if n["leaf_value"] is not None and n["split_condition"] is None else NULL
+    if n["split_condition"] is None:
+        return NULL
     f = f"CAST(`{n['split_feature']}` AS DOUBLE)"
     cond = _num(n["split_condition"])
     yes, no, miss = n["yes_id"], n["no_id"], n["missing_id"]
+    sub_yes, sub_no = tree_case(nodes, yes, path), tree_case(nodes, no, path)
     missing = f"({f} IS NULL OR isnan({f}))"
-    if miss == yes:
-        return f"CASE WHEN {missing} OR {f} < {cond} THEN {tree_case(nodes, yes)} ELSE {tree_case(nodes, no)} END"
-    if miss == no:
-        return f"CASE WHEN {f} < {cond} THEN {tree_case(nodes, yes)} ELSE {tree_case(nodes, no)} END"
-    return (f"CASE WHEN {missing} THEN {tree_case(nodes, miss)} WHEN {f} < {cond} THEN {tree_case(nodes, yes)} "
-            f"ELSE {tree_case(nodes, no)} END")
+    if miss is not None and miss == yes:
+        return f"CASE WHEN {missing} OR {f} < {cond} THEN {sub_yes} ELSE {sub_no} END"
+    if miss is not None and miss == no:
+        return f"CASE WHEN {f} < {cond} THEN {sub_yes} ELSE {sub_no} END"
+    return (f"CASE WHEN {missing} THEN {tree_case(nodes, miss, path)} WHEN {f} < {cond} THEN {sub_yes} "
+            f"ELSE {sub_no} END")
 
 
 def margin_sql(dump_rows: Sequence) -> str:
@@ -47,7 +64,7 @@ def margin_sql(dump_rows: Sequence) -> str:
         base = d["base_score"]
     if base is None:
         raise ValueError("empty tree dump")
-    parts = [_num(math.log(base / (1 - base)))]
+    parts = [_num(math.log(base / (1 - base))) if 0 < base < 1 else NULL]
     parts += [f"({tree_case(nodes)})" for _, nodes in sorted(trees.items())]
     return " + ".join(parts)
 
@@ -57,7 +74,8 @@ def scoring_sql(dump_rows: Sequence, table: str, keep: Sequence[str], threshold:
     keep_sql = ", ".join(f"`{k}`" for k in keep)
     inner = f"SELECT {keep_sql}, {margin_sql(dump_rows)} AS margin FROM {table}"
     return (f"SELECT {keep_sql}, margin, 1 / (1 + exp(-margin)) AS probability, "
-            f"CAST(CASE WHEN 1 / (1 + exp(-margin)) >= {_num(threshold)} THEN 1 ELSE 0 END AS INT) AS prediction "
+            f"CAST(CASE WHEN margin IS NULL THEN NULL WHEN 1 / (1 + exp(-margin)) >= {_num(threshold)} THEN 1 "
+            f"ELSE 0 END AS INT) AS prediction "
             f"FROM ({inner}) AS scored")
 
 
