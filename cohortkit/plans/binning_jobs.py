@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import binning, woe
+from cohortkit.plans.reference_sql import BINS_CTE, bin_of, quantile_edges_cte, valid
 from cohortkit.sources.tables import read_table
 
 FEATURES = ["age", "consumption_90d", "activity_30d"]
@@ -31,6 +32,19 @@ def equal_freq_bins(spark: SparkSession, folder: str) -> DataFrame:
     return edges_frame(spark, spec.edges)
 
 
+EQUAL_WIDTH_BINS_SQL = """
+WITH f AS (SELECT consumption_90d AS x FROM campaign_assignments WHERE NOT isnan(consumption_90d)),
+s AS (SELECT min(x) FILTER (WHERE isfinite(x)) - CASE WHEN bool_or(x = '-inf'::DOUBLE) THEN 1 ELSE 0 END AS lo,
+             max(x) FILTER (WHERE isfinite(x)) + CASE WHEN bool_or(x = 'inf'::DOUBLE) THEN 1 ELSE 0 END AS hi FROM f)
+SELECT CAST(i AS INTEGER) AS edge_index, CASE WHEN i = 10 THEN hi ELSE lo + i * ((hi - lo) / 10) END AS edge
+FROM s, range(11) t(i)
+"""
+
+EQUAL_FREQ_BINS_SQL = (
+    "WITH " + quantile_edges_cte("campaign_assignments", "activity_30d", 10, 0.01) + "\n"
+    "SELECT CAST(generate_subscripts(e, 1) - 1 AS INTEGER) AS edge_index, unnest(e) AS edge FROM e")
+
+
 def chi2_merge_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Chi-square merged edges of consumption_90d against conversion."""
     df = _assignments(spark, folder, ["consumption_90d", "converted"])
@@ -79,6 +93,17 @@ def bin_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return binning.bin_statistics(df, spec, "converted")
 
 
+BIN_STATISTICS_SQL = (
+    "WITH " + quantile_edges_cte("campaign_assignments", "consumption_90d", 10, 0.01) + ",\n"
+    + BINS_CTE + ",\n"
+    "r AS (SELECT " + bin_of("consumption_90d") + " AS bin, consumption_90d AS x, converted FROM campaign_assignments, e "
+    "WHERE " + valid("consumption_90d") + "),\n"
+    "a AS (SELECT bin, count(*) AS count, min(x) AS min, max(x) AS max, avg(x) AS mean, "
+    "CAST(coalesce(sum(converted), 0) AS BIGINT) AS target_count, avg(converted) AS target_mean FROM r GROUP BY bin)\n"
+    "SELECT CAST(bins.bin AS INTEGER) AS bin_id, coalesce(a.count, 0) AS count, a.min, a.max, a.mean, "
+    "a.target_count, a.target_mean FROM bins LEFT JOIN a USING (bin)")
+
+
 AUTO_FEATURES = ["age", "consumption_90d", "activity_30d", "spend_after"]
 
 
@@ -107,6 +132,26 @@ def woe_iv_table(spark: SparkSession, folder: str) -> DataFrame:
     return _woe_model(spark, folder)[2]
 
 
+def _woe_feature_sql(feature: str) -> str:
+    rows = f"(SELECT * FROM campaign_assignments WHERE converted IS NOT NULL)"
+    return (
+        "(WITH " + quantile_edges_cte(rows, feature, 10, 0.05) + ",\n" + BINS_CTE + ",\n"
+        "r AS (SELECT " + bin_of(feature) + " AS bin, converted AS y FROM campaign_assignments, e "
+        "WHERE converted IS NOT NULL AND " + valid(feature) + "),\n"
+        "c AS (SELECT bins.bin, bins.lower, bins.upper, count(r.y) AS count, "
+        "coalesce(sum(CASE WHEN r.y <> 0 THEN 1 ELSE 0 END), 0) AS pos FROM bins LEFT JOIN r USING (bin) "
+        "GROUP BY 1, 2, 3),\n"
+        "t AS (SELECT sum(pos) AS P, sum(count - pos) AS N FROM c),\n"
+        "w AS (SELECT c.*, count - pos AS neg, ln(((pos + 0.5) / (P + 0.5)) / ((count - pos + 0.5) / (N + 0.5))) AS woe, "
+        "((pos + 0.5) / (P + 0.5) - (count - pos + 0.5) / (N + 0.5)) * ln(((pos + 0.5) / (P + 0.5)) / "
+        "((count - pos + 0.5) / (N + 0.5))) AS iv FROM c, t)\n"
+        f"SELECT '{feature}' AS feature, CAST(bin AS INTEGER) AS bin_id, printf('[%.2f, %.2f)', lower, upper) AS label, "
+        "count, CAST(pos AS BIGINT) AS pos, CAST(neg AS BIGINT) AS neg, woe, iv, sum(iv) OVER () AS total_iv FROM w)")
+
+
+WOE_IV_TABLE_SQL = "\nUNION ALL\n".join(f"SELECT * FROM {_woe_feature_sql(f)}" for f in FEATURES)
+
+
 def woe_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign rows with features replaced by their bin's WOE."""
     df, model, _ = _woe_model(spark, folder)

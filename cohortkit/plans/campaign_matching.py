@@ -82,6 +82,31 @@ def propensity_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return psm.distribution(scored_rows(spark, folder), "psm_score", "cohort", 20)
 
 
+_STAND_IN_ROWS = """
+WITH r AS (SELECT DISTINCT * FROM campaign_assignments WHERE campaign_id = 880112),
+s AS (
+  SELECT member_id, lower(arm) AS cohort,
+         1 / (1 + exp(-(0.04 * (age - 32) + 0.01 * (consumption_90d - 50) + 0.1 * (activity_30d - 4)))) AS psm_score
+  FROM r
+  WHERE lower(arm) IN ('treatment', 'control')
+    AND age IS NOT NULL AND NOT isnan(age) AND consumption_90d IS NOT NULL AND NOT isnan(consumption_90d)
+    AND activity_30d IS NOT NULL AND NOT isnan(activity_30d))"""
+
+PROPENSITY_DISTRIBUTION_SQL = _STAND_IN_ROWS + """,
+m AS (SELECT min(psm_score) AS lo, max(psm_score) AS hi FROM s),
+b AS (SELECT k.cohort, i AS bin, lo + i * ((hi - lo) / 20) AS lower,
+             CASE WHEN i = 19 THEN hi ELSE lo + (i + 1) * ((hi - lo) / 20) END AS upper
+      FROM m, range(20) t(i), (VALUES ('treatment'), ('control')) k(cohort)),
+c AS (SELECT b.cohort, b.bin, b.lower, b.upper, count(s.psm_score) AS count FROM b LEFT JOIN s
+        ON s.cohort = b.cohort AND s.psm_score >= b.lower AND (s.psm_score < b.upper OR (b.bin = 19 AND s.psm_score <= b.upper))
+      GROUP BY 1, 2, 3, 4)
+SELECT cohort, CAST(bin AS INTEGER) AS bin, lower, upper, count,
+       count / sum(count) OVER (PARTITION BY cohort) AS share,
+       count / sum(count) OVER (PARTITION BY cohort) / (upper - lower) AS density
+FROM c
+"""
+
+
 def cohort_distribution_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine, Manhattan, mean-absolute, Jensen–Shannon and Wasserstein similarity."""
     rows = scored_rows(spark, folder)

@@ -9,6 +9,7 @@ from cohortkit.functions.columns import c, valid_number
 from cohortkit.operators import binning, profile
 from cohortkit.operators.primitives import average_rank as _average_rank
 from cohortkit.operators.primitives import global_row_index as _global_row_index
+from cohortkit.plans.reference_sql import BINS_CTE, bin_of, quantile_edges_cte
 from cohortkit.sources.tables import preview_page as _preview_page
 from cohortkit.sources.tables import read_table, schema_table
 
@@ -80,6 +81,22 @@ def numeric_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return profile.labelled_histogram(orders, "amount", spec.edges)
 
 
+EQUAL_FREQ_DISTRIBUTION_SQL = (
+    "WITH " + quantile_edges_cte("member_orders", "amount", 10, None) + ",\n" + BINS_CTE + ",\n"
+    "r AS (SELECT " + bin_of("amount") + " AS bin FROM member_orders, e WHERE amount IS NOT NULL AND NOT isnan(amount)),\n"
+    "c AS (SELECT bin, count(*) AS n FROM r GROUP BY bin)\n"
+    "SELECT CAST(bins.bin AS INTEGER) AS bin, lower, upper, printf('%.2f~%.2f', lower, upper) AS label, "
+    "coalesce(c.n, 0) AS count FROM bins LEFT JOIN c USING (bin)")
+
+NUMERIC_HISTOGRAM_SQL = (
+    "WITH " + quantile_edges_cte("member_orders", "amount", 10, 0.05) + ",\n" + BINS_CTE + ",\n"
+    "r AS (SELECT " + bin_of("amount") + " AS bin FROM member_orders, e WHERE amount IS NOT NULL AND NOT isnan(amount)),\n"
+    "c AS (SELECT bin, count(*) AS n FROM r GROUP BY bin)\n"
+    "SELECT CAST(bins.bin AS INTEGER) AS bin_id, printf('[%.2f, %.2f)', lower, upper) AS label, "
+    "coalesce(c.n, 0) AS count FROM bins LEFT JOIN c USING (bin)\n"
+    "UNION ALL SELECT NULL, NULL, count(*) FROM member_orders WHERE amount IS NULL OR isnan(amount) HAVING count(*) > 0")
+
+
 def custom_bin_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Order amounts over edges 0, 20, 40, 60, 100 widened to the data."""
     orders = read_table(spark, folder, "member_orders", ["amount"])
