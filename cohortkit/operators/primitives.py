@@ -215,3 +215,53 @@ def _quantiles_by_cumulative_count(valid: DataFrame, probs: list[float], n_by_gr
             qs.append(lo + (h - math.floor(h)) * (hi - lo))
         out[g] = qs
     return out
+
+
+def global_lag(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str,
+               group_col: str) -> DataFrame:
+    """``out_col`` = ``value_col`` of the previous row of the same group in the
+    given order (null for a group's first row).
+
+    Unlike a window partitioned by the group, a hot group is spread over
+    several range partitions; each partition learns the last (group, value) of
+    the partitions before it from one small per-partition summary."""
+    ranged = range_sorted(df, [group_col] + list(order_cols))
+    order_key = F.struct(F.col(group_col), *[F.col(c) for c in order_cols])
+    lasts = (ranged.groupBy("_pid")
+                   .agg(F.max_by(F.struct(F.col(group_col).alias("g"), F.col(value_col).alias("v")), order_key)
+                        .alias("last"))
+                   .collect())
+    last_by_pid = {r["_pid"]: (r["last"]["g"], r["last"]["v"]) for r in lasts}
+    pids = sorted(last_by_pid)
+    carry_in: dict = {}
+    prev = None
+    for p in range(max(pids) + 2 if pids else 1):
+        carry_in[p] = prev
+        if p in last_by_pid:
+            prev = last_by_pid[p]
+    vtype = df.schema[value_col].dataType
+    schema = T.StructType(list(ranged.schema.fields) + [T.StructField(out_col, vtype)])
+    gname, vname = group_col, value_col
+
+    def scan(batches):
+        carry = None
+        first = True
+        for pdf in batches:
+            if pdf.empty:
+                pdf[out_col] = pd.Series(dtype=object)
+                yield pdf
+                continue
+            if first:
+                carry = carry_in.get(int(pdf["_pid"].iat[0]))
+                first = False
+            shifted = pdf.groupby(gname, sort=False, dropna=False)[vname].shift(1)
+            if carry is not None:
+                g0 = pdf[gname].iat[0]
+                same = (g0 == carry[0]) or (pd.isna(g0) and carry[0] is None)
+                if same:
+                    shifted.iat[0] = carry[1]
+            pdf[out_col] = shifted
+            carry = (pdf[gname].iat[-1], pdf[vname].iat[-1])
+            yield pdf
+
+    return ranged.mapInPandas(scan, schema).drop("_pid")

@@ -60,3 +60,13 @@ def test_grouped_cumsum(spark):
         for i in range(40):
             run += i % 3
             assert got[(g, i)] == run
+
+
+def test_global_lag_spans_partitions(spark):
+    from cohortkit.operators.primitives import global_lag
+
+    rows = [("hot", i) for i in range(0, 300, 3)] + [("a", i) for i in range(5)] + [("b", 7)]
+    df = spark.createDataFrame(rows, "g string, t long").repartition(5)
+    got = {(r["g"], r["t"]): r["p"] for r in global_lag(df, ["t"], "t", "p", "g").collect()}
+    assert got[("hot", 0)] is None and got[("hot", 3)] == 0 and got[("hot", 297)] == 294
+    assert got[("a", 0)] is None and got[("a", 4)] == 3 and got[("b", 7)] is None
