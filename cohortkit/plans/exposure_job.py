@@ -105,7 +105,10 @@ def job_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     final, store = resumable_training_table(spark, folder, root)
     if "sample_0" not in store.reused:
         raise RuntimeError("the sampled rows were not reused on resume")
-    return final
+    again, store = resumable_training_table(spark, folder, root)
+    if store.computed:
+        raise RuntimeError(f"a complete job recomputed stages {store.computed}")
+    return again
 
 
 @register("exposure_label_mix", n_outputs=2)
