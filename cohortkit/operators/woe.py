@@ -68,18 +68,21 @@ def woe_table(df: DataFrame, specs: dict[str, BinSpec], target: str) -> DataFram
     bins = spark.createDataFrame(
         [(f, i, lab) for f in features for i, lab in enumerate(specs[f].labels())],
         "feature string, bin_id int, label string")
+    from pyspark.sql.window import Window
+
+    # one row per feature and bin: windows over a feature's bins are small
+    per_feature = Window.partitionBy("feature")
     t = (bins.join(counts, ["feature", "bin_id"], "left")
              .withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
              .withColumn("pos", F.coalesce("pos", F.lit(0)).cast("bigint"))
-             .withColumn("neg", (F.col("count") - F.col("pos")).cast("bigint")))
-    totals = t.groupBy("feature").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    t = t.join(totals, "feature")
+             .withColumn("neg", (F.col("count") - F.col("pos")).cast("bigint"))
+             .withColumn("P", F.sum("pos").over(per_feature))
+             .withColumn("N", F.sum("neg").over(per_feature)))
     p = (F.col("pos") + 0.5) / (F.col("P") + 0.5)
     q = (F.col("neg") + 0.5) / (F.col("N") + 0.5)
     t = t.withColumn("woe", F.log(p / q)).withColumn("iv", (p - q) * F.col("woe"))
-    iv = t.groupBy("feature").agg(F.sum("iv").alias("total_iv"))
-    return (t.join(iv, "feature")
-             .select("feature", F.col("bin_id").cast("int"), "label", "count", "pos", "neg", "woe", "iv", "total_iv"))
+    t = t.withColumn("total_iv", F.sum("iv").over(per_feature))
+    return t.select("feature", F.col("bin_id").cast("int"), "label", "count", "pos", "neg", "woe", "iv", "total_iv")
 
 
 def fit_woe(df: DataFrame, features: Sequence[str], target: str, **bin_args) -> tuple[WoeModel, DataFrame]:
