@@ -50,7 +50,7 @@ def _pool(rows: DataFrame, score: str = "psm_score", group_cols=()) -> DataFrame
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -66,7 +66,7 @@ def propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     rows = campaign_rows(spark, folder)
     psm.check_no_missing(psm.null_counts(rows, FEATURES, "cohort"))
     std, model = psm.fit_propensity(rows, FEATURES, "psm_label")
-    model.write().overwrite().save(work_dir(spark, "propensity-model"))
+    model.write().save(work_dir(spark, "propensity-model"))
     return psm.propensity(std, model, FEATURES).select("member_id", "arm", "psm_label", "propensity_score")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import c, case_when, relative_diff
 from cohortkit.functions.predicates import where
 from cohortkit.operators import encode, relational, sampling
-from cohortkit.sources.tables import export_table, read_table
+from cohortkit.sources.tables import export_table, read_export, read_table
 from cohortkit.storage import work_dir
 
 EXPOSURE_PREDICATE = ("label_value IN (0, 1),\n channel = 'app' OR channel IS NULL, "
@@ -61,7 +61,7 @@ def label_encode_with_mapping(spark: SparkSession, folder: str) -> tuple[DataFra
     members = read_table(spark, folder, "members", ["member_id", "city", "category", "age"])
     encoded, mapping = encode.label_encode(members, ["city", "category", "age"])
     path = work_dir(spark, "label-mapping")
-    mapping.write.mode("overwrite").parquet(path)
+    mapping.write.parquet(path)
     out = encoded.select("member_id", "city", "city_encoded", "category", "category_encoded", "age")
     return out, spark.read.parquet(path)
 
@@ -242,7 +242,7 @@ HEAD_ROWS_SQL = "SELECT * FROM member_orders ORDER BY order_ts, order_id LIMIT 5
 def _write_parts(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write one folder per part and read the parts back."""
     path = work_dir(spark, name)
-    df.write.mode("overwrite").partitionBy("part").parquet(path)
+    df.write.partitionBy("part").parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
 
@@ -279,7 +279,7 @@ def ab_report_relative_diff(spark: SparkSession, folder: str) -> DataFrame:
     """A/B report for test group 1755, written and read back."""
     report = ab_report(read_table(spark, folder, "ab_daily_metrics"), 1755)
     path = work_dir(spark, "ab-report")
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -292,11 +292,13 @@ FROM ab_daily_metrics WHERE ab_test_group_id = 1755
 
 
 def table_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders exported as Parquet and CSV; the Parquet export read back."""
+    """Orders exported twice as Parquet and CSV (the second export replaces
+    the first for readers); the current Parquet export read back."""
     orders = read_table(spark, folder, "member_orders")
     root = work_dir(spark, "export")
     export_table(orders, f"{root}/parquet", f"{root}/csv")
-    return spark.read.parquet(f"{root}/parquet")
+    export_table(orders, f"{root}/parquet", f"{root}/csv")
+    return read_export(spark, f"{root}/parquet")
 
 
 TABLE_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM member_orders"

@@ -1,17 +1,20 @@
 """Written stage outputs with completion marks, for jobs that resume.
 
-A stage output is a Parquet folder plus a ``_COMPLETE`` marker written after
-Spark's commit. On a rerun, a stage whose folder carries the marker is read
-back instead of recomputed; a folder without it is recomputed from scratch.
-Reading the written output back also cuts the lineage, so a lost executor
-never re-runs earlier stages.
+Each attempt at a stage writes a new Parquet folder; after Spark commits it,
+a ``_COMPLETE`` marker naming that attempt is created. On a rerun, a stage
+with a marker is read back instead of recomputed; a stage without one is
+computed again into a fresh attempt folder, so nothing written earlier is
+ever removed or overwritten. Reading the written output back also cuts the
+lineage, so a lost executor never re-runs earlier stages.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.storage import path_exists, write_marker
+from cohortkit.storage import path_exists, read_marker, write_marker
 
 MARKER = "_COMPLETE"
 
@@ -34,10 +37,12 @@ class StageStore:
     def materialize(self, name: str, compute) -> DataFrame:
         """Return the stage's written output, computing and writing it first
         unless a complete output exists."""
+        marker = f"{self.path(name)}/{MARKER}"
         if self.is_complete(name):
             self.reused.append(name)
         else:
-            compute().write.mode("overwrite").parquet(self.path(name))
-            write_marker(self.spark, f"{self.path(name)}/{MARKER}")
+            attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+            compute().write.parquet(f"{self.path(name)}/{attempt}")
+            write_marker(self.spark, marker, attempt)
             self.computed.append(name)
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(f"{self.path(name)}/{read_marker(self.spark, marker)}")

@@ -75,16 +75,50 @@ def preview_page(df: DataFrame, order_by: list[str], page: int, size: int = 100)
     return out.select(*sel)
 
 
-def export_table(df: DataFrame, parquet_dir: str | None = None, csv_dir: str | None = None) -> None:
-    """Write ``df`` as Parquet and/or CSV with header, replacing earlier exports.
+def _export_name() -> str:
+    import datetime as _dt
+    import uuid
 
-    Spark's file committer only publishes files (and ``_SUCCESS``) when the job
-    commits, so a failed write leaves no export that reads as complete.
-    """
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"export-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def export_table(df: DataFrame, parquet_dir: str | None = None, csv_dir: str | None = None) -> str:
+    """Write ``df`` as a new export under each given folder: Parquet, and CSV
+    with a header row. Returns the export's name.
+
+    Each export is its own subfolder named by time; the newest one that
+    Spark committed (``_SUCCESS``) is the current export and replaces earlier
+    ones for readers (``read_export``). A failed write never commits, so it
+    never becomes current. Earlier exports are left in place: clearing them
+    is the folder owner's decision."""
+    name = _export_name()
     if parquet_dir:
-        df.write.mode("overwrite").parquet(parquet_dir)
+        df.write.parquet(f"{parquet_dir.rstrip('/')}/{name}")
     if csv_dir:
-        (df.write.mode("overwrite").option("header", True)
+        (df.write.option("header", True)
          .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-         .csv(csv_dir))
+         .csv(f"{csv_dir.rstrip('/')}/{name}"))
+    return name
+
+
+def current_export(spark: SparkSession, folder: str) -> str:
+    """Path of the newest committed export under ``folder``."""
+    from cohortkit.storage import list_names, path_exists
+
+    names = sorted((n for n in list_names(spark, folder) if n.startswith("export-")), reverse=True)
+    for n in names:
+        if path_exists(spark, f"{folder.rstrip('/')}/{n}/_SUCCESS"):
+            return f"{folder.rstrip('/')}/{n}"
+    raise FileNotFoundError(f"no complete export below {folder}")
+
+
+def read_export(spark: SparkSession, folder: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read the current export of a folder written by ``export_table``."""
+    path = current_export(spark, folder)
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    reader = (spark.read.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)

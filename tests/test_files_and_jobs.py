@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from cohortkit.plans.jobs import JobStopped, register, run_job, substitute
 from cohortkit.sources.files import read_csv_tree, read_orc_tree, write_csv
 from cohortkit.sources.stages import StageStore
-from cohortkit.sources.tables import export_table
+from cohortkit.sources.tables import export_table, read_export
 
 
 def test_csv_tree_reads_only_csv_and_errors_when_empty(spark, tmp_path):
@@ -31,10 +31,12 @@ def test_orc_tree_column_subset(spark, tmp_path):
 
 def test_export_roundtrip(spark, tmp_path):
     df = spark.createDataFrame([(1, None), (2, "x")], "k long, t string")
+    export_table(df.where("k = 1"), str(tmp_path / "p"), str(tmp_path / "c"))
     export_table(df, str(tmp_path / "p"), str(tmp_path / "c"))
-    export_table(df, str(tmp_path / "p"), str(tmp_path / "c"))
-    assert sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "p")).collect()) == [(1, None), (2, "x")]
-    assert spark.read.option("header", True).csv(str(tmp_path / "c")).count() == 2
+    assert sorted(tuple(r) for r in read_export(spark, str(tmp_path / "p")).collect()) == [(1, None), (2, "x")]
+    assert read_export(spark, str(tmp_path / "c"), "csv").count() == 2
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, str(tmp_path / "nothing"))
 
 
 def test_substitution_keeps_types():
