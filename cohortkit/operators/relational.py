@@ -100,6 +100,22 @@ def multi_join(frames: Sequence[DataFrame], on: str, how: str = "inner", key_typ
     return out
 
 
+BROADCAST_MAX_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows
+    (counted first), else unchanged so the planner shuffles it."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def cross_join(left: DataFrame, right: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Every pair of rows. The right side is broadcast when its size is
+    checked to be small (a dimension such as a campaign list); otherwise Spark
+    plans a partitioned product."""
+    return left.crossJoin(small_side(right, max_broadcast_rows))
+
+
 def union_relaxed(first: DataFrame, second: DataFrame) -> DataFrame:
     """Stack by column name; numeric types widen to the common type."""
     return first.unionByName(second)

@@ -139,11 +139,11 @@ WHERE NOT EXISTS (SELECT 1 FROM coupon_exposures e WHERE e.member_id = m.member_
 
 
 def join_cross(spark: SparkSession, folder: str) -> DataFrame:
-    """Every member paired with every campaign (the campaign table is a
-    fixed-size dimension, so it is broadcast)."""
+    """Every member paired with every campaign; the campaign list is broadcast
+    after its size is checked."""
     members = read_table(spark, folder, "members", ["member_id", "member_level"])
     campaigns = read_table(spark, folder, "campaigns", ["campaign_id", "face_value"])
-    return members.crossJoin(F.broadcast(campaigns))
+    return relational.cross_join(members, campaigns)
 
 
 JOIN_CROSS_SQL = """

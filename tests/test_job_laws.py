@@ -69,3 +69,9 @@ def test_tree_sql_equals_model(spark, folder):
     out = tree_models.tree_model_to_sql(spark, folder)
     assert out.where(F.col("sql_prediction") != F.col("model_prediction")).count() == 0
     assert out.count() > 0
+
+
+def test_gbt_sql_equals_model(spark, folder):
+    out = tree_models.gbt_sql_scoring(spark, folder)
+    worst = out.agg(F.max(F.abs(F.col("sql_score") - F.col("model_score")))).collect()[0][0]
+    assert worst < 1e-9
