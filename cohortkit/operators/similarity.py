@@ -62,58 +62,126 @@ def _kl(p: np.ndarray, q: np.ndarray) -> float:
     return float(v.sum())
 
 
+def symmetric_kl(p: np.ndarray, q: np.ndarray) -> float:
+    """(KL(p‖q) + KL(q‖p)) / 2 with natural logs; non-finite terms count 0."""
+    return (_kl(np.asarray(p, float), np.asarray(q, float)) + _kl(np.asarray(q, float), np.asarray(p, float))) / 2
+
+
+def average_kl(kls: Sequence[float], weights: Sequence[float], how: str = "weighted_average") -> float:
+    """Combine per-feature KLs: weighted by group-1 entropy (weights clipped
+    at 1e-10 and normalised), arithmetic mean, or harmonic mean of (1 + KL) − 1."""
+    kls = np.asarray(kls, float)
+    if how == "weighted_average":
+        w = np.maximum(np.asarray(weights, float), 1e-10)
+        return float(np.dot(w / w.sum(), kls))
+    if how == "arithmetic":
+        return float(kls.mean())
+    if how == "harmonic":
+        return float(len(kls) / np.sum(1.0 / (1.0 + kls)) - 1.0)
+    raise ValueError(f"unknown KL averaging {how!r}")
+
+
+def _shares(counts: np.ndarray, widths: np.ndarray | None, smooth: float) -> np.ndarray:
+    dens = counts / widths if widths is not None else counts.astype(float)
+    total = dens.sum()
+    p = dens / total if total > 0 else np.zeros(len(counts))
+    p = p + smooth
+    return p / p.sum()
+
+
 def binned_kl_report(df: DataFrame, group_col: str, features: Sequence[str], first=1, second=0,
-                     n_bins: int = 10, smooth: float = 1e-10) -> DataFrame:
-    """Per feature: n_bins, symmetric KL of the two groups' width-weighted bin
-    shares on group 1's percentile edges, similarity = exp(−kl); plus an
-    '__all__' row averaging the kls weighted by group 1's entropy."""
+                     n_bins: int = 10, smooth: float = 1e-10, method: str = "equal_freq",
+                     categorical: Sequence[str] = (), kl_average: str = "weighted_average",
+                     handle_outliers: bool = False) -> DataFrame:
+    """Per feature: n_bins, symmetric KL of the two groups' bin shares,
+    similarity = exp(−kl); plus an '__all__' row combining the kls.
+
+    Numeric features use bins fitted on group 1 (equal frequency, equal
+    width, or chosen by skewness with ``method="auto"``), left-closed with the
+    last closed; group-2 values outside group 1's range are dropped; shares
+    are width-weighted. Text features use their categories, or the top
+    n_bins − 1 group-1 categories plus 'other' when there are more than
+    n_bins or group 2 has categories group 1 lacks. With ``handle_outliers``
+    numeric values are first clipped to each group's IQR fences."""
+    from cohortkit.operators.binning import choose_method, skewness
+    from cohortkit.operators.clean import iqr_clip
+
     spark = df.sparkSession
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), c(f).cast("double").alias("x")) for f in features])
-    long = (df.where(c(group_col).isin(first, second))
-              .select((c(group_col) == first).cast("int").alias("g1"), F.inline(pairs))
-              .where(valid_number(F.col("x"))))
-    g1 = long.where(F.col("g1") == 1)
-    qs = quantiles(g1, "x", [j / n_bins for j in range(n_bins + 1)], group_col="feature")
-    edges = {f: [float(v) for v in np.unique(np.asarray(qs[f], dtype=float))] for f in qs}
-    bin_expr = None
-    for f, e in edges.items():
-        inner = e[1:-1]
-        bid = sum((F.when(F.col("x") >= F.lit(v), 1).otherwise(0) for v in inner), F.lit(0))
-        inside = (F.col("x") >= F.lit(e[0])) & (F.col("x") <= F.lit(e[-1]))
-        expr = F.when(inside, bid)
-        bin_expr = F.when(F.col("feature") == f, expr) if bin_expr is None else bin_expr.when(F.col("feature") == f, expr)
-    if bin_expr is None:
-        return spark.createDataFrame([], "feature string, n_bins int, kl double, similarity double")
-    counts = (long.withColumn("bin", bin_expr).where(F.col("bin").isNotNull())
-                  .groupBy("feature", "g1", "bin").count().collect())
-    cnt = {}
-    for r in counts:
-        cnt[(r["feature"], r["g1"], r["bin"])] = r["count"]
-    rows, kls, weights = [], [], []
-    for f in features:
-        if f not in edges:
-            continue
-        e = edges[f]
-        k = max(len(e) - 1, 1)
-        widths = np.array([(e[i + 1] - e[i]) if len(e) > 1 else 1.0 for i in range(k)], dtype=float)
-        widths[widths <= 0] = 1.0
-
-        def shares(flag):
-            cvec = np.array([cnt.get((f, flag, i), 0) for i in range(k)], dtype=float)
-            dens = cvec / widths
-            total = dens.sum()
-            p = dens / total if total > 0 else np.zeros(k)
-            p = p + smooth
-            return p / p.sum()
-
-        p, q = shares(1), shares(0)
-        kl = (_kl(p, q) + _kl(q, p)) / 2
-        ent = float(-(p * np.log(p)).sum())
-        rows.append((f, k, kl, math.exp(-kl)))
+    rows = df.where(c(group_col).isin(first, second))
+    numeric = [f for f in features if f not in categorical]
+    if handle_outliers:
+        for f in numeric:
+            rows = iqr_clip(rows, f, group_col)
+    out_rows, kls, weights = [], [], []
+    if numeric:
+        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), c(f).cast("double").alias("x")) for f in numeric])
+        long = (rows.select((c(group_col) == first).cast("int").alias("g1"), F.inline(pairs))
+                    .where(valid_number(F.col("x"))))
+        g1 = long.where(F.col("g1") == 1)
+        methods = {f: method for f in numeric}
+        if method == "auto":
+            skew = skewness(rows.where(c(group_col) == first), numeric)
+            methods = {f: choose_method(skew[f]) for f in numeric}
+        edges = {}
+        freq = [f for f in numeric if methods[f] in ("equal_freq", "quantile")]
+        if freq:
+            qs = quantiles(g1.where(F.col("feature").isin(freq)), "x", [j / n_bins for j in range(n_bins + 1)],
+                           group_col="feature")
+            edges.update({f: [float(v) for v in np.unique(np.asarray(qs[f], dtype=float))] for f in qs})
+        width = [f for f in numeric if methods[f] == "equal_width"]
+        if width:
+            b = g1.where(F.col("feature").isin(width)).groupBy("feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+            for r in b.collect():
+                edges[r["feature"]] = [float(v) for v in np.linspace(r["lo"], r["hi"], n_bins + 1)]
+        bin_expr = None
+        for f, e in edges.items():
+            inner = e[1:-1]
+            bid = sum((F.when(F.col("x") >= F.lit(v), 1).otherwise(0) for v in inner), F.lit(0))
+            inside = (F.col("x") >= F.lit(e[0])) & (F.col("x") <= F.lit(e[-1]))
+            expr = F.when(inside, bid)
+            bin_expr = F.when(F.col("feature") == f, expr) if bin_expr is None else bin_expr.when(F.col("feature") == f, expr)
+        cnt = {}
+        if bin_expr is not None:
+            for r in (long.withColumn("bin", bin_expr).where(F.col("bin").isNotNull())
+                          .groupBy("feature", "g1", "bin").count().collect()):
+                cnt[(r["feature"], r["g1"], r["bin"])] = r["count"]
+        for f in numeric:
+            if f not in edges:
+                continue
+            e = edges[f]
+            k = max(len(e) - 1, 1)
+            widths = np.array([(e[i + 1] - e[i]) if len(e) > 1 else 1.0 for i in range(k)], dtype=float)
+            widths[widths <= 0] = 1.0
+            p = _shares(np.array([cnt.get((f, 1, i), 0) for i in range(k)], float), widths, smooth)
+            q = _shares(np.array([cnt.get((f, 0, i), 0) for i in range(k)], float), widths, smooth)
+            kl = symmetric_kl(p, q)
+            out_rows.append((f, k, kl, math.exp(-kl)))
+            kls.append(kl)
+            weights.append(float(-(p * np.log(p)).sum()))
+    for f in categorical:
+        counts = (rows.where(c(f).isNotNull())
+                      .groupBy((c(group_col) == first).cast("int").alias("g1"), c(f).cast("string").alias("v"))
+                      .count().collect())
+        g1c = {r["v"]: r["count"] for r in counts if r["g1"] == 1}
+        g2c = {r["v"]: r["count"] for r in counts if r["g1"] == 0}
+        cats = sorted(g1c, key=lambda v: (-g1c[v], v))
+        if len(cats) > n_bins or set(g2c) - set(g1c):
+            top = cats[:max(min(n_bins - 1, len(cats) - 1), 0)]
+            keys = top + ["other"]
+
+            def vec(src):
+                return np.array([src.get(v, 0) for v in top] + [sum(n for v, n in src.items() if v not in top)], float)
+        else:
+            keys = cats
+
+            def vec(src):
+                return np.array([src.get(v, 0) for v in cats], float)
+        p, q = _shares(vec(g1c), None, smooth), _shares(vec(g2c), None, smooth)
+        kl = symmetric_kl(p, q)
+        out_rows.append((f, len(keys), kl, math.exp(-kl)))
         kls.append(kl)
-        weights.append(max(ent, 1e-10))
+        weights.append(float(-(p * np.log(p)).sum()))
     if kls:
-        w = np.array(weights) / sum(weights)
-        mean_kl = float(np.dot(w, kls))
-        rows.append(("__all__", None, mean_kl, math.exp(-mean_kl)))
-    return spark.createDataFrame(rows, "feature string, n_bins int, kl double, similarity double")
+        mean_kl = average_kl(kls, weights, kl_average)
+        out_rows.append(("__all__", None, mean_kl, math.exp(-mean_kl)))
+    return spark.createDataFrame(out_rows, "feature string, n_bins int, kl double, similarity double")
