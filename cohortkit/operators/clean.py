@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import FLOAT_TYPES, c, col_type, is_numeric, is_text, missing
+from cohortkit.functions.columns import c, col_type, is_numeric, is_text, missing
 from cohortkit.operators.primitives import quantiles
 
 NUMERIC_METHODS = ("mean", "median", "min", "max", "mode")
@@ -189,7 +189,3 @@ def iqr_clip(df: DataFrame, column: str, group_col: Column | str | None = None)
     clipped = (F.when(x.isNull() | F.isnan(x) | F.col("_lo").isNull(), x)
                 .otherwise(F.least(F.greatest(x, F.col("_lo")), F.col("_hi"))))
     return joined.withColumn(column, clipped.cast(col_type(df, column))).drop("_grp", "_lo", "_hi")
-
-
-__all__ = ["FillRule", "fill_missing", "drop_missing", "minmax_scale", "zscore_scale",
-           "iqr_clip", "mode_value", "fit_fill_values", "FLOAT_TYPES"]

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortkit.functions.columns import (FLOAT_TYPES, bin_id_expr, c, col_type, interval_labels,
                                          is_numeric, tilde_labels, valid_number)
@@ -196,8 +195,3 @@ def labelled_histogram(df: DataFrame, column: str, edges: Sequence[float]) -> Da
                .select(F.lit(None).cast("int").alias("bin_id"), F.lit(None).cast("string").alias("label"),
                        F.col("count").cast("bigint")))
     return body.unionByName(nulls)
-
-
-__all__ = ["column_profile", "value_counts", "top_categories", "binned_counts", "equal_width_distribution",
-           "equal_freq_distribution", "custom_bin_histogram", "labelled_histogram", "equal_width_edges",
-           "merged_edges", "PROFILE_SCHEMA", "T"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import c, lookup, valid_number
+from cohortkit.functions.columns import c, lookup
 from cohortkit.operators import evaluate, sampling, scorecard, woe
 from cohortkit.plans.exposure_training import training_table
 from cohortkit.sources.tables import read_table
@@ -99,6 +99,3 @@ def scorecard_train_score_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Scorecard on WOE-encoded exposure features: train/test metrics."""
     table = training_table(spark, folder).checkpoint(eager=True)
     return train_score_eval(table, SCORE_FEATURES, "label_value")
-
-
-__all__ = ["valid_number"]
