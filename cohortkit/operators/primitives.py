@@ -265,3 +265,27 @@ def global_lag(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col
             yield pdf
 
     return ranged.mapInPandas(scan, schema).drop("_pid")
+
+
+TOP_K_MAX_ROWS = 10_000_000
+
+
+def first_rows(df: DataFrame, order_cols: Sequence[str | Column], n: int, index_col: str | None = None) -> DataFrame:
+    """The first n rows in the given order (ascending, nulls first), with an
+    optional 0-based ``index_col``.
+
+    Spark's top-k keeps n rows per partition and merges them in one task, so
+    it is used only while n × partitions stays below ``TOP_K_MAX_ROWS``;
+    beyond that the distributed global row index selects the rows."""
+    keys = _cols(order_cols)
+    if n * max(df.rdd.getNumPartitions(), 1) <= TOP_K_MAX_ROWS:
+        head = df.orderBy(*keys).limit(n)
+        if index_col is None:
+            return head
+        from pyspark.sql.window import Window
+
+        # at most n rows, bounded by the check above
+        return head.withColumn(index_col, F.row_number().over(Window.orderBy(*keys)) - 1)
+    idx = global_row_index(df, order_cols, index_col or "_first_rows_i")
+    out = idx.where(F.col(index_col or "_first_rows_i") < n)
+    return out if index_col else out.drop("_first_rows_i")

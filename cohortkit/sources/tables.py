@@ -42,19 +42,14 @@ def display_clean(df: DataFrame) -> DataFrame:
     return df.select(*[_display_col(f) for f in df.schema.fields])
 
 
-TOP_K_PAGE_ROWS = 100_000
-
-
 def preview_page(df: DataFrame, order_by: list[str], page: int, size: int = 100) -> DataFrame:
     """Page ``page`` (1-based) of ``df`` in the given order with a 1-based
     ``row_number`` and ``n_pages`` on every row, display-cleaned.
 
-    Early pages come from a distributed top-k (each partition keeps at most
-    page·size rows); deep pages from the distributed global row index. Either
-    way no task ever holds the whole table."""
-    from pyspark.sql.window import Window
-
-    from cohortkit.operators.primitives import global_row_index
+    Early pages come from a distributed top-k, deep pages from the
+    distributed global row index (see ``first_rows``); no task ever holds the
+    whole table."""
+    from cohortkit.operators.primitives import first_rows
 
     if page < 1 or size < 1:
         raise ValueError("page and size must be positive")
@@ -62,12 +57,7 @@ def preview_page(df: DataFrame, order_by: list[str], page: int, size: int = 100)
     n_pages = -(-n // size)
     lo, hi = (page - 1) * size, page * size
     keys = [F.col(f"`{c}`") for c in order_by]
-    if hi <= TOP_K_PAGE_ROWS:
-        head = df.orderBy(*keys).limit(hi)
-        # at most TOP_K_PAGE_ROWS rows reach this window
-        indexed = head.withColumn("_idx", F.row_number().over(Window.orderBy(*keys)) - 1)
-    else:
-        indexed = global_row_index(df, order_by, "_idx")
+    indexed = first_rows(df, keys, hi, "_idx")
     out = indexed.where((F.col("_idx") >= lo) & (F.col("_idx") < hi))
     sel = [(F.col("_idx") + 1).cast("bigint").alias("row_number")]
     sel += [_display_col(f) for f in df.schema.fields]

@@ -1,3 +1,4 @@
+from cohortkit.operators import primitives
 from cohortkit.sources import tables
 
 
@@ -8,8 +9,8 @@ def _frame(spark):
 
 def test_preview_pages_cover_every_row_once(spark, monkeypatch):
     df = _frame(spark)
-    for limit in (100_000, 10):
-        monkeypatch.setattr(tables, "TOP_K_PAGE_ROWS", limit)
+    for limit in (10_000_000, 10):
+        monkeypatch.setattr(primitives, "TOP_K_MAX_ROWS", limit)
         seen = []
         for page in (1, 2, 3):
             rows = tables.preview_page(df, ["id"], page, 100).orderBy("row_number").collect()
