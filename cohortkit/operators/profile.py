@@ -195,3 +195,47 @@ def labelled_histogram(df: DataFrame, column: str, edges: Sequence[float]) -> Da
                .select(F.lit(None).cast("int").alias("bin_id"), F.lit(None).cast("string").alias("label"),
                        F.col("count").cast("bigint")))
     return body.unionByName(nulls)
+
+
+def histograms(df: DataFrame, columns: Sequence[str], method: str = "equal_freq", n_bins: int = 10,
+               custom_bins: dict | str | None = None, min_samples: float = 0.05) -> DataFrame:
+    """Long-form histograms of several columns: column, bin_id, label, count.
+
+    Numeric columns use fitted bins (``method``: equal_freq, equal_width, or
+    custom edges per column, widened to the data's range), in bin order,
+    empty bins kept, plus a null bin for missing values. Text columns give
+    their n_bins − 1 most frequent values and an 'Others' row."""
+    import json
+
+    from cohortkit.functions.columns import is_numeric
+    from cohortkit.operators import binning
+
+    if isinstance(custom_bins, str):
+        custom_bins = json.loads(custom_bins)
+    custom_bins = custom_bins or {}
+    parts = []
+    for name in columns:
+        if is_numeric(df, name):
+            if name in custom_bins:
+                s = value_summary(df, name).get(0)
+                e = sorted(float(x) for x in custom_bins[name])
+                if s and s["min"] < e[0]:
+                    e = [float(s["min"])] + e
+                if s and s["max"] > e[-1]:
+                    e = e + [float(s["max"])]
+            elif method == "equal_width":
+                e = binning.fit_equal_width(df, name, n_bins).edges
+            else:
+                e = binning.fit_equal_freq(df, name, n_bins, min_samples).edges
+            if len(e) == 1:
+                e = [e[0], e[0]]
+            part = labelled_histogram(df, name, e)
+        else:
+            part = top_categories(df, name, n_bins).select(
+                (F.col("rank") - 1).alias("bin_id"), F.col("value").alias("label"), "count")
+        parts.append(part.select(F.lit(name).alias("column"), F.col("bin_id").cast("int"), "label",
+                                 F.col("count").cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

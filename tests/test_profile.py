@@ -40,3 +40,22 @@ def test_value_counts_keeps_null(spark):
     df = spark.createDataFrame([("x",), (None,), (None,)], "c string")
     got = {r["value"]: r["count"] for r in profile.value_counts(df, "c").collect()}
     assert got == {"x": 1, None: 2}
+
+
+def test_histograms_mixed_columns(spark):
+    rows = [(20 + i, f"c{i % 4}") for i in range(40)]
+    df = spark.createDataFrame(rows, "age long, city string")
+    out = profile.histograms(df, ["age", "city"], custom_bins='{"age": [20, 30, 40, 50]}', n_bins=3).collect()
+    ages = [(r["bin_id"], r["count"]) for r in out if r["column"] == "age"]
+    assert sorted(ages) == [(0, 10), (1, 10), (2, 10), (3, 10)]
+    cities = sorted((r["bin_id"], r["label"], r["count"]) for r in out if r["column"] == "city")
+    assert cities == [(0, "c0", 10), (1, "c1", 10), (2, "Others", 20)]
+
+
+def test_predict_dispatch(spark):
+    from cohortkit.operators.predict import predict
+    from cohortkit.operators.scorecard import ScoreCard
+
+    df = spark.createDataFrame([(0.0,), (10.0,)], "x double")
+    out = predict(ScoreCard(["x"], [1.0], -5.0), df).collect()
+    assert [r["y_pred"] for r in out] == [0, 1] and out[0]["score"] < out[1]["score"]
