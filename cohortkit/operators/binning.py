@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import bin_id_expr, c, interval_labels, valid_number
 from cohortkit.operators.primitives import global_cumsum, quantiles, value_summary
+from cohortkit.storage import cut_lineage
 
 METHODS = ("equal_width", "equal_freq", "quantile", "chi2", "kmeans", "mdlp", "custom")
 
@@ -209,7 +210,7 @@ def fit_mdlp(df: DataFrame, column: str, target: str) -> BinSpec:
     counts = (rows.groupBy(x.alias("v"))
                   .agg(F.sum(F.when(c(target) == 0, 1).otherwise(0)).alias("n0"),
                        F.sum(F.when(c(target) != 0, 1).otherwise(0)).alias("n1")))
-    cum = global_cumsum(counts, ["v"], ["n0", "n1"], ["c0", "c1"]).checkpoint(eager=True)
+    cum = cut_lineage(global_cumsum(counts, ["v"], ["n0", "n1"], ["c0", "c1"]))
     tot = cum.agg(F.sum("n0").alias("a"), F.sum("n1").alias("b"), F.max("v").alias("vmax")).collect()[0]
     if tot["a"] is None:
         raise ValueError(f"column {column!r} has no values")

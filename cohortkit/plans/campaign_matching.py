@@ -11,7 +11,7 @@ from cohortkit.operators import matching, psm
 from cohortkit.operators.binning import chi2_statistic
 from cohortkit.operators.primitives import quantiles
 from cohortkit.sources.tables import read_table
-from cohortkit.storage import work_dir
+from cohortkit.storage import cut_lineage, work_dir
 
 CAMPAIGN_ID = 880112
 FEATURES = ["age", "consumption_90d", "activity_30d"]
@@ -146,7 +146,7 @@ def match_stratified(spark: SparkSession, folder: str) -> DataFrame:
 
 def _phases(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
     """Rows tagged before (all) and after (rows in nearest pairs)."""
-    pairs = nearest_pairs(spark, folder).checkpoint(eager=True)
+    pairs = cut_lineage(nearest_pairs(spark, folder))
     ids = (pairs.select(F.col("id_treated").alias("member_id"), F.lit(1).alias("psm_label"))
                 .unionByName(pairs.select(F.col("id_control").alias("member_id"), F.lit(0).alias("psm_label"))))
     after = rows.join(ids, ["member_id", "psm_label"], "left_semi")
@@ -214,7 +214,7 @@ def balance_histograms(spark: SparkSession, folder: str) -> DataFrame:
     from cohortkit.operators.profile import equal_width_edges
 
     rows = scored_rows(spark, folder)
-    tagged = _phases(spark, folder, rows).checkpoint(eager=True)
+    tagged = cut_lineage(_phases(spark, folder, rows))
     long = _long(tagged.withColumn("cohort", F.col("cohort")), FEATURES).withColumn(
         "cohort", F.when(F.col("label") == 1, "treatment").otherwise("control"))
     bounds = (long.where(F.col("phase") == "before").groupBy("feature")
@@ -253,7 +253,7 @@ def campaign_psm_uplift(spark: SparkSession, folder: str) -> DataFrame:
     rows = complete(campaign_rows(spark, folder), FEATURES).where(F.col("converted").isNotNull())
     std, model = psm.fit_propensity(rows, FEATURES, "psm_label")
     scored = psm.propensity(std, model, FEATURES).select("member_id", "psm_label", "propensity_score")
-    scored = scored.checkpoint(eager=True)
+    scored = cut_lineage(scored)
     pairs = matching.match_nearest(_pool(scored, "propensity_score"), CALIPER)
     pairs = _written(spark, pairs, "uplift-pairs")
     conv = rows.select("member_id", "psm_label", "converted")

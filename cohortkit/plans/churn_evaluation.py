@@ -27,10 +27,11 @@ def churn_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 _ROWS = ("WITH r AS (SELECT churned_30d AS y, churn_prob AS s FROM churn_scores WHERE predict_dt = '2024-09-30' "
          "AND churned_30d IS NOT NULL AND churn_prob IS NOT NULL),\n"
-         "g AS (SELECT s, sum(CASE WHEN y = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN y = 1 THEN 0 ELSE 1 END) AS neg "
-         "FROM r GROUP BY s),\n"
-         "c AS (SELECT s, pos, neg, sum(pos) OVER (ORDER BY s DESC) AS tp, sum(neg) OVER (ORDER BY s DESC) AS fp, "
-         "row_number() OVER (ORDER BY s DESC) AS point FROM g),\n"
+         "g AS (SELECT s, CAST(sum(CASE WHEN y = 1 THEN 1 ELSE 0 END) AS BIGINT) AS pos, "
+         "CAST(sum(CASE WHEN y = 1 THEN 0 ELSE 1 END) AS BIGINT) AS neg FROM r GROUP BY s),\n"
+         "c AS (SELECT s, pos, neg, CAST(sum(pos) OVER (ORDER BY s DESC) AS BIGINT) AS tp, "
+         "CAST(sum(neg) OVER (ORDER BY s DESC) AS BIGINT) AS fp, "
+         "CAST(row_number() OVER (ORDER BY s DESC) AS INTEGER) AS point FROM g),\n"
          "t AS (SELECT sum(pos) AS P, sum(neg) AS N FROM g)\n")
 
 CHURN_MODEL_EVALUATION_SQL = _ROWS + """,
@@ -39,10 +40,10 @@ m AS (SELECT CASE WHEN P > 0 AND N > 0 THEN sum(neg * (tp - pos / 2.0)) / (P * N
              CASE WHEN P > 0 AND N > 0 THEN max(abs(tp / P - fp / N)) END AS ks
       FROM c, t GROUP BY P, N),
 k AS (SELECT count(*) AS n,
-             sum(CASE WHEN y = 0 AND NOT s > 0.5 THEN 1 ELSE 0 END) AS tn,
-             sum(CASE WHEN y = 0 AND s > 0.5 THEN 1 ELSE 0 END) AS fp,
-             sum(CASE WHEN y = 1 AND NOT s > 0.5 THEN 1 ELSE 0 END) AS fn,
-             sum(CASE WHEN y = 1 AND s > 0.5 THEN 1 ELSE 0 END) AS tp FROM r),
+             CAST(sum(CASE WHEN y = 0 AND NOT s > 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS tn,
+             CAST(sum(CASE WHEN y = 0 AND s > 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS fp,
+             CAST(sum(CASE WHEN y = 1 AND NOT s > 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS fn,
+             CAST(sum(CASE WHEN y = 1 AND s > 0.5 THEN 1 ELSE 0 END) AS BIGINT) AS tp FROM r),
 k2 AS (SELECT *, CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0 END AS accuracy,
               CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
               CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall FROM k)
@@ -59,7 +60,7 @@ def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ROC_CURVE_SQL = _ROWS + """
-SELECT 0 AS point, 'inf'::DOUBLE AS threshold, CASE WHEN N > 0 THEN 0.0 END AS fpr, CASE WHEN P > 0 THEN 0.0 END AS tpr,
+SELECT 0::INTEGER AS point, 'inf'::DOUBLE AS threshold, CASE WHEN N > 0 THEN 0.0 END AS fpr, CASE WHEN P > 0 THEN 0.0 END AS tpr,
        0::BIGINT AS tp, 0::BIGINT AS fp FROM t
 UNION ALL
 SELECT point, s, CASE WHEN N > 0 THEN fp / N END, CASE WHEN P > 0 THEN tp / P END, tp, fp FROM c, t

@@ -9,6 +9,7 @@ from cohortkit.functions.columns import c, lookup
 from cohortkit.operators import evaluate, sampling, scorecard, woe
 from cohortkit.plans.exposure_training import training_table
 from cohortkit.sources.tables import read_table
+from cohortkit.storage import cut_lineage
 
 FEATURES = ["age", "consumption_90d", "activity_30d"]
 FIXED_CARD = scorecard.ScoreCard(FEATURES, [0.02, 0.01, 0.08], -2.5)
@@ -49,7 +50,7 @@ def train_score_eval(df: DataFrame, features, label: str, seed: int = 42) -> Dat
     """Split 80/20 by a seeded order, fit quantile bins and WOE on train (null
     and NaN form one extra bin), fit the scorecard, score both parts and
     report n, auc, ks, log_loss, average_precision and mean_score per part."""
-    parts = sampling.split_random(df, "8:2", seed).checkpoint(eager=True)
+    parts = cut_lineage(sampling.split_random(df, "8:2", seed))
     train = parts.where(F.col("part") == 0)
     specs = woe.fit_bins(train, features, label, method="quantile", n_bins=10, min_samples=0.05)
     # WOE per bin, with the missing bin as one more bin at index n_bins
@@ -97,5 +98,5 @@ def train_score_eval(df: DataFrame, features, label: str, seed: int = 42) -> Dat
 
 def scorecard_train_score_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Scorecard on WOE-encoded exposure features: train/test metrics."""
-    table = training_table(spark, folder).checkpoint(eager=True)
+    table = cut_lineage(training_table(spark, folder))
     return train_score_eval(table, SCORE_FEATURES, "label_value")

@@ -36,7 +36,9 @@ def sql_over_table(spark: SparkSession, folder: str) -> DataFrame:
     return relational.run_sql_on(read_table(spark, folder, "coupon_exposures"), CHANNEL_SUMMARY_SQL)
 
 
-SQL_OVER_TABLE_SQL = CHANNEL_SUMMARY_SQL.replace("FROM self", "FROM coupon_exposures")
+SQL_OVER_TABLE_SQL = ("SELECT channel, COUNT(*) AS n_rows, COUNT(DISTINCT member_id) AS n_members, "
+                      "CAST(SUM(CASE WHEN label_value = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_coupon_orders "
+                      "FROM coupon_exposures WHERE label_value IN (0, 1, 2) GROUP BY channel")
 
 ORDER_BANDS = [("amount < 0", "refund"), ("amount < 30", "small"), ("amount < 80", "medium"),
                ("amount >= 80", "large")]
