@@ -72,3 +72,44 @@ SELECT member_id, CAST(sum(CASE WHEN status = 'paid' THEN 1 ELSE 0 END) AS BIGIN
          AS recency_days
 FROM k, t GROUP BY member_id
 """
+
+
+INTERNAL_ACCOUNTS = ("10000000001",)
+
+
+def coupon_exposure_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign and pop-up slot: exposures, members reached and the label
+    funnel (popped without order, ordered elsewhere, ordered with the coupon),
+    with the coupon-order rate among labelled exposures.
+
+    Re-delivered exposures (same expose_id) count once, internal test
+    accounts are left out, and slot codes are trimmed and upper-cased so
+    ' w101' and 'W101' are one slot; a missing slot is its own row."""
+    exp = (read_table(spark, folder, "coupon_exposures", ["expose_id", "member_id", "campaign_id", "position_id",
+                                                           "label_value"])
+           .dropDuplicates(["expose_id"])
+           .where(~F.col("member_id").isin(*INTERNAL_ACCOUNTS))
+           .withColumn("position_id", F.upper(F.trim("position_id"))))
+    lab = F.col("label_value")
+    labelled = lab.isin(0, 1, 2)
+    return (exp.groupBy("campaign_id", "position_id")
+               .agg(F.count(F.lit(1)).alias("exposures"), F.count_distinct("member_id").alias("members"),
+                    F.sum(F.when(lab == 1, 1).otherwise(0)).cast("bigint").alias("popped_no_order"),
+                    F.sum(F.when(lab == 2, 1).otherwise(0)).cast("bigint").alias("ordered_elsewhere"),
+                    F.sum(F.when(lab == 0, 1).otherwise(0)).cast("bigint").alias("ordered_with_coupon"),
+                    F.try_divide(F.sum(F.when(lab == 0, 1).otherwise(0)).cast("double"),
+                                 F.sum(F.when(labelled, 1).otherwise(0)).cast("double")).alias("coupon_order_rate")))
+
+
+COUPON_EXPOSURE_FUNNEL_SQL = """
+WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY expose_id) AS rn FROM coupon_exposures) WHERE rn = 1
+           AND member_id <> '10000000001')
+SELECT campaign_id, upper(trim(position_id)) AS position_id, count(*) AS exposures, count(DISTINCT member_id) AS members,
+       CAST(sum(CASE WHEN label_value = 1 THEN 1 ELSE 0 END) AS BIGINT) AS popped_no_order,
+       CAST(sum(CASE WHEN label_value = 2 THEN 1 ELSE 0 END) AS BIGINT) AS ordered_elsewhere,
+       CAST(sum(CASE WHEN label_value = 0 THEN 1 ELSE 0 END) AS BIGINT) AS ordered_with_coupon,
+       CASE WHEN sum(CASE WHEN label_value IN (0, 1, 2) THEN 1 ELSE 0 END) = 0 THEN NULL
+            ELSE sum(CASE WHEN label_value = 0 THEN 1 ELSE 0 END) / sum(CASE WHEN label_value IN (0, 1, 2) THEN 1 ELSE 0 END)
+       END AS coupon_order_rate
+FROM e GROUP BY 1, 2
+"""
