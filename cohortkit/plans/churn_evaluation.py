@@ -86,3 +86,24 @@ def curve_downsample(spark: SparkSession, folder: str) -> DataFrame:
 def score_density_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel densities of the churn score per observed class on a 200-point grid."""
     return evaluate.class_densities(churn_rows(spark, folder), "y", "y_score", 200)
+
+
+CURVE_DOWNSAMPLE_SQL = "WITH roc AS (" + ROC_CURVE_SQL + """),
+k AS (SELECT count(*) AS K, max(point) AS last FROM roc)
+SELECT point, fpr, tpr FROM roc, k
+WHERE K <= 100 OR point % (K // 100) = 0 OR point = last
+"""
+
+SCORE_DENSITY_BY_CLASS_SQL = """
+WITH r AS (SELECT churned_30d AS y, churn_prob AS s FROM churn_scores WHERE predict_dt = '2024-09-30'
+           AND churned_30d IS NOT NULL AND churn_prob IS NOT NULL),
+c AS (SELECT y, count(*) AS n, stddev_samp(s) AS sd FROM r GROUP BY y),
+h AS (SELECT y, n, CASE WHEN n >= 2 AND sd > 0 THEN sd * pow(n, -0.2) END AS h FROM c),
+m AS (SELECT min(s) AS lo, max(s) AS hi FROM r),
+g AS (SELECT i AS grid_index, lo + (hi - lo) * i / 199 AS x FROM m, range(200) t(i)),
+d AS (SELECT r.y, g.grid_index, sum(exp(-((g.x - r.s) * (g.x - r.s)) / (2 * h.h * h.h))) AS k
+      FROM r JOIN h ON r.y = h.y CROSS JOIN g WHERE h.h IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(h.y AS INTEGER) AS y, CAST(g.grid_index AS INTEGER) AS grid_index, g.x,
+       CASE WHEN h.h IS NOT NULL THEN d.k / (h.n * h.h * sqrt(2 * pi())) END AS density
+FROM h CROSS JOIN g LEFT JOIN d ON d.y = h.y AND d.grid_index = g.grid_index
+"""

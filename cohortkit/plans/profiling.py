@@ -168,6 +168,15 @@ def schema_listing(spark: SparkSession, folder: str) -> DataFrame:
     return schema_table(spark, read_table(spark, folder, "members"))
 
 
+SCHEMA_LISTING_SQL = """
+SELECT CAST(ordinal_position - 1 AS INTEGER) AS position, column_name AS name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+            WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'BOOLEAN' THEN 'boolean'
+            ELSE lower(data_type) END AS type
+FROM information_schema.columns WHERE table_name = 'members'
+"""
+
+
 def preview_page(spark: SparkSession, folder: str) -> DataFrame:
     """Page 3 (100 rows) of members by member_id."""
     return _preview_page(read_table(spark, folder, "members"), ["member_id"], page=3, size=100)
