@@ -121,9 +121,20 @@ def union_relaxed(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
-def union_distinct(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Stack and keep each distinct row once (nulls equal for this purpose)."""
-    return first.unionByName(second).distinct()
+def union_distinct(first: DataFrame, second: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Stack and keep each distinct row once (nulls equal for this purpose).
+
+    With ``order_by`` (columns of both inputs that give each table's row
+    order, not part of the row itself) each distinct row keeps its first
+    position: rows come back sorted by their first occurrence, the first
+    table's rows before the second's."""
+    if not order_by:
+        return first.unionByName(second).distinct()
+    keyed = first.withColumn("_src", F.lit(0)).unionByName(second.withColumn("_src", F.lit(1)))
+    values = [x for x in first.columns if x not in order_by]
+    key = F.struct(F.col("_src"), *[c(x) for x in order_by])
+    firsts = keyed.groupBy(*[c(x) for x in values]).agg(F.min(key).alias("_first"))
+    return firsts.orderBy("_first").drop("_first")
 
 
 def union_by_name(first: DataFrame, second: DataFrame) -> DataFrame:

@@ -75,3 +75,14 @@ def test_gbt_sql_equals_model(spark, folder):
     out = tree_models.gbt_sql_scoring(spark, folder)
     worst = out.agg(F.max(F.abs(F.col("sql_score") - F.col("model_score")))).collect()[0][0]
     assert worst < 1e-9
+
+
+def test_tree_importance_kinds(spark, data_root):
+    from cohortkit.operators import trees
+
+    splits = spark.createDataFrame([(0, 0, "a", 2.0, 10), (0, 1, "b", 1.0, 4), (1, 0, "a", 4.0, 10)],
+                                   "tree int, node int, feature string, gain double, rows long")
+    got = {k: [(r["feature"], r["importance"]) for r in trees.tree_importance(splits, k).orderBy("rank").collect()]
+           for k in trees.IMPORTANCE_TYPES}
+    assert got["weight"] == [("a", 2.0), ("b", 1.0)] and got["gain"] == [("a", 3.0), ("b", 1.0)]
+    assert got["total_cover"] == [("a", 20.0), ("b", 4.0)]

@@ -86,3 +86,18 @@ def test_kernel_stop_rule(spark):
 
 def test_empty_cohort_gives_no_pairs(spark):
     assert matching.match_nearest(_pool(spark, [0.5], []), 0.2).count() == 0
+
+
+def test_propensity_model_types(spark):
+    from cohortkit.operators.psm import fit_propensity_model
+
+    rng = np.random.default_rng(5)
+    rows = [(int(i < 150), float(rng.normal(1 if i < 150 else 0)), float(rng.normal())) for i in range(300)]
+    df = spark.createDataFrame(rows, "t int, a double, b double")
+    for kind in ("logistic", "rf", "gbdt"):
+        scored, imp = fit_propensity_model(df, ["a", "b"], "t", kind, n_estimators=10)
+        p = [r["propensity_score"] for r in scored.collect()]
+        assert all(0 <= x <= 1 for x in p)
+        assert imp.orderBy("rank").first()["feature"] == "a"
+    with pytest.raises(ValueError):
+        fit_propensity_model(df, ["a"], "t", "lgb")

@@ -90,3 +90,10 @@ def test_sql_over_self(spark):
     df = spark.createDataFrame([(1,), (2,)], "a long")
     assert relational.run_sql_on(df, "SELECT sum(a) AS s FROM self").collect()[0]["s"] == 3
     assert relational.run_sql_on(df, "SELECT 'self' AS t FROM self").collect()[0]["t"] == "self"
+
+
+def test_union_distinct_keeps_first_order(spark):
+    a = spark.createDataFrame([(1, "x", 2), (2, "y", 1)], "a long, b string, o long")
+    b = spark.createDataFrame([(3, "z", 0), (1, "x", 5)], "a long, b string, o long")
+    out = [tuple(r) for r in relational.union_distinct(a, b, ["o"]).collect()]
+    assert out == [(2, "y"), (1, "x"), (3, "z")]
