@@ -125,6 +125,18 @@ def match_nearest(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, nearest_pairs(spark, folder), "nearest-pairs")
 
 
+def match_nearest_all_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Greedy nearest pairs (stand-in score, caliper 0.2) for every campaign at
+    once: the campaign is part of the matching group key, so campaigns (and
+    score components inside them) are matched in parallel tasks."""
+    df = read_table(spark, folder, "campaign_assignments").distinct()
+    df = df.withColumn("cohort", F.lower("arm")).where(F.col("cohort").isin("treatment", "control"))
+    df = complete(df.withColumn("psm_label", (F.col("cohort") == "treatment").cast("int")), FEATURES)
+    rows = df.withColumn("psm_score", stand_in_score())
+    pairs = matching.match_nearest(_pool(rows, group_cols=["campaign_id"]), CALIPER, ["campaign_id"])
+    return pairs.select("campaign_id", "id_treated", "id_control", "score_treated", "score_control", "distance")
+
+
 def match_radius(spark: SparkSession, folder: str) -> DataFrame:
     """Radius matching pairs within caliper 0.2."""
     return matching.match_radius(_pool(scored_rows(spark, folder)), CALIPER)

@@ -86,3 +86,11 @@ def test_tree_importance_kinds(spark, data_root):
            for k in trees.IMPORTANCE_TYPES}
     assert got["weight"] == [("a", 2.0), ("b", 1.0)] and got["gain"] == [("a", 3.0), ("b", 1.0)]
     assert got["total_cover"] == [("a", 20.0), ("b", 4.0)]
+
+
+def test_all_campaign_matching_equals_single_campaign(spark, folder):
+    allc = campaign_matching.match_nearest_all_campaigns(spark, folder)
+    one = sorted(tuple(r) for r in campaign_matching.match_nearest(spark, folder).collect())
+    part = sorted(tuple(r)[1:] for r in allc.where(F.col("campaign_id") == campaign_matching.CAMPAIGN_ID).collect())
+    assert part == one
+    assert allc.groupBy("campaign_id", "id_treated").count().where("count > 1").count() == 0
