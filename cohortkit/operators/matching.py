@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.operators.primitives import global_row_index
+from cohortkit.operators.primitives import global_row_index, global_scan
 
 PAIR_SCHEMA = ("id_treated string, id_control string, score_treated double, score_control double, "
                "distance double, seq int")
@@ -182,9 +182,92 @@ def match_nearest(pool: DataFrame, caliper: float, group_cols: Sequence[str] = (
     return _run(pool, caliper, group_cols, lambda pdf: greedy_component(pdf, caliper)).drop("seq")
 
 
-def match_radius(pool: DataFrame, caliper: float) -> DataFrame:
-    """Each treated row in order takes every still-free control within the caliper."""
-    return _run(pool, caliper, (), lambda pdf: radius_component(pdf, caliper)).drop("seq")
+RADIUS_TASK_ROWS = 2_000_000
+
+
+def match_radius(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Each treated row in order takes every still-free control within the
+    caliper; equivalently each control goes to the first treated row (by id)
+    with |score difference| ≤ caliper.
+
+    Groups of at most ``RADIUS_TASK_ROWS`` rows (counted first) are matched
+    per score component in one task each; larger ones by the distributed
+    method of ``match_radius_distributed``."""
+    g = list(group_cols)
+    sizes = pool.groupBy(*[F.col(x) for x in g]).count() if g else pool.groupBy().count()
+    biggest = sizes.agg(F.max("count")).collect()[0][0] or 0
+    if biggest <= RADIUS_TASK_ROWS:
+        return _run(pool, caliper, g, lambda pdf: radius_component(pdf, caliper)).drop("seq")
+    return match_radius_distributed(pool, caliper, g)
+
+
+def match_radius_distributed(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Radius matching without any task holding a whole group and without a
+    pair table: treated scores are cut into buckets of
+    the caliper's width, so a control's window, shrunk by a tiny margin, is
+    the upper part of one bucket, whole middle buckets and the lower part of
+    another. The smallest treated rank in a bucket's upper (lower) part is a
+    running minimum over the bucket in descending (ascending) score order,
+    read at the window edge by one ordered scan over treated and control rows
+    together. Treated scores within the margin of the window edges are
+    checked exactly against the caliper through a join on distinct scores."""
+    h = float(caliper)
+    g = list(group_cols)
+    treated = global_row_index(pool.where(F.col("_role") == 1), g + ["_id"], "_rank")
+    treated = treated.withColumn("_k", F.floor(F.col("_score") / F.lit(h)).cast("long"))
+    controls = pool.where(F.col("_role") == 0).select(*g, F.col("_id").alias("_cid"), F.col("_score").alias("_cs"))
+    top = pool.agg(F.max(F.abs("_score"))).collect()[0][0] or 0.0
+    eps = 1e-9 * (abs(top) + h)
+
+    def gkey(k):
+        return F.concat_ws("\u0001", *[F.col(x).cast("string") for x in g], k.cast("string"))
+
+    ckey = F.concat_ws("\u0001", *[F.col(x).cast("string") for x in g], F.col("_cid"))
+
+    def side(order_sign: float, q):
+        """Running min of treated ranks in the edge bucket, read at edge q."""
+        t_rows = treated.select(gkey(F.col("_k")).alias("_gk"), (F.col("_score") * order_sign).alias("_o"),
+                                F.lit(0).alias("_kind"), F.col("_rank").alias("_v"),
+                                F.lit(None).cast("string").alias("_ck"))
+        kq = F.floor(q / F.lit(h)).cast("long")
+        q_rows = controls.select(gkey(kq).alias("_gk"), (q * order_sign).alias("_o"), F.lit(1).alias("_kind"),
+                                 F.lit(None).cast("long").alias("_v"), ckey.alias("_ck"))
+        scanned = global_scan(t_rows.unionByName(q_rows), ["_o", "_kind"], "_v", "_best", "min", "_gk")
+        return scanned.where(F.col("_kind") == 1).select("_ck", "_best")
+
+    q1 = F.col("_cs") - F.lit(h) + F.lit(eps)
+    q2 = F.col("_cs") + F.lit(h) - F.lit(eps)
+    low = side(-1.0, q1)
+    high = side(1.0, q2)
+    k1 = F.floor(q1 / F.lit(h)).cast("long")
+    k2 = F.floor(q2 / F.lit(h)).cast("long")
+    bucket_min = treated.groupBy(gkey(F.col("_k")).alias("_gk")).agg(F.min("_rank").alias("_best"))
+    middle = (controls.select(ckey.alias("_ck"), *g, k2.alias("_k2"),
+                              F.explode(F.sequence(k1 + 1, F.greatest(k1 + 1, k2 - 1))).alias("_m"))
+                      .where(F.col("_m") < F.col("_k2"))
+                      .select("_ck", gkey(F.col("_m")).alias("_gk"))
+                      .join(bucket_min, "_gk").select("_ck", "_best"))
+    # treated scores within the margin of either window edge, checked exactly
+    zone = 4 * eps
+    distinct = (treated.groupBy(*g, "_score").agg(F.min("_rank").alias("_zr"))
+                       .withColumn("_z", F.floor(F.col("_score") / F.lit(zone)).cast("long")))
+    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    edges = controls.select(*g, ckey.alias("_ck"), "_cs", F.explode(F.array(
+        F.floor((F.col("_cs") - F.lit(h)) / F.lit(zone)), F.floor((F.col("_cs") + F.lit(h)) / F.lit(zone)))).alias("_e"))
+    edges = (edges.select(*g, "_ck", "_cs", "_e", F.explode(offsets).alias("_d"))
+                  .select(*g, "_ck", "_cs", (F.col("_e").cast("long") + F.col("_d")).alias("_z")))
+    border = (edges.join(distinct, g + ["_z"])
+                   .where(F.abs(F.col("_score") - F.col("_cs")) <= F.lit(h))
+                   .select("_ck", F.col("_zr").alias("_best")))
+    best = (low.unionByName(high).unionByName(middle).unionByName(border).where(F.col("_best").isNotNull())
+               .groupBy("_ck").agg(F.min("_best").alias("_rank")))
+    pairs = (controls.withColumn("_ck", ckey).join(best, "_ck")
+                     .join(treated.select(*g, "_rank", F.col("_id").alias("id_treated"),
+                                          F.col("_score").alias("score_treated")), g + ["_rank"]))
+    out = pairs.select(*g, "id_treated", F.col("_cid").alias("id_control"), "score_treated",
+                       F.col("_cs").alias("score_control"),
+                       F.abs(F.col("score_treated") - F.col("_cs")).alias("distance"))
+    return out.where(F.col("distance") <= F.lit(h))
 
 
 def match_kernel(pool: DataFrame, caliper: float, k: int) -> DataFrame:

@@ -289,3 +289,70 @@ def first_rows(df: DataFrame, order_cols: Sequence[str | Column], n: int, index_
     idx = global_row_index(df, order_cols, index_col or "_first_rows_i")
     out = idx.where(F.col(index_col or "_first_rows_i") < n)
     return out if index_col else out.drop("_first_rows_i")
+
+
+def global_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str, op: str,
+                group_col: str | None = None) -> DataFrame:
+    """Inclusive running ``min`` or forward fill (``last`` non-null value) of
+    an integer column in the given order, restarting per ``group_col``.
+
+    Like ``global_cumsum``: range-partitioned, one summary per (partition,
+    group) on the driver, partitions stitched with those summaries."""
+    if op not in ("min", "last"):
+        raise ValueError(f"unknown scan {op!r}")
+    order = ([group_col] if group_col else []) + list(order_cols)
+    ranged = range_sorted(df, order)
+    gkey = F.col(group_col) if group_col else F.lit(0)
+    if op == "min":
+        summary = F.min(value_col)
+    else:
+        summary = F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(),
+                                                    F.struct(*[F.col(c) for c in order_cols])))
+    rows = ranged.groupBy("_pid", gkey.alias("_g")).agg(summary.alias("_s")).collect()
+    by_group: dict = {}
+    for r in rows:
+        by_group.setdefault(r["_g"], []).append((r["_pid"], r["_s"]))
+    carry_in: dict = {}
+    for g, parts in by_group.items():
+        acc = None
+        for p, v in sorted(parts, key=lambda t: t[0]):
+            carry_in[(p, g)] = acc
+            if v is not None:
+                acc = v if acc is None or op == "last" else min(acc, v)
+    schema = T.StructType(list(ranged.schema.fields) + [T.StructField(out_col, T.LongType())])
+    gname, vname = group_col, value_col
+
+    def scan(batches):
+        carry: dict = {}
+        first = True
+        pid = None
+        for pdf in batches:
+            if pdf.empty:
+                pdf[out_col] = pd.Series(dtype="Int64")
+                yield pdf
+                continue
+            if first:
+                pid = int(pdf["_pid"].iat[0])
+                first = False
+            groups = pdf[gname] if gname else pd.Series(0, index=pdf.index)
+            codes, uniq = pd.factorize(groups, use_na_sentinel=False)
+            vals = pd.Series(pdf[vname].to_numpy(), dtype="Float64")
+            seed = []
+            for g in uniq:
+                prev = carry[g] if g in carry else carry_in.get((pid, g))
+                seed.append(prev)
+            if op == "min":
+                run = vals.groupby(codes).cummin().groupby(codes).ffill()
+                base = pd.Series([seed[k] for k in codes], dtype="Float64")
+                res = pd.concat([run, base], axis=1).min(axis=1, skipna=True)
+            else:
+                run = vals.groupby(codes).ffill()
+                base = pd.Series([seed[k] for k in codes], dtype="Float64")
+                res = run.fillna(base)
+            pdf[out_col] = res.astype("Int64").to_numpy()
+            last = pd.Series(res.to_numpy()).groupby(codes).last()
+            for k, v in last.items():
+                carry[uniq[k]] = None if pd.isna(v) else int(v)
+            yield pdf
+
+    return ranged.mapInPandas(scan, schema).drop("_pid")

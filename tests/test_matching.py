@@ -101,3 +101,19 @@ def test_propensity_model_types(spark):
         assert imp.orderBy("rank").first()["feature"] == "a"
     with pytest.raises(ValueError):
         fit_propensity_model(df, ["a"], "t", "lgb")
+
+
+@pytest.mark.parametrize("caliper,decimals", [(0.2, 1), (0.05, 2), (0.013, 3)])
+@pytest.mark.parametrize("task_rows", [2_000_000, 0])
+def test_radius_with_ties_and_edges(spark, monkeypatch, caliper, decimals, task_rows):
+    monkeypatch.setattr(matching, "RADIUS_TASK_ROWS", task_rows)
+    rng = np.random.default_rng(int(caliper * 1000))
+    t = np.round(rng.uniform(size=90), decimals)
+    c = np.round(rng.uniform(size=140), decimals)
+    got = sorted((r["id_treated"], r["id_control"]) for r in matching.match_radius(_pool(spark, t, c, 5), caliper).collect())
+    ref = []
+    for j, s in enumerate(c):
+        near = [i for i, v in enumerate(t) if abs(v - s) <= caliper]
+        if near:
+            ref.append((f"t{min(near):04d}", f"c{j:04d}"))
+    assert got == sorted(ref)

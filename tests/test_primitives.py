@@ -70,3 +70,19 @@ def test_global_lag_spans_partitions(spark):
     got = {(r["g"], r["t"]): r["p"] for r in global_lag(df, ["t"], "t", "p", "g").collect()}
     assert got[("hot", 0)] is None and got[("hot", 3)] == 0 and got[("hot", 297)] == 294
     assert got[("a", 0)] is None and got[("a", 4)] == 3 and got[("b", 7)] is None
+
+
+def test_global_scan_min_and_last(spark):
+    from cohortkit.operators.primitives import global_scan
+
+    rows = [("g", i, (97 * i) % 50 if i % 4 else None) for i in range(200)] + [("h", i, i) for i in range(20)]
+    df = spark.createDataFrame(rows, "g string, t long, v long").repartition(6)
+    mins = {(r["g"], r["t"]): r["m"] for r in global_scan(df, ["t"], "v", "m", "min", "g").collect()}
+    last = {(r["g"], r["t"]): r["l"] for r in global_scan(df, ["t"], "v", "l", "last", "g").collect()}
+    run_min, run_last = None, None
+    for g, t, v in rows[:200]:
+        if v is not None:
+            run_min = v if run_min is None else min(run_min, v)
+            run_last = v
+        assert mins[(g, t)] == run_min and last[(g, t)] == run_last
+    assert mins[("h", 5)] == 0 and last[("h", 5)] == 5
