@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.primitives import global_row_index, global_scan
+from cohortkit.runtime import ship_package
 
 PAIR_SCHEMA = ("id_treated string, id_control string, score_treated double, score_control double, "
                "distance double, seq int")
@@ -174,6 +175,7 @@ def _run(pool: DataFrame, caliper: float, group_cols: Sequence[str], fn) -> Data
             res[g] = key[i]
         return res
 
+    ship_package(pool.sparkSession)
     return comps.groupBy(*keys).applyInPandas(apply, schema)
 
 

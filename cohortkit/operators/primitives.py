@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
+from cohortkit.runtime import ship_package
+
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
 
@@ -127,6 +129,7 @@ def global_cumsum(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence
                     carry[(key, i)] = val - offsets.get((pid, key), [0] * len(vcols))[i]
             yield pdf
 
+    ship_package(ranged.sparkSession)
     return ranged.mapInPandas(scan, schema).drop("_pid")
 
 
@@ -264,6 +267,7 @@ def global_lag(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col
             carry = (pdf[gname].iat[-1], pdf[vname].iat[-1])
             yield pdf
 
+    ship_package(ranged.sparkSession)
     return ranged.mapInPandas(scan, schema).drop("_pid")
 
 
@@ -355,4 +359,5 @@ def global_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_co
                 carry[uniq[k]] = None if pd.isna(v) else int(v)
             yield pdf
 
+    ship_package(ranged.sparkSession)
     return ranged.mapInPandas(scan, schema).drop("_pid")
