@@ -9,6 +9,7 @@ occurs.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
 import re
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from cohortkit.llm.tokenizers_io import read_tokenizer
 from cohortkit.llm.udfs import arrow_function
 
-#: Distinct words that a task remembers before it starts anew.
-CACHED_WORDS = 400_000
-_BLOCK_CHARS = 4 << 20
+#: Distinct words, and distinct pieces of them, that a worker remembers before it starts anew.
+CACHED = 300_000
+_BLOCK_CHARS = 2 << 20
 
 
 class PairIndexEncoder:
@@ -44,6 +45,7 @@ class PairIndexEncoder:
         self.special_pattern = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
         self.ranks: dict[tuple[int, int], int] = {}
         self.pairs: list[tuple[int, int, int]] = []
+        self.known: dict[str, list[int]] = {}
         for a, b in (m if isinstance(m, list) else m.split(" ") for m in model["merges"]):
             pair = self.vocab[a], self.vocab[b]
             self.ranks[pair] = len(self.pairs)
@@ -51,11 +53,12 @@ class PairIndexEncoder:
 
     def merge(self, pieces: list[str]) -> list[list[int]]:
         """Ids of each piece, a string of byte characters that the merges may join from end to end."""
+        vocab, word_end, ranks, pairs = self.vocab, self.word_end, self.ranks, self.pairs
         symbols: list[int] = []
         ends: list[int] = []
         for piece in pieces:
-            symbols.extend(self.vocab[c] for c in piece[:-1])
-            symbols.append(self.vocab[piece[-1] + self.word_end])
+            symbols.extend(map(vocab.__getitem__, piece[:-1]))
+            symbols.append(vocab[piece[-1] + word_end])
             ends.append(len(symbols))
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -64,16 +67,21 @@ class PairIndexEncoder:
             if end < n:
                 before[end] = -1
         where: dict[int, list[int]] = {}
-        ranks, pairs = self.ranks, self.pairs
-        for i in range(n):
-            if after[i] >= 0 and (rank := ranks.get((symbols[i], symbols[i + 1]))) is not None:
-                where.setdefault(rank, []).append(i)
+        rank_at = map(ranks.get, zip(symbols, symbols[1:], strict=False))
+        for i, rank in enumerate(rank_at):
+            if rank is not None and after[i] >= 0:
+                if rank in where:
+                    where[rank].append(i)
+                else:
+                    where[rank] = [i]
         active = list(where)
         heapq.heapify(active)
         while active:
             rank = heapq.heappop(active)
             first, second, joined = pairs[rank]
-            places = sorted(where.pop(rank, ()))
+            places = where.pop(rank, ())
+            if first == second:
+                places = sorted(places)  # of "aaa" the first two merge
             for at, i in enumerate(places):
                 j = after[i]
                 if j < 0 or symbols[i] != first or symbols[j] != second:
@@ -81,19 +89,28 @@ class PairIndexEncoder:
                 symbols[i], symbols[j] = joined, -1
                 after[i] = k = after[j]
                 after[j] = -1
+                lowest = rank
                 if k >= 0:
                     before[k] = i
-                lower = False
-                for left in (before[i], i):
-                    if left >= 0 and after[left] >= 0:
-                        new = ranks.get((symbols[left], symbols[after[left]]))
-                        if new is not None:
-                            if new not in where:
-                                where[new] = []
-                                heapq.heappush(active, new)
-                            where[new].append(left)
-                            lower |= new < rank
-                if lower and at + 1 < len(places):  # the pair that just arose goes first
+                    new = ranks.get((joined, symbols[k]))
+                    if new is not None:
+                        if new in where:
+                            where[new].append(i)
+                        else:
+                            where[new] = [i]
+                            heapq.heappush(active, new)
+                        lowest = min(lowest, new)
+                k = before[i]
+                if k >= 0:
+                    new = ranks.get((symbols[k], joined))
+                    if new is not None:
+                        if new in where:
+                            where[new].append(k)
+                        else:
+                            where[new] = [k]
+                            heapq.heappush(active, new)
+                        lowest = min(lowest, new)
+                if lowest < rank and at + 1 < len(places):  # the pair that just arose goes first
                     if rank not in where:
                         heapq.heappush(active, rank)
                     where.setdefault(rank, []).extend(places[at + 1:])
@@ -106,30 +123,47 @@ class PairIndexEncoder:
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
         """Ids of each word; words are normalised and split as the file says, then merged together."""
-        texts = [w.decode("utf-8") for w in words]
+        texts = b" ".join(words).decode("utf-8").split(" ")
+        plain = [i for i, t in enumerate(texts) if len(t.split()) == 1]
+        if self.special_pattern.search(" ".join(texts)):
+            plain = [i for i in plain if not self.special_pattern.search(texts[i])]
         parts: list[list[str | int]] = [[] for _ in texts]  # ids of special tokens, pieces to merge
-        plain = [i for i, t in enumerate(texts) if len(t.split()) == 1 and not self.special_pattern.search(t)]
-        for i in set(range(len(texts))).difference(plain):
-            at = 0
-            for m in chain(self.special_pattern.finditer(texts[i]), [None]):
-                parts[i].extend(self._split(texts[i][at:m.start() if m else None]))
-                if m:
-                    parts[i].append(self.special[m[0]])
-                    at = m.end()
+        if len(plain) < len(texts):
+            for i in set(range(len(texts))).difference(plain):
+                at = 0
+                for m in chain(self.special_pattern.finditer(texts[i]), [None]):
+                    parts[i].extend(self._split(texts[i][at:m.start() if m else None]))
+                    if m:
+                        parts[i].append(self.special[m[0]])
+                        at = m.end()
         joined = self.normalizer.normalize_str(" ".join(texts[i] for i in plain)) if plain else ""
         gaps = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == 32)
         pieces = self.splitter.pre_tokenize_str(joined) if joined else []
-        owners = np.searchsorted(gaps, [span[0] for _, span in pieces])
-        for (piece, _), owner in zip(pieces, owners.tolist(), strict=True):
-            parts[plain[owner]].append(piece)
-        distinct = list(dict.fromkeys(p for part in parts for p in part if isinstance(p, str)))
-        ids = dict(zip(distinct, self.merge(distinct), strict=True))
-        return [[i for p in part for i in (ids[p] if isinstance(p, str) else (p,))] for part in parts]
+        owners = np.searchsorted(gaps, np.fromiter((span[0] for _, span in pieces), np.int64, len(pieces)))
+        for (piece, _), owner in zip(pieces, np.array(plain, np.int64)[owners].tolist(), strict=True):
+            parts[owner].append(piece)
+        ids = self.known
+        new = {piece for piece, _ in pieces if piece not in ids}
+        if len(plain) < len(texts):
+            new |= {p for part in parts for p in part if isinstance(p, str) and p not in ids}
+        if len(ids) + len(new) > CACHED:
+            ids.clear()
+            new = {p for part in parts for p in part if isinstance(p, str)}
+        new = list(new)
+        ids.update(zip(new, self.merge(new), strict=True))
+        return [ids[part[0]] if len(part) == 1 and isinstance(part[0], str)
+                else [i for p in part for i in (ids[p] if isinstance(p, str) else (p,))] for part in parts]
 
     def _split(self, text: str) -> list[str]:
         return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))] if text else []
 
 
+@functools.lru_cache(maxsize=1)
+def shared_encoder(spec: str) -> tuple[PairIndexEncoder, dict[bytes, list[int]]]:
+    """The encoder of a tokenizer file with the words it knows, kept while the worker process lives."""
+    return PairIndexEncoder(spec), {}
+
+
 def encode_texts(text: Column, tokenizer: str) -> Column:
     """Token ids (array of int) of a text column; null and empty texts have none.
 
@@ -139,21 +173,20 @@ def encode_texts(text: Column, tokenizer: str) -> Column:
 
     @arrow_function("array<int>")
     def encode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PairIndexEncoder(tokenizer)
-        known: dict[bytes, list[int]] = {}
+        encoder, known = shared_encoder(tokenizer)
         for texts in column:
             ids, lengths = [], []
             for block in _blocks(texts):
                 split = [t.encode().split() for t in block]
                 new = list({w for words in split for w in words if w not in known})
-                if len(known) + len(new) > CACHED_WORDS:
+                if len(known) + len(new) > CACHED:
                     known.clear()
                     new = list({w for words in split for w in words})
-                known.update(zip(new, encoder.encode_words(new), strict=True))
-                for words in split:
-                    row = np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
-                    ids.append(row)
-                    lengths.append(len(row))
+                if new:
+                    known.update(zip(new, encoder.encode_words(new), strict=True))
+                found = [list(map(known.__getitem__, words)) for words in split]
+                ids.append(np.fromiter(chain.from_iterable(chain.from_iterable(found)), np.int32))
+                lengths.extend(sum(map(len, row)) for row in found)
             limits = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
             yield pa.ListArray.from_arrays(pa.array(limits), pa.array(values))
@@ -162,21 +195,19 @@ def encode_texts(text: Column, tokenizer: str) -> Column:
 
 
 def decode_ids(ids: Column, tokenizer: str) -> Column:
-    """The text that the tokenizers library decodes from token ids, special tokens included."""
+    """The text that the tokenizers library decodes from token ids, special tokens included.
 
-    @arrow_function("string")
-    def decode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_str(tokenizer)
-        tokens = {i: t for t, i in library.get_vocab(with_added_tokens=True).items()}
-        join = library.decoder.decode if library.decoder else " ".join
-        for rows in column:
-            limits, values = rows.offsets.to_numpy(), rows.values.to_numpy(zero_copy_only=False)
-            yield pa.array([join([tokens[i] for i in values[a:b].tolist()])
-                            for a, b in zip(limits[:-1], limits[1:], strict=True)], pa.string())
-
-    return decode(ids)
+    Only for files without a decoder of their own: their tokens are joined by blanks.
+    """
+    parsed = json.loads(tokenizer)
+    if parsed["decoder"]:
+        raise ValueError("the tokenizer file has a decoder, which joining its tokens would not apply")
+    numbered = parsed["model"]["vocab"] | {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    tokens = [""] * (max(numbered.values()) + 1)
+    for token, i in numbered.items():
+        tokens[i] = token
+    table = F.split(F.lit("\n".join(tokens)), "\n")  # no token holds a line break; Spark splits the text once
+    return F.array_join(F.transform(ids, lambda i: F.get(table, i)), " ")
 
 
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
