@@ -10,6 +10,7 @@ occurs.
 from __future__ import annotations
 
 import functools
+import gc
 import heapq
 import json
 import re
@@ -25,7 +26,7 @@ from cohortkit.llm.tokenizers_io import read_tokenizer
 from cohortkit.llm.udfs import arrow_function
 
 #: Distinct words, and distinct pieces of them, that a worker remembers before it starts anew.
-CACHED = 300_000
+CACHED = 600_000
 _BLOCK_CHARS = 2 << 20
 
 
@@ -45,13 +46,13 @@ class PairIndexEncoder:
         self.special_pattern = re.compile("|".join(map(re.escape, self.special)) or "(?!)")
         self.ranks: dict[tuple[int, int], int] = {}
         self.pairs: list[tuple[int, int, int]] = []
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         for a, b in (m if isinstance(m, list) else m.split(" ") for m in model["merges"]):
             pair = self.vocab[a], self.vocab[b]
             self.ranks[pair] = len(self.pairs)
             self.pairs.append((*pair, self.vocab[a + b]))
 
-    def merge(self, pieces: list[str]) -> list[list[int]]:
+    def merge(self, pieces: list[str]) -> list[tuple[int, ...]]:
         """Ids of each piece, a string of byte characters that the merges may join from end to end."""
         vocab, word_end, ranks, pairs = self.vocab, self.word_end, self.ranks, self.pairs
         symbols: list[int] = []
@@ -117,49 +118,53 @@ class PairIndexEncoder:
                     break
         out, start = [], 0
         for end in ends:
-            out.append([s for s in symbols[start:end] if s >= 0])
+            out.append(tuple([s for s in symbols[start:end] if s >= 0]))
             start = end
         return out
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def encode_words(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """Ids of each word; words are normalised and split as the file says, then merged together."""
         texts = b" ".join(words).decode("utf-8").split(" ")
-        plain = [i for i, t in enumerate(texts) if len(t.split()) == 1]
+        odd = [i for i, t in enumerate(texts) if len(t.split()) != 1]  # white space that isn't ASCII
         if self.special_pattern.search(" ".join(texts)):
-            plain = [i for i in plain if not self.special_pattern.search(texts[i])]
-        parts: list[list[str | int]] = [[] for _ in texts]  # ids of special tokens, pieces to merge
-        if len(plain) < len(texts):
-            for i in set(range(len(texts))).difference(plain):
-                at = 0
-                for m in chain(self.special_pattern.finditer(texts[i]), [None]):
-                    parts[i].extend(self._split(texts[i][at:m.start() if m else None]))
-                    if m:
-                        parts[i].append(self.special[m[0]])
-                        at = m.end()
-        joined = self.normalizer.normalize_str(" ".join(texts[i] for i in plain)) if plain else ""
+            odd = sorted({*odd, *(i for i, t in enumerate(texts) if self.special_pattern.search(t))})
+        apart = {i: self._parts(texts[i]) for i in odd}
+        for i in odd:
+            texts[i] = "."  # keeps its place; its own parts count
+        joined = self.normalizer.normalize_str(" ".join(texts))
+        pieces = self.splitter.pre_tokenize_str(joined)
         gaps = np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == 32)
-        pieces = self.splitter.pre_tokenize_str(joined) if joined else []
-        owners = np.searchsorted(gaps, np.fromiter((span[0] for _, span in pieces), np.int64, len(pieces)))
-        for (piece, _), owner in zip(pieces, np.array(plain, np.int64)[owners].tolist(), strict=True):
-            parts[owner].append(piece)
-        ids = self.known
-        new = {piece for piece, _ in pieces if piece not in ids}
-        if len(plain) < len(texts):
-            new |= {p for part in parts for p in part if isinstance(p, str) and p not in ids}
-        if len(ids) + len(new) > CACHED:
-            ids.clear()
-            new = {p for part in parts for p in part if isinstance(p, str)}
-        new = list(new)
-        ids.update(zip(new, self.merge(new), strict=True))
-        return [ids[part[0]] if len(part) == 1 and isinstance(part[0], str)
-                else [i for p in part for i in (ids[p] if isinstance(p, str) else (p,))] for part in parts]
-
-    def _split(self, text: str) -> list[str]:
-        return [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))] if text else []
+        begins = np.fromiter((span[0] for _, span in pieces), np.int64, len(pieces))
+        limits = np.searchsorted(begins, np.concatenate([[0], gaps, [len(joined)]])).tolist()
+        names = [piece for piece, _ in pieces]
+        wanted = {*names, *(p for parts in apart.values() for p in parts if isinstance(p, str))}
+        if len(self.known) + len(wanted) > CACHED:
+            self.known.clear()
+        known = self.known
+        new = [p for p in wanted if p not in known]
+        known.update(zip(new, self.merge(new), strict=True))
+        ids = list(map(known.__getitem__, names))
+        out = [ids[a] if b - a == 1 else tuple(chain.from_iterable(ids[a:b]))
+               for a, b in zip(limits[:-1], limits[1:], strict=True)]
+        for i, parts in apart.items():
+            out[i] = tuple(x for p in parts for x in (known[p] if isinstance(p, str) else (p,)))
+        return out
+
+    def _parts(self, text: str) -> list[str | int]:
+        """Pieces to merge and ids of special tokens in a text, in order."""
+        parts, at = [], 0
+        for m in chain(self.special_pattern.finditer(text), [None]):
+            plain = text[at:m.start() if m else None]
+            if plain:
+                parts += [p for p, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(plain))]
+            if m:
+                parts.append(self.special[m[0]])
+                at = m.end()
+        return parts
 
 
 @functools.lru_cache(maxsize=1)
-def shared_encoder(spec: str) -> tuple[PairIndexEncoder, dict[bytes, list[int]]]:
+def shared_encoder(spec: str) -> tuple[PairIndexEncoder, dict[bytes, tuple[int, ...]]]:
     """The encoder of a tokenizer file with the words it knows, kept while the worker process lives."""
     return PairIndexEncoder(spec), {}
 
@@ -174,6 +179,7 @@ def encode_texts(text: Column, tokenizer: str) -> Column:
     @arrow_function("array<int>")
     def encode(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, known = shared_encoder(tokenizer)
+        gc.disable()  # millions of small tuples and no cycles: collections would only walk through them
         for texts in column:
             ids, lengths = [], []
             for block in _blocks(texts):
