@@ -62,19 +62,19 @@ def sketch(text: Column, width: int) -> Column:
 
 
 def full_set(text: Column, width: int) -> Column:
-    """The sorted shingle hashes of a text as one binary value."""
+    """The sorted shingle hashes of a text."""
 
-    @arrow_function("binary")
+    @arrow_function("array<bigint>")
     def sets(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in column:
-            yield pa.array([s.tobytes() for s in shingle_sets(texts, width)], pa.binary())
+            yield pa.array([s.view(np.int64) for s in shingle_sets(texts, width)], pa.list_(pa.int64()))
 
     return sets(text)
 
 
 def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Inverted-list entries of sketches (doc_id, copies, n_shingles, smallest)."""
-    for batch in batches:
+    for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
         rows = []
         for doc, copies, n, smallest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             hashes = np.frombuffer(smallest, np.uint64)
@@ -172,20 +172,11 @@ def compare_with_hubs(entries: DataFrame, pairs: DataFrame, similarity: float) -
 
 def confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full sets are at least as similar as ``similarity``."""
-    percent = round(100 * similarity)
-
-    @arrow_function("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left, right, strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pa.array(out, pa.bool_())
-
     left = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    shared = F.size(F.array_intersect("left", "right"))
+    union = F.size("left") + F.size("right") - shared
+    return pairs.join(left, "a").join(right, "b").where(100 * shared >= round(100 * similarity) * union).select("a", "b")
 
 
 def group_similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
