@@ -1,0 +1,24 @@
+"""A filter of bounded size that keeps rows from a shuffle when few of them can match."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Bits of the filter; its bitmaps take 8 MB whatever the number of keys.
+BITS = 1 << 26
+
+
+def probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``keys``.
+
+    No row with a listed key is lost, so a join with ``keys`` still has to follow. The share of other
+    rows that stay is the number of keys over BITS.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(BITS)) + 1  # buckets of bitmaps begin at 1
+    bitmaps = keys.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
+    place = F.bitmap_bit_position(bit).cast("int")
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit) == F.col("bucket"))
+            .where(F.getbit(byte, place.bitwiseAND(7)) == 1).select(rows.columns))

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.bitmaps import probably_in
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.tables import stored
 from cohortkit.llm.udfs import arrow_function
@@ -234,7 +235,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
                    .groupBy("a", "b").agg(F.max("likely").alias("likely"))
                    .withColumns({"root_a": F.col("a"), "root_b": F.col("b")}))
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(paired, "doc_id", "left_semi").select("doc_id", full_set(F.col("text"), width).alias("hashes")))
+    sets = stored(probably_in(docs, paired, "doc_id").join(paired, "doc_id", "left_semi").select("doc_id", full_set(F.col("text"), width).alias("hashes")))
     roots = group_similar(pairs, sets, similarity).withColumnRenamed("node", "doc_id")
     named = classes.join(roots, "doc_id", "left").select("digest", F.coalesce("root", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

@@ -29,7 +29,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse modulo 2**64."""
     if len(_POWERS[0]) < n:
         for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
-            steps = np.full(max(n, 1 << 20), base, np.uint64)
+            steps = np.full(max(n, 1 << 18), base, np.uint64)
             steps[0] = 1
             _POWERS[i] = np.cumprod(steps, dtype=np.uint64)
     return _POWERS[0][:n], _POWERS[1][:n]
@@ -47,7 +47,7 @@ def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def text_blocks(texts: pa.Array, block: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, block: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, limits of the rows' texts) for blocks of about ``block`` bytes.
 
     Null texts count as empty. A text longer than a block has one of its own.
