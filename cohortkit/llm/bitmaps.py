@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the filter; its bitmaps take 8 MB whatever the number of keys.
-BITS = 1 << 26
+#: Bits of the filter; its bitmaps take 2 MB whatever the number of keys.
+BITS = 1 << 24
 
 
 def probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -173,8 +173,9 @@ def compare_with_hubs(entries: DataFrame, pairs: DataFrame, similarity: float) -
 
 def confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose full sets are at least as similar as ``similarity``."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("right"))
+    left, right = (
+        probably_in(sets, pairs.select(F.col(end).alias("doc_id")), "doc_id").select(
+            F.col("doc_id").alias(end), F.col("hashes").alias(name)) for end, name in (("a", "left"), ("b", "right")))
     shared = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - shared
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= round(100 * similarity) * union).select("a", "b")
@@ -193,7 +194,7 @@ def group_similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
         chosen = pairs
         if turn < BEST_FIRST:
             order = F.struct("likely", F.xxhash64("a", "b"), "a", "b")
-            chosen = pairs.groupBy("root_b").agg(F.max(order).alias("best")).select("best.a", "best.b")
+            chosen = stored(pairs.groupBy("root_b").agg(F.max(order).alias("best")).select("best.a", "best.b"))
         found = stored(confirm(chosen.select("a", "b"), sets, similarity))
         links = found if links is None else links.unionAll(found)
         if turn == BEST_FIRST:
@@ -235,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
                    .groupBy("a", "b").agg(F.max("likely").alias("likely"))
                    .withColumns({"root_a": F.col("a"), "root_b": F.col("b")}))
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(probably_in(docs, paired, "doc_id").join(paired, "doc_id", "left_semi").select("doc_id", full_set(F.col("text"), width).alias("hashes")))
+    sets = stored(probably_in(docs, paired, "doc_id").join(paired, "doc_id").select("doc_id", full_set(F.col("text"), width).alias("hashes")))
     roots = group_similar(pairs, sets, similarity).withColumnRenamed("node", "doc_id")
     named = classes.join(roots, "doc_id", "left").select("digest", F.coalesce("root", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

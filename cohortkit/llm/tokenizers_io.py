@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 
@@ -32,7 +33,6 @@ def byte_level_encoder(spec: str):
     """
     import numpy as np
     import tiktoken
-    from tokenizers import Tokenizer
 
     parsed = json.loads(spec)
     to_byte = byte_characters()
@@ -40,14 +40,21 @@ def byte_level_encoder(spec: str):
     ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in parsed["model"]["vocab"].items()
              if token not in special}
     fast = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    exact = Tokenizer.from_str(spec)
-    exact.no_truncation()
-    exact.no_padding()
+    del parsed
+
+    @functools.cache
+    def exact():
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(spec)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(text: str):
         try:
             return fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:
-            return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(exact().encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
