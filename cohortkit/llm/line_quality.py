@@ -4,7 +4,9 @@ Lines are compared by the hash of their normalised words. A line that stands in
 more than a set number of a host's documents is boilerplate and counts as removed;
 a document that keeps too little of its text is rejected. Copies of one document
 count once: otherwise every line of a widely copied text would look like
-boilerplate, and the whole group would go.
+boilerplate, and the whole group would go. Copies are told by the smallest hashes of their
+word windows. Some documents that share no more than boilerplate count as copies too, which can
+only make a line look rarer than it is.
 """
 
 from __future__ import annotations
