@@ -34,11 +34,11 @@ def correlation_screen(df: DataFrame, features: Sequence[str], label: str, thres
               .where(valid_number(F.col("x"))))
     ranked = _avg_rank_long(_avg_rank_long(long, "x", "rx"), "y", "ry")
 
-    def clean(col):
-        return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
+    def correlation(x: str, y: str):
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))  # null for a constant column
 
-    pear = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), clean(F.corr("x", "y")).alias("pearson"))
-    spear = ranked.groupBy("feature").agg(clean(F.corr("rx", "ry")).alias("spearman"))
+    pear = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), correlation("x", "y").alias("pearson"))
+    spear = ranked.groupBy("feature").agg(correlation("rx", "ry").alias("spearman"))
     out = pear.join(spear, "feature", "left")
     names = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     out = names.join(out, "feature", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))

@@ -122,44 +122,6 @@ def greedy_component(pdf: pd.DataFrame, caliper: float, capacity: int = 1, stric
     return pd.DataFrame(out, columns=["id_treated", "id_control", "score_treated", "score_control", "distance", "seq"])
 
 
-def radius_component(pdf: pd.DataFrame, caliper: float) -> pd.DataFrame:
-    """Each control goes to the first treated row (ascending id) within the
-    caliper: a range-minimum over treated sorted by score (sparse table)."""
-    t = pdf[pdf["_role"] == 1]
-    cdf = pdf[pdf["_role"] == 0]
-    cols = ["id_treated", "id_control", "score_treated", "score_control", "distance", "seq"]
-    if not len(t) or not len(cdf):
-        return pd.DataFrame([], columns=cols)
-    t = t.sort_values(["_score", "_id"], kind="mergesort")
-    ts = t["_score"].to_numpy(dtype=float)
-    tid = t["_id"].to_numpy(dtype=object)
-    rank = pd.Series(tid).rank(method="first").to_numpy().astype(np.int64)  # id order, ascending
-    n = len(ts)
-    levels = [rank]
-    j = 1
-    while (1 << j) <= n:
-        prev = levels[-1]
-        half = 1 << (j - 1)
-        levels.append(np.minimum(prev[:-half], prev[half:]))
-        j += 1
-    out = []
-    eps = caliper * 1e-9 + 1e-12
-    for cid, cs in zip(cdf["_id"].to_numpy(dtype=object), cdf["_score"].to_numpy(dtype=float)):
-        lo = int(np.searchsorted(ts, cs - caliper - eps, side="left"))
-        hi = int(np.searchsorted(ts, cs + caliper + eps, side="right"))
-        while lo < hi and abs(ts[lo] - cs) > caliper:
-            lo += 1
-        while hi > lo and abs(ts[hi - 1] - cs) > caliper:
-            hi -= 1
-        if lo >= hi:
-            continue
-        k = (hi - lo).bit_length() - 1
-        best = min(levels[k][lo], levels[k][hi - (1 << k)])
-        pos = lo + int(np.argmax(rank[lo:hi] == best))
-        out.append((tid[pos], cid, float(ts[pos]), float(cs), abs(float(ts[pos]) - float(cs)), 0))
-    return pd.DataFrame(out, columns=cols)
-
-
 def _run(pool: DataFrame, caliper: float, group_cols: Sequence[str], fn) -> DataFrame:
     comps = with_components(pool, caliper, group_cols)
     keys = list(group_cols) + ["_comp"]
@@ -184,28 +146,12 @@ def match_nearest(pool: DataFrame, caliper: float, group_cols: Sequence[str] = (
     return _run(pool, caliper, group_cols, lambda pdf: greedy_component(pdf, caliper)).drop("seq")
 
 
-RADIUS_TASK_ROWS = 2_000_000
-
-
 def match_radius(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()) -> DataFrame:
     """Each treated row in order takes every still-free control within the
     caliper; equivalently each control goes to the first treated row (by id)
     with |score difference| ≤ caliper.
 
-    Groups of at most ``RADIUS_TASK_ROWS`` rows (counted first) are matched
-    per score component in one task each; larger ones by the distributed
-    method of ``match_radius_distributed``."""
-    g = list(group_cols)
-    sizes = pool.groupBy(*[F.col(x) for x in g]).count() if g else pool.groupBy().count()
-    biggest = sizes.agg(F.max("count")).collect()[0][0] or 0
-    if biggest <= RADIUS_TASK_ROWS:
-        return _run(pool, caliper, g, lambda pdf: radius_component(pdf, caliper)).drop("seq")
-    return match_radius_distributed(pool, caliper, g)
-
-
-def match_radius_distributed(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Radius matching without any task holding a whole group and without a
-    pair table: treated scores are cut into buckets of
+    No task holds a whole group and there is no pair table: treated scores are cut into buckets of
     the caliper's width, so a control's window, shrunk by a tiny margin, is
     the upper part of one bucket, whole middle buckets and the lower part of
     another. The smallest treated rank in a bucket's upper (lower) part is a

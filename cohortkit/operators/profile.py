@@ -24,11 +24,16 @@ EXACT_BELOW = 200
 def _number_text(col):
     """Shortest round-trip decimal text of a double: Spark's own double-to-text
     form with the exponent written out when it appears."""
-    d = col.cast("double")
-    s = d.cast("string")
-    plain = F.regexp_replace(F.format_number(d.cast("decimal(38,18)"), 18), ",", "")
-    plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), "\\.$", ".0")
-    return F.when(s.contains("E"), plain).otherwise(s)
+    s = col.cast("double").cast("string")
+    sign, whole, part, power = (F.regexp_extract(s, r"^(-?)(\d)\.(\d+?)0*E(-?\d+)$", i) for i in range(1, 5))
+    power = power.try_cast("int")
+    part = F.when(part == "0", F.lit("")).otherwise(part)
+    digits = F.concat(whole, part)
+    missing = power - F.length(part)  # zeros between the last digit and the point
+    large = F.when(missing >= 0, F.concat(digits, F.repeat(F.lit("0"), missing), F.lit(".0"))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(part))))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(s.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def column_profile(df: DataFrame, columns: Sequence[str], approx_distinct: bool = False) -> DataFrame:
@@ -207,6 +212,8 @@ def histograms(df: DataFrame, columns: Sequence[str], method: str = "equal_freq"
     their n_bins − 1 most frequent values and an 'Others' row."""
     import json
 
+    if method not in ("equal_freq", "equal_width"):
+        raise ValueError(f"unknown histogram method {method!r}")
     from cohortkit.functions.columns import is_numeric
     from cohortkit.operators import binning
 

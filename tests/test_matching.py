@@ -104,9 +104,7 @@ def test_propensity_model_types(spark):
 
 
 @pytest.mark.parametrize("caliper,decimals", [(0.2, 1), (0.05, 2), (0.013, 3)])
-@pytest.mark.parametrize("task_rows", [2_000_000, 0])
-def test_radius_with_ties_and_edges(spark, monkeypatch, caliper, decimals, task_rows):
-    monkeypatch.setattr(matching, "RADIUS_TASK_ROWS", task_rows)
+def test_radius_with_ties_and_edges(spark, caliper, decimals):
     rng = np.random.default_rng(int(caliper * 1000))
     t = np.round(rng.uniform(size=90), decimals)
     c = np.round(rng.uniform(size=140), decimals)
