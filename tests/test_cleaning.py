@@ -7,7 +7,7 @@ from cohortkit.operators import clean
 
 @pytest.fixture
 def nan_df(spark):
-    rows = [(1.0, "a"), (float("nan"), ""), (3.0, "c"), (4.0, None), (None, "e")]
+    rows = [(2.0, "mate"), (9.0, None), (None, "chai"), (float("nan"), ""), (4.0, "cocoa")]
     return spark.createDataFrame(rows, "num_col double, str_col string")
 
 
@@ -16,19 +16,19 @@ def _col(df, name):
 
 
 def test_mean_median_min_max_fill(nan_df):
-    for method, value in (("mean", 8 / 3), ("median", 3.0), ("min", 1.0), ("max", 4.0)):
+    for method, value in (("mean", 5.0), ("median", 4.0), ("min", 2.0), ("max", 9.0)):
         out = _col(clean.fill_missing(nan_df, [{"col": "num_col", "method": method}]), "num_col")
-        assert [round(x, 6) for x in out] == [1.0, round(value, 6), 3.0, 4.0, round(value, 6)]
+        assert [round(x, 6) for x in out] == [2.0, 9.0, value, value, 4.0]
 
 
 def test_constant_fill_text_treats_empty_as_missing(nan_df):
     out = _col(clean.fill_missing(nan_df, [{"col": "str_col", "method": "custom", "fill_value": "MISSING"}]), "str_col")
-    assert out == ["a", "MISSING", "c", "MISSING", "e"]
+    assert out == ["mate", "MISSING", "chai", "MISSING", "cocoa"]
 
 
 def test_numeric_method_on_text_is_skipped(nan_df):
     out = _col(clean.fill_missing(nan_df, [{"col": "str_col", "method": "mean"}]), "str_col")
-    assert out == ["a", "", "c", None, "e"]
+    assert out == ["mate", None, "chai", "", "cocoa"]
 
 
 def test_drop_missing(nan_df):
@@ -42,13 +42,13 @@ def test_unknown_method_raises(nan_df):
 
 
 def test_scaling(spark):
-    df = spark.createDataFrame([(i, 10 * i, 100 * i, 7) for i in range(1, 6)], "A long, B long, C long, D long")
+    df = spark.createDataFrame([(4 * i, 3 * i - 40, 7) for i in (9, 2, 5, 10)], "A long, B long, D long")
     mm = clean.minmax_scale(df).collect()
-    assert [r["A"] for r in mm] == [0.0, 0.25, 0.5, 0.75, 1.0]
+    assert [r["A"] for r in mm] == [0.875, 0.0, 0.375, 1.0]
     assert all(r["D"] is None for r in mm)
     z = [r["B"] for r in clean.zscore_scale(df, ["B"]).collect()]
-    mean = sum(z) / 5
-    sd = math.sqrt(sum((x - mean) ** 2 for x in z) / 4)
+    mean = sum(z) / 4
+    sd = math.sqrt(sum((x - mean) ** 2 for x in z) / 3)
     assert abs(mean) < 1e-12 and abs(sd - 1) < 1e-12
 
 

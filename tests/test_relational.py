@@ -11,18 +11,18 @@ def test_split_top_level_keeps_parentheses_and_quotes():
     assert conjunction(["a = 1 OR b = 2", "c = 3"]) == "(a = 1 OR b = 2) AND (c = 3)"
 
 
-def test_where_people(spark):
-    people = spark.createDataFrame([("Alice", 25, "New York"), ("Bob", 30, "Los Angeles"), ("Charlie", 35, "Chicago"),
-                                    ("David", 40, "Houston"), ("Eve", 45, "Phoenix")], "name string, age long, city string")
-    assert where(people, ["age > 30"]).count() == 3
-    assert [r["name"] for r in where(people, "age > 30, city == 'Chicago'").collect()] == ["Charlie"]
+def test_where_shops(spark):
+    shops = spark.createDataFrame([("harbour", 12, "Kiel"), ("station", 48, "Kiel"), ("market", 60, "Jena"),
+                                   ("campus", 8, "Jena")], "shop string, seats long, city string")
+    assert where(shops, ["seats > 10"]).count() == 3
+    assert [r["shop"] for r in where(shops, "seats > 20, city == 'Jena'").collect()] == ["market"]
 
 
 def test_unions(spark):
-    a = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "a long, b string")
-    b = spark.createDataFrame([(3, "z"), (4, "w"), (5, "v")], "a long, b string")
-    assert relational.union_relaxed(a, b).count() == 6
-    assert relational.union_distinct(a, b).count() == 5
+    a = spark.createDataFrame([(70, "latte"), (71, "mocha"), (71, "mocha")], "a long, b string")
+    b = spark.createDataFrame([(71, "mocha"), (72, None), (70, "mocha"), (72, None)], "a long, b string")
+    assert relational.union_relaxed(a, b).count() == 7
+    assert relational.union_distinct(a, b).count() == 4
     c = spark.createDataFrame([(1,)], "a int")
     assert relational.union_relaxed(c, a.select("a")).schema["a"].dataType.simpleString() == "bigint"
 
