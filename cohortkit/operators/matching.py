@@ -1,29 +1,36 @@
 """Matching treated to control rows on a score.
 
-The greedy rules are sequential in the treated order, but two rows whose
-scores differ by more than the caliper can never be paired, so the pooled
-scores split into independent components at every gap wider than the
-caliper. Components are found with Spark (occupied score buckets of width
-just over the caliper, numbered with the distributed row index: a run of
-consecutive buckets is one component). Each component is then matched
-exactly by ``applyInPandas`` with an O(n log n) algorithm (sorted controls
-with union-find "next free" links); no pair table is ever built.
+The greedy rules are stated one treated row after another, but their result is also the only stable
+one: no treated row and control would both rather have each other, where controls prefer the
+earlier treated row. So it can be reached in any order, by rows that ask for controls and controls
+that drop a later row for an earlier one. Controls are cut into blocks by score. In each round a
+task serves one block, to which rows come that may find their nearest control there; rows that
+don't, or that are dropped, go on to another block. A few rounds settle all but the last rows, and
+only blocks with newcomers are served again. No pair table is built.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.primitives import global_row_index, global_scan
 from cohortkit.runtime import ship_package
+from cohortkit.storage import written
 
-PAIR_SCHEMA = ("id_treated string, id_control string, score_treated double, score_control double, "
-               "distance double, seq int")
+#: Controls of a block, and the newcomers that it serves in a round (at most twice as many).
+#: Controls of equal score share a block.
+BLOCK_ROWS = 500_000
+
+#: A row looks for controls in the block of its own score and in those to the left and right of it. For each
+#: direction it keeps the next block, and the distance and number of a control that none there can beat.
+DIRECTIONS = range(3)
+SEEKER = ("turn bigint, score double, direction int, control bigint, "
+          + ", ".join(f"block{i} bigint, distance{i} double, number{i} bigint" for i in DIRECTIONS))
 
 
 def pooled(treated: DataFrame, control: DataFrame, id_col: str, score_col: str,
@@ -35,115 +42,202 @@ def pooled(treated: DataFrame, control: DataFrame, id_col: str, score_col: str,
     return side(treated, 1).unionByName(side(control, 0))
 
 
-def with_components(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Add ``_comp``: rows in different components can never be within the caliper."""
-    width = float(caliper) * (1 + 1e-9) if caliper > 0 else 1.0
-    keyed = pool.withColumn("_bucket", F.floor(F.col("_score") / F.lit(width)).cast("long"))
-    keys = list(group_cols) + ["_bucket"]
-    buckets = keyed.select(*keys).distinct()
-    numbered = global_row_index(buckets, keys, "_bi")
-    islands = numbered.select(*keys, (F.col("_bucket") - F.col("_bi")).alias("_comp"))
-    return keyed.join(islands, keys).drop("_bucket")
-
-
-class _Free:
-    """Controls grouped by distinct score, with union-find links to the next
-    free group on each side."""
-
-    def __init__(self, scores: np.ndarray, ids: np.ndarray):
-        order = np.lexsort((ids, scores))
-        s, i = scores[order], ids[order]
-        self.values, starts = np.unique(s, return_index=True)
-        ends = list(starts[1:]) + [len(s)]
-        self.members = [list(i[a:b]) for a, b in zip(starts, ends)]
-        self.next_pos = [0] * len(self.values)
-        g = len(self.values)
-        self.right = list(range(g + 1))
-        self.left = list(range(-1, g))  # left[k + 1] for group k
-
-    def _find_right(self, k: int) -> int:
-        root = k
-        while self.right[root] != root:
-            root = self.right[root]
-        while self.right[k] != root:
-            self.right[k], k = root, self.right[k]
-        return root
-
-    def _find_left(self, k: int) -> int:
-        root = k
-        while self.left[root + 1] != root:
-            root = self.left[root + 1]
-        while self.left[k + 1] != root:
-            self.left[k + 1], k = root, self.left[k + 1]
-        return root
-
-    def take(self, k: int):
-        cid = self.members[k][self.next_pos[k]]
-        self.next_pos[k] += 1
-        if self.next_pos[k] == len(self.members[k]):
-            self.right[k] = k + 1
-            self.left[k + 1] = k - 1
-        return cid
-
-    def nearest(self, s: float):
-        """(group, distance) of the nearest free control, ties by control id."""
-        pos = int(np.searchsorted(self.values, s, side="left"))
-        r = self._find_right(pos) if pos <= len(self.values) else len(self.values)
-        l = self._find_left(pos - 1) if pos - 1 >= 0 else -1
-        best = None
-        for k in (l, r):
-            if 0 <= k < len(self.values):
-                d = abs(s - float(self.values[k]))
-                cand = (d, self.members[k][self.next_pos[k]], k)
-                if best is None or cand[:2] < best[:2]:
-                    best = cand
-        return best
-
-
-def greedy_component(pdf: pd.DataFrame, caliper: float, capacity: int = 1, strict: bool = False) -> pd.DataFrame:
-    """Treated rows in ascending id order each take up to ``capacity`` free
-    controls, nearest first (ties by control id), within the caliper."""
-    t = pdf[pdf["_role"] == 1].sort_values("_id", kind="mergesort")
-    cdf = pdf[pdf["_role"] == 0]
-    out = []
-    if len(t) and len(cdf):
-        free = _Free(cdf["_score"].to_numpy(dtype=float), cdf["_id"].to_numpy(dtype=object))
-        cscore = dict(zip(cdf["_id"], cdf["_score"]))
-        for tid, ts in zip(t["_id"].to_numpy(dtype=object), t["_score"].to_numpy(dtype=float)):
-            for seq in range(capacity):
-                best = free.nearest(ts)
-                if best is None:
-                    break
-                d, cid, k = best
-                if d > caliper or (strict and d >= caliper):
+class Blocks:
+    """Score ranges of the controls, numbered group by group in ascending order."""
+
+    def __init__(self, edges: Sequence[tuple[str, float]]):
+        edges = sorted(set(edges))
+        self.low = np.array([low for _, low in edges], dtype=float)
+        self.group = np.array([group for group, _ in edges], dtype=object)
+        self.span: dict[str, tuple[int, int]] = {}
+        for i, (group, _) in enumerate(edges):
+            self.span[group] = (self.span.get(group, (i, i))[0], i + 1)
+        self.high = self.low.copy()
+        self.size = np.zeros(len(edges), dtype=np.int64)
+        #: the latest turn that holds a control of the block; none while a control is free
+        self.latest = np.full(len(edges), np.inf)
+
+    def locate(self, groups: pd.Series, scores: pd.Series) -> np.ndarray:
+        """The block for each score, -1 for groups without controls."""
+        out = np.full(len(scores), -1, dtype=np.int64)
+        for group, at in groups.groupby(groups).indices.items():
+            if group in self.span:
+                a, b = self.span[group]
+                out[at] = a + np.maximum(np.searchsorted(self.low[a:b], scores.to_numpy()[at], side="right") - 1, 0)
+        return out
+
+    def step(self, block: np.ndarray, move: int, scores: np.ndarray, caliper: float) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours of blocks, and how far their nearest score is at least (infinite beyond the caliper)."""
+        target = block + move
+        inside = np.clip(target, 0, len(self.low) - 1)
+        distance = np.abs(scores - (self.high if move < 0 else self.low)[inside])
+        ends = (inside != target) | (self.group[inside] != self.group[block]) | (distance > caliper)
+        return inside, np.where(ends, np.inf, distance)
+
+    def route(self, seekers: pd.DataFrame, caliper: float) -> pd.DataFrame:
+        """Lead rows without a control to the block that may hold their nearest one; drop those with none left."""
+        turn, score = seekers["turn"].to_numpy(), seekers["score"].to_numpy()
+        seeking = seekers["control"].to_numpy() < 0
+        block, distance, number = (seekers[[f"{name}{i}" for i in DIRECTIONS]].to_numpy().T.copy()
+                                   for name in ("block", "distance", "number"))
+        for i, move in zip(DIRECTIONS, (0, -1, 1), strict=True):
+            while True:
+                taken = np.flatnonzero(seeking & np.isfinite(distance[i]) & (self.latest[block[i]] < turn))
+                if not len(taken):
                     break
-                free.take(k)
-                out.append((tid, cid, ts, float(cscore[cid]), d, seq))
-    return pd.DataFrame(out, columns=["id_treated", "id_control", "score_treated", "score_control", "distance", "seq"])
-
-
-def _run(pool: DataFrame, caliper: float, group_cols: Sequence[str], fn) -> DataFrame:
-    comps = with_components(pool, caliper, group_cols)
-    keys = list(group_cols) + ["_comp"]
-    schema = PAIR_SCHEMA
-    extra = ""
-    for g in group_cols:
-        extra += f", {g} {pool.schema[g].dataType.simpleString()}"
-    schema = schema + extra
-
-    def apply(key, pdf):
-        res = fn(pdf)
-        for i, g in enumerate(group_cols):
-            res[g] = key[i]
-        return res
-
-    ship_package(pool.sparkSession)
-    return comps.groupBy(*keys).applyInPandas(apply, schema)
-
-
-def match_nearest(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()) -> DataFrame:
+                number[i, taken] = -1
+                if move:
+                    block[i, taken], distance[i, taken] = self.step(block[i, taken], move, score[taken], caliper)
+                else:
+                    distance[i, taken] = np.inf
+        nearest = np.lexsort((number.T, distance.T), axis=1)[:, 0]
+        out = pd.DataFrame({"turn": turn, "score": score, "control": seekers["control"].to_numpy(),
+                            "direction": np.where(seeking, nearest, seekers["direction"].to_numpy())})
+        for i in DIRECTIONS:
+            out[f"block{i}"], out[f"distance{i}"], out[f"number{i}"] = block[i], distance[i], number[i]
+        return out[~seeking | np.isfinite(distance.min(axis=0))]
+
+
+class FreeControls:
+    """Controls of a block by score and number, with union-find links to the next free one on each side."""
+
+    def __init__(self, scores: np.ndarray, numbers: np.ndarray):
+        order = np.lexsort((numbers, scores))
+        self.scores, self.numbers = scores[order], numbers[order]
+        self.first_equal = np.searchsorted(self.scores, self.scores, side="left")
+        self.after = list(range(len(scores) + 1))
+        self.before = list(range(len(scores) + 1))  # shifted by one: 0 stands for none
+
+    @staticmethod
+    def _end(links: list[int], k: int) -> int:
+        end = k
+        while links[end] != end:
+            end = links[end]
+        while links[k] != end:
+            links[k], k = end, links[k]
+        return end
+
+    def nearest(self, score: float) -> tuple[float, int, int] | None:
+        """Distance, number and place of the nearest free control, ties by number."""
+        at = int(np.searchsorted(self.scores, score, side="left"))
+        places = [self._end(self.after, at)]
+        left = self._end(self.before, at)
+        if left:
+            places.append(self._end(self.after, int(self.first_equal[left - 1])))
+        found = [(abs(score - float(self.scores[k])), int(self.numbers[k]), k) for k in places if k < len(self.scores)]
+        return min(found, default=None)
+
+    def take(self, place: int) -> None:
+        self.after[place] = place + 1
+        self.before[place + 1] = place
+
+
+def serve_block(seekers: pd.DataFrame, controls: pd.DataFrame, caliper: float, strict: bool) -> pd.DataFrame:
+    """Give each row, in turn, its nearest free control of the block, unless another block may have a nearer one."""
+    free = FreeControls(controls["score"].to_numpy(), controls["number"].to_numpy())
+    seekers = seekers.sort_values("turn").reset_index(drop=True)
+    direction = seekers["direction"].to_numpy()
+    distance, number = (seekers[[f"{name}{i}" for i in DIRECTIONS]].to_numpy().copy() for name in ("distance", "number"))
+    held = np.full(len(seekers), -1, dtype=np.int64)
+    for row, (score, i) in enumerate(zip(seekers["score"].to_numpy(), direction, strict=True)):
+        best = free.nearest(score)
+        if best is None:
+            continue
+        if best[0] > caliper or (strict and best[0] >= caliper):
+            distance[row, i] = np.inf
+            continue
+        distance[row, i], number[row, i] = best[:2]
+        if all(best[:2] < (distance[row, j], number[row, j]) for j in DIRECTIONS if j != i):
+            held[row] = best[1]
+            free.take(best[2])
+    seekers["control"] = held
+    for i in DIRECTIONS:
+        seekers[f"distance{i}"], seekers[f"number{i}"] = distance[:, i], number[:, i]
+    return seekers
+
+
+def _greedy(pool: DataFrame, caliper: float, group_cols: Sequence[str] = (), capacity: int = 1,
+            strict: bool = False, block_rows: int | None = None) -> DataFrame:
+    """Pairs of the rule: treated rows in ascending id order each take up to ``capacity`` free controls of
+    their group, nearest first (ties by control id), within the caliper. ``turn`` numbers the picks in order."""
+    block_rows = block_rows or BLOCK_ROWS
+    spark = pool.sparkSession
+    ship_package(spark)
+    g = list(group_cols)
+    rows = pool.where(F.col("_score").isNotNull() & ~F.isnan("_score"))
+    rows = written(global_row_index(rows, ["_role", *g, "_id", "_score"], "_n"), "matching-rows")
+    slim = rows.select("_role", F.to_json(F.struct(F.lit(0).alias("_"), *g)).alias("group"),
+                       F.col("_n").alias("number"), F.col("_score").alias("score"))
+    controls, treated = slim.where("_role = 0").drop("_role"), slim.where("_role = 1").drop("_role")
+
+    # one driver row for each block
+    slots = global_row_index(controls, ["group", "score"], "_i").groupBy("group", F.floor(F.col("_i") / block_rows))
+    blocks = Blocks([(r["group"], r["low"]) for r in slots.agg(F.min("score").alias("low")).collect()])
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield pdf.assign(block=blocks.locate(pdf["group"], pdf["score"]))[["block", "number", "score"]]
+
+    controls = written(controls.mapInPandas(place, "block bigint, number bigint, score double"), "matching-controls")
+    for r in controls.groupBy("block").agg(F.max("score").alias("high"), F.count("*").alias("size")).collect():
+        blocks.high[r["block"]], blocks.size[r["block"]] = r["high"], r["size"]
+
+    def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            home = blocks.locate(pdf["group"], pdf["score"])
+            pdf, home = pdf[home >= 0], home[home >= 0]
+            score = pdf["score"].to_numpy()
+            out = pd.DataFrame({"turn": pdf["number"].to_numpy() * capacity, "score": score, "direction": 0, "control": -1})
+            for i, move in zip(DIRECTIONS, (0, -1, 1), strict=True):
+                block, distance = blocks.step(home, move, score, caliper) if move else (home, np.zeros(len(home)))
+                out[f"block{i}"], out[f"distance{i}"], out[f"number{i}"] = block, distance, -1
+            for pick in range(capacity):
+                yield out.assign(turn=out["turn"] + pick)
+
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            yield blocks.route(pdf, caliper)
+
+    def serve(seekers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        return serve_block(seekers.drop(columns="at"), members, caliper, strict)
+
+    at = F.element_at(F.array(*[f"block{i}" for i in DIRECTIONS]), F.col("direction") + 1)
+    state = treated.mapInPandas(start, SEEKER) if len(blocks.low) else spark.createDataFrame([], SEEKER)
+    while len(blocks.low):
+        state = written(state.mapInPandas(route, SEEKER).withColumn("at", at), "matching-routes")
+        # a block serves its earliest newcomers first; the others wait or find it taken
+        in_turn = Window.partitionBy("at").orderBy("part")
+        parts = state.where("control < 0").groupBy("at", F.floor(F.col("turn") / block_rows).alias("part")).count()
+        served = (parts.withColumn("ahead", F.sum("count").over(in_turn) - F.col("count")).where(F.col("ahead") < block_rows)
+                  .groupBy("at").agg(((F.max("part") + 1) * block_rows).alias("until")).collect())
+        if not served:
+            break
+        limits = F.broadcast(spark.createDataFrame([(r["at"], r["until"]) for r in served], "at bigint, until bigint"))
+        state = state.join(limits, "at", "left")
+        comes = F.col("until").isNotNull() & ((F.col("control") >= 0) | (F.col("turn") < F.col("until")))
+        members = controls.join(limits.select(F.col("at").alias("block")), "block", "left_semi")
+        columns = [f.split()[0] for f in SEEKER.split(", ")]
+        settled = (state.where(comes).select(*columns, "at").groupBy("at")
+                   .cogroup(members.groupBy("block")).applyInPandas(serve, SEEKER))
+        state = written(settled.unionByName(state.where(~comes).select(*columns)).withColumn("at", at), "matching-state")
+        held = state.where("control >= 0").groupBy("at").agg(F.count("*").alias("n"), F.max("turn").alias("latest"))
+        for r in held.collect():
+            if r["n"] == blocks.size[r["at"]]:
+                blocks.latest[r["at"]] = r["latest"]
+        state = state.drop("at")
+
+    left = rows.select(*g, F.col("_n").alias("_t"), F.col("_id").alias("id_treated"), F.col("_score").alias("score_treated"))
+    right = rows.select(F.col("_n").alias("control"), F.col("_id").alias("id_control"), F.col("_score").alias("score_control"))
+    return (state.where("control >= 0").select("turn", "control", F.floor(F.col("turn") / capacity).alias("_t"))
+            .join(left, "_t").join(right, "control")
+            .select(*g, "id_treated", "id_control", "score_treated", "score_control",
+                    F.abs(F.col("score_treated") - F.col("score_control")).alias("distance"), "turn"))
+
+
+def match_nearest(pool: DataFrame, caliper: float, group_cols: Sequence[str] = (),
+                  block_rows: int | None = None) -> DataFrame:
     """Greedy one-to-one nearest matching without replacement (inclusive caliper)."""
-    return _run(pool, caliper, group_cols, lambda pdf: greedy_component(pdf, caliper)).drop("seq")
+    return _greedy(pool, caliper, group_cols, block_rows=block_rows).drop("turn")
 
 
 def match_radius(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -218,13 +312,12 @@ def match_radius(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()
     return out.where(F.col("distance") <= F.lit(h))
 
 
-def match_kernel(pool: DataFrame, caliper: float, k: int) -> DataFrame:
+def match_kernel(pool: DataFrame, caliper: float, k: int, block_rows: int | None = None) -> DataFrame:
     """Epanechnikov kernel matching: up to k free controls per treated row by
     weight (distance strictly below the caliper), stopping once pairs + k
     exceed the number of controls. Adds ``weight`` = 1 − (d/h)²."""
-    pairs = _run(pool, caliper, (), lambda pdf: greedy_component(pdf, caliper, capacity=k, strict=True))
+    pairs = _greedy(pool, caliper, capacity=k, strict=True, block_rows=block_rows)
     n_controls = pool.where(F.col("_role") == 0).count()
     keep = max(1, n_controls - k + 1)
-    idx = global_row_index(pairs, ["id_treated", "seq"], "_i")
-    out = idx.where(F.col("_i") < keep).drop("_i", "seq")
+    out = global_row_index(pairs, ["turn"], "_i").where(F.col("_i") < keep).drop("_i", "turn")
     return out.withColumn("weight", 1 - F.pow(F.col("distance") / F.lit(float(caliper)), 2))

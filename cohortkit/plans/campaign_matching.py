@@ -11,7 +11,7 @@ from cohortkit.operators import matching, psm
 from cohortkit.operators.binning import chi2_statistic
 from cohortkit.operators.primitives import quantiles
 from cohortkit.sources.tables import read_table
-from cohortkit.storage import cut_lineage, work_dir
+from cohortkit.storage import cut_lineage, work_dir, written
 
 CAMPAIGN_ID = 880112
 FEATURES = ["age", "consumption_90d", "activity_30d"]
@@ -48,15 +48,9 @@ def _pool(rows: DataFrame, score: str = "psm_score", group_cols=()) -> DataFrame
                            "member_id", score, group_cols)
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def psm_null_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Missing feature counts per cohort; written, then the job fails if any."""
-    counts = _written(spark, psm.null_counts(campaign_rows(spark, folder), FEATURES, "cohort"), "psm-null-counts")
+    counts = written(psm.null_counts(campaign_rows(spark, folder), FEATURES, "cohort"), "psm-null-counts")
     psm.check_no_missing(counts)
     return counts
 
@@ -122,13 +116,13 @@ def nearest_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy nearest pairs within caliper 0.2, written and read back."""
-    return _written(spark, nearest_pairs(spark, folder), "nearest-pairs")
+    return written(nearest_pairs(spark, folder), "nearest-pairs")
 
 
 def match_nearest_all_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy nearest pairs (stand-in score, caliper 0.2) for every campaign at
     once: the campaign is part of the matching group key, so campaigns (and
-    score components inside them) are matched in parallel tasks."""
+    score blocks inside them) are matched in parallel tasks."""
     df = read_table(spark, folder, "campaign_assignments").distinct()
     df = df.withColumn("cohort", F.lower("arm")).where(F.col("cohort").isin("treatment", "control"))
     df = complete(df.withColumn("psm_label", (F.col("cohort") == "treatment").cast("int")), FEATURES)
@@ -267,7 +261,7 @@ def campaign_psm_uplift(spark: SparkSession, folder: str) -> DataFrame:
     scored = psm.propensity(std, model, FEATURES).select("member_id", "psm_label", "propensity_score")
     scored = cut_lineage(scored)
     pairs = matching.match_nearest(_pool(scored, "propensity_score"), CALIPER)
-    pairs = _written(spark, pairs, "uplift-pairs")
+    pairs = written(pairs, "uplift-pairs")
     conv = rows.select("member_id", "psm_label", "converted")
     t = pairs.select(F.col("id_treated").alias("member_id"), F.lit(1).alias("psm_label"))
     k = pairs.select(F.col("id_control").alias("member_id"), F.lit(0).alias("psm_label"))

@@ -36,6 +36,26 @@ def test_nearest_equals_sequential_rule(spark, seed, caliper):
     assert got == sorted(_sequential(t, c, caliper))
 
 
+@pytest.mark.parametrize("n_treated,n_control,decimals,block_rows", [(300, 260, 2, 20), (250, 60, 6, 12), (90, 200, 1, 15)])
+def test_nearest_over_many_blocks(spark, n_treated, n_control, decimals, block_rows):
+    rng = np.random.default_rng(n_treated)
+    t, c = np.round(rng.beta(2.5, 2, n_treated), decimals), np.round(rng.beta(2, 2.5, n_control), decimals)
+    pairs = matching.match_nearest(_pool(spark, t, c), 0.2, block_rows=block_rows)
+    assert sorted((r["id_treated"], r["id_control"]) for r in pairs.collect()) == sorted(_sequential(t, c, 0.2))
+
+
+def test_groups_are_matched_apart(spark):
+    rng = np.random.default_rng(11)
+    sides = {g: (np.round(rng.uniform(size=40), 2), np.round(rng.uniform(size=n), 2)) for g, n in (("a", 30), ("b", 50), ("c", 0))}
+    pool = None
+    for g, (t, c) in sides.items():
+        part = _pool(spark, t, c).selectExpr(f"'{g}' AS g", "*")
+        pool = part if pool is None else pool.unionByName(part)
+    got = sorted((r["g"], r["id_treated"], r["id_control"])
+                 for r in matching.match_nearest(pool, 0.1, ["g"], block_rows=10).collect())
+    assert got == sorted((g, *pair) for g, (t, c) in sides.items() for pair in _sequential(t, c, 0.1))
+
+
 def test_nearest_tiny(spark):
     got = sorted((r["score_treated"], r["score_control"])
                  for r in matching.match_nearest(_pool(spark, [0.30, 0.32], [0.31, 0.40]), 0.2).collect())
@@ -61,10 +81,11 @@ def test_radius_tiny(spark):
     assert got == [(0.30, 0.31), (0.30, 0.33), (0.34, 0.36)]
 
 
-def test_kernel_stop_rule(spark):
+@pytest.mark.parametrize("block_rows", [None, 9])
+def test_kernel_stop_rule(spark, block_rows):
     rng = np.random.default_rng(3)
     t, c = np.round(rng.uniform(size=60), 3), np.round(rng.uniform(size=50), 3)
-    got = [(r["id_treated"], r["id_control"]) for r in matching.match_kernel(_pool(spark, t, c), 0.2, 2).collect()]
+    got = [(r["id_treated"], r["id_control"]) for r in matching.match_kernel(_pool(spark, t, c), 0.2, 2, block_rows).collect()]
     ref = []
     free = {f"c{i:04d}": s for i, s in enumerate(c)}
     stop = False
