@@ -4,8 +4,7 @@ Spark has no cheap global row order: a window without ``partitionBy`` moves
 every row into one task. These helpers instead range-partition by the order,
 sort inside each partition, keep that layout (persisted, memory and disk) for
 the two passes that read it, and fix each partition up with per-partition
-offsets. Only one number per partition (or per partition and group) reaches
-the driver. Range partitioning samples with fixed seeds and the sort is total
+offsets. Only one row per partition reaches the driver. Range partitioning samples with fixed seeds and the sort is total
 up to identical rows, so a partition recomputed after a lost executor holds
 the same rows in an equivalent order.
 """
@@ -71,32 +70,42 @@ def global_row_index(df: DataFrame, order_cols: Sequence[str | Column], name: st
     return out.drop("_p", "_off", "_mid")
 
 
+def _carries(summaries: DataFrame, names: Sequence[str], combine) -> dict:
+    """What earlier partitions leave to the group that each range partition starts with.
+
+    ``summaries`` has ``names`` per (_pid, _g). Partitions are ranges of sorted groups, so only the last
+    group of one can go on in the next: one row per partition reaches the driver, however many groups there are."""
+    group = F.struct("_g")
+    rows = summaries.groupBy("_pid").agg(F.min(group).alias("first"),
+                                         F.max_by(F.struct("_g", *names), group).alias("last")).collect()
+    carried: dict = {}
+    held = None
+    for r in sorted(rows, key=lambda r: r["_pid"]):
+        last, values = r["last"]["_g"], [r["last"][n] for n in names]
+        if held is not None:
+            carried[r["_pid"], held[0]] = held[1]
+            if r["first"]["_g"] == last == held[0]:
+                values = [combine(a, b) for a, b in zip(held[1], values)]
+        held = (last, values)
+    return carried
+
+
 def global_cumsum(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
                   out_cols: Sequence[str] | None = None, group_col: str | None = None) -> DataFrame:
     """Inclusive running sums of ``value_cols`` in the given order, restarting
     for each value of ``group_col`` (null values add 0).
 
     The running sum inside a partition is a vectorised NumPy cumsum in
-    ``mapInPandas``; partitions are stitched with offsets computed from
-    per-(partition, group) totals.
+    ``mapInPandas``; partitions are stitched with the totals of the groups that
+    cross their edges.
     """
-    spark = df.sparkSession
     out_cols = list(out_cols or [f"{v}_cum" for v in value_cols])
     order = ([group_col] if group_col else []) + list(order_cols)
     ranged = range_sorted(df, order)
     gkey = F.col(group_col) if group_col else F.lit(0)
-    tot_rows = (ranged.groupBy("_pid", gkey.alias("_g"))
-                      .agg(*[F.sum(F.coalesce(F.col(v), F.lit(0))).alias(v) for v in value_cols])
-                      .collect())
-    by_group: dict = {}
-    for r in tot_rows:
-        by_group.setdefault(r["_g"], []).append((r["_pid"], [r[v] or 0 for v in value_cols]))
-    offsets: dict = {}
-    for g, parts in by_group.items():
-        run = [0] * len(value_cols)
-        for p, vals in sorted(parts, key=lambda t: t[0]):
-            offsets[(p, g)] = list(run)
-            run = [a + b for a, b in zip(run, vals)]
+    sums = [F.sum(F.coalesce(F.col(v), F.lit(0))).alias(f"_s{i}") for i, v in enumerate(value_cols)]
+    offsets = _carries(ranged.groupBy("_pid", gkey.alias("_g")).agg(*sums), [f"_s{i}" for i in range(len(sums))],
+                       lambda a, b: a + b)
     types = {f.name: f.dataType for f in df.schema.fields}
     out_fields = []
     for v, o in zip(value_cols, out_cols):
@@ -159,19 +168,13 @@ def value_summary(df: DataFrame, value_col: str, group_col: str | None = None) -
     return {r["_g"]: {"n": r["n"], "min": r["min"], "max": r["max"], "ndv": r["ndv"]} for r in rows}
 
 
-EXACT_PERCENTILE_MAX_DISTINCT = 1_000_000
-
-
 def quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_col: str | None = None,
               summary: dict | None = None) -> dict:
     """Exact linear-interpolated percentiles (NumPy's default) of the non-null,
     non-NaN values, per group. Returns {group: [q for each prob]}.
 
-    Groups whose distinct count is small use Spark's exact ``percentile``
-    aggregate (its buffer holds one counter per distinct value). Beyond
-    ``EXACT_PERCENTILE_MAX_DISTINCT`` distinct values the exact answer comes
-    from a distributed cumulative count over distinct values instead, so no
-    buffer grows with the data.
+    They are read off a distributed cumulative count over distinct values, so
+    no buffer grows with the data.
     """
     probs = [float(p) for p in probs]
     summary = summary if summary is not None else value_summary(df, value_col, group_col)
@@ -180,17 +183,7 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_col:
     v = F.col(value_col).cast("double")
     g = F.col(group_col) if group_col else F.lit(0)
     valid = df.where(v.isNotNull() & ~F.isnan(v)).select(g.alias("_g"), v.alias("_v"))
-    small = [k for k, s in summary.items() if s["ndv"] <= EXACT_PERCENTILE_MAX_DISTINCT]
-    large = [k for k, s in summary.items() if s["ndv"] > EXACT_PERCENTILE_MAX_DISTINCT]
-    result: dict = {}
-    if small:
-        part = valid if not large else valid.where(F.col("_g").isin(small))
-        for r in part.groupBy("_g").agg(F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect():
-            result[r["_g"]] = [float(x) for x in r["q"]]
-    if large:
-        result.update(_quantiles_by_cumulative_count(valid.where(F.col("_g").isin(large)), probs,
-                                                     {k: summary[k]["n"] for k in large}))
-    return result
+    return _quantiles_by_cumulative_count(valid, probs, {k: x["n"] for k, x in summary.items()})
 
 
 def _quantiles_by_cumulative_count(valid: DataFrame, probs: list[float], n_by_group: dict) -> dict:
@@ -205,7 +198,7 @@ def _quantiles_by_cumulative_count(valid: DataFrame, probs: list[float], n_by_gr
             targets.append((g, i, int(math.ceil(h)), "hi"))
     gtype = valid.schema["_g"].dataType.simpleString()
     tdf = spark.createDataFrame(targets, f"_g {gtype}, _i int, _r long, _side string")
-    hit = (cum.join(F.broadcast(tdf), "_g")
+    hit = (cum.join(F.broadcast(tdf.withColumnRenamed("_g", "_tg")), F.col("_g").eqNullSafe(F.col("_tg")))
               .where((F.col("_cum") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_cum")))
               .select("_g", "_i", "_side", "_v").collect())
     vals = {(r["_g"], r["_i"], r["_side"]): r["_v"] for r in hit}
@@ -271,28 +264,17 @@ def global_lag(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col
     return ranged.mapInPandas(scan, schema).drop("_pid")
 
 
-TOP_K_MAX_ROWS = 10_000_000
-
-
 def first_rows(df: DataFrame, order_cols: Sequence[str | Column], n: int, index_col: str | None = None) -> DataFrame:
     """The first n rows in the given order (ascending, nulls first), with an
     optional 0-based ``index_col``.
 
-    Spark's top-k keeps n rows per partition and merges them in one task, so
-    it is used only while n × partitions stays below ``TOP_K_MAX_ROWS``;
-    beyond that the distributed global row index selects the rows."""
-    keys = _cols(order_cols)
-    if n * max(df.rdd.getNumPartitions(), 1) <= TOP_K_MAX_ROWS:
-        head = df.orderBy(*keys).limit(n)
-        if index_col is None:
-            return head
-        from pyspark.sql.window import Window
-
-        # at most n rows, bounded by the check above
-        return head.withColumn(index_col, F.row_number().over(Window.orderBy(*keys)) - 1)
-    idx = global_row_index(df, order_cols, index_col or "_first_rows_i")
-    out = idx.where(F.col(index_col or "_first_rows_i") < n)
-    return out if index_col else out.drop("_first_rows_i")
+    Every partition keeps its own first n rows; only those are ordered
+    globally, by the distributed row index, so no task merges them all."""
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK))
+    near = df.sortWithinPartitions(*_cols(order_cols)).withColumn("_place", place).where(F.col("_place") < n).drop("_place")
+    name = index_col or "_first_rows_i"
+    out = global_row_index(near, order_cols, name).where(F.col(name) < n)
+    return out if index_col else out.drop(name)
 
 
 def global_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str, op: str,
@@ -300,8 +282,8 @@ def global_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_co
     """Inclusive running ``min`` or forward fill (``last`` non-null value) of
     an integer column in the given order, restarting per ``group_col``.
 
-    Like ``global_cumsum``: range-partitioned, one summary per (partition,
-    group) on the driver, partitions stitched with those summaries."""
+    Like ``global_cumsum``: range-partitioned, one summary per partition on the
+    driver, partitions stitched with those summaries."""
     if op not in ("min", "last"):
         raise ValueError(f"unknown scan {op!r}")
     order = ([group_col] if group_col else []) + list(order_cols)
@@ -312,17 +294,13 @@ def global_scan(df: DataFrame, order_cols: Sequence[str], value_col: str, out_co
     else:
         summary = F.max_by(F.col(value_col), F.when(F.col(value_col).isNotNull(),
                                                     F.struct(*[F.col(c) for c in order_cols])))
-    rows = ranged.groupBy("_pid", gkey.alias("_g")).agg(summary.alias("_s")).collect()
-    by_group: dict = {}
-    for r in rows:
-        by_group.setdefault(r["_g"], []).append((r["_pid"], r["_s"]))
-    carry_in: dict = {}
-    for g, parts in by_group.items():
-        acc = None
-        for p, v in sorted(parts, key=lambda t: t[0]):
-            carry_in[(p, g)] = acc
-            if v is not None:
-                acc = v if acc is None or op == "last" else min(acc, v)
+    def combine(earlier, later):
+        if earlier is None or later is None:
+            return earlier if later is None else later
+        return later if op == "last" else min(earlier, later)
+
+    carry_in = {k: v[0] for k, v in
+                _carries(ranged.groupBy("_pid", gkey.alias("_g")).agg(summary.alias("_s")), ["_s"], combine).items()}
     schema = T.StructType(list(ranged.schema.fields) + [T.StructField(out_col, T.LongType())])
     gname, vname = group_col, value_col
 

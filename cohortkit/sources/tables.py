@@ -46,9 +46,8 @@ def preview_page(df: DataFrame, order_by: list[str], page: int, size: int = 100)
     """Page ``page`` (1-based) of ``df`` in the given order with a 1-based
     ``row_number`` and ``n_pages`` on every row, display-cleaned.
 
-    Early pages come from a distributed top-k, deep pages from the
-    distributed global row index (see ``first_rows``); no task ever holds the
-    whole table."""
+    Only the first rows of each partition are ordered globally (see
+    ``first_rows``); no task ever holds the whole table."""
     from cohortkit.operators.primitives import first_rows
 
     if page < 1 or size < 1:

@@ -86,3 +86,16 @@ def test_global_scan_min_and_last(spark):
             run_last = v
         assert mins[(g, t)] == run_min and last[(g, t)] == run_last
     assert mins[("h", 5)] == 0 and last[("h", 5)] == 5
+
+
+def test_running_values_of_many_groups_and_a_hot_one(spark):
+    from cohortkit.operators.primitives import global_cumsum, global_scan
+
+    rows = [(None if g == 5 else f"g{g:03d}", t, (g * 7 + t * 3) % 11) for g in range(120) for t in range(400 if g == 60 else 3)]
+    df = spark.createDataFrame(rows, "g string, t int, v int").repartition(5)
+    sums = {(r["g"], r["t"]): r["s"] for r in global_cumsum(df, ["t"], ["v"], ["s"], "g").collect()}
+    least = {(r["g"], r["t"]): r["m"] for r in global_scan(df, ["t"], "v", "m", "min", "g").collect()}
+    total, low = {}, {}
+    for g, t, v in rows:
+        total[g], low[g] = total.get(g, 0) + v, min(low.get(g, v), v)
+        assert (sums[g, t], least[g, t]) == (total[g], low[g])

@@ -1,4 +1,3 @@
-from cohortkit.operators import primitives
 from cohortkit.sources import tables
 
 
@@ -7,16 +6,14 @@ def _frame(spark):
     return spark.createDataFrame(rows, "id string, v double, t string").repartition(4)
 
 
-def test_preview_pages_cover_every_row_once(spark, monkeypatch):
+def test_preview_pages_cover_every_row_once(spark):
     df = _frame(spark)
-    for limit in (10_000_000, 10):
-        monkeypatch.setattr(primitives, "TOP_K_MAX_ROWS", limit)
-        seen = []
-        for page in (1, 2, 3):
-            rows = tables.preview_page(df, ["id"], page, 100).orderBy("row_number").collect()
-            assert all(r["n_pages"] == 3 for r in rows)
-            seen += [(r["row_number"], r["id"]) for r in rows]
-        assert seen == [(i + 1, f"m{i:03d}") for i in range(250)]
+    seen = []
+    for page in (1, 2, 3):
+        rows = tables.preview_page(df, ["id"], page, 100).orderBy("row_number").collect()
+        assert all(r["n_pages"] == 3 for r in rows)
+        seen += [(r["row_number"], r["id"]) for r in rows]
+    assert seen == [(i + 1, f"m{i:03d}") for i in range(250)]
     row = tables.preview_page(df, ["id"], 1, 10).orderBy("row_number").collect()[0]
     assert row["v"] is None and row["t"] == ""
 
