@@ -155,31 +155,37 @@ def fit_chi2(df: DataFrame, column: str, target: str, n_bins: int = 10, min_samp
     return BinSpec(column, "chi2", edges)
 
 
-def fit_kmeans(df: DataFrame, column: str, k: int = 10, seed: int = 42, max_iter: int = 300) -> BinSpec:
+def fit_kmeans(df: DataFrame, column: str, k: int = 10, seed: int = 42, max_iter: int = 1000) -> BinSpec:
     """1-D k-means edges: −inf, midpoints of sorted centres, +inf.
 
-    Spark ML's seeded k-means|| runs until its centres stop moving; Lloyd
-    steps over the cells between midpoints (one grouped aggregate each) then
-    confirm, or finish, the fixed point where every centre is exactly the
-    mean of its cell."""
+    Spark ML's seeded k-means|| gives the start; Lloyd steps over the cells between midpoints (one
+    grouped aggregate each) finish when no centre is further from its cell's mean than a billionth of
+    the range. A missing centre is put on the value furthest from its own, so there are ``k`` of them, or
+    one for each distinct value if there are fewer. Raises if ``max_iter`` steps don't suffice."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    vals = df.where(valid_number(c(column))).select(c(column).cast("double").alias("x"))
+    vals = cut_lineage(df.where(valid_number(c(column))).select(c(column).cast("double").alias("x")))
+    wanted = vals.distinct().limit(k).count()
+    if wanted == 0:
+        raise ValueError(f"column {column!r} has no values")
     vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(vals)
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=max_iter, tol=0.0).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=300, tol=0.0).fit(vec)
     centres = sorted({float(v[0]) for v in model.clusterCenters()})
     for _ in range(max_iter):
-        mids = [(a + b) / 2 for a, b in zip(centres[:-1], centres[1:])]
-        edges = [float("-inf")] + mids + [float("inf")]
-        rows = (vals.groupBy(bin_id_expr(F.col("x"), edges).alias("b"))
-                    .agg(F.avg("x").alias("m")).collect())
-        new = sorted({float(r["m"]) for r in rows})
-        if new == centres:
-            break
-        centres = new
-    mids = [(a + b) / 2 for a, b in zip(centres[:-1], centres[1:])]
-    return BinSpec(column, "kmeans", [float("-inf")] + mids + [float("inf")])
+        edges = [float("-inf")] + [(a + b) / 2 for a, b in zip(centres[:-1], centres[1:])] + [float("inf")]
+        cells = (vals.groupBy(bin_id_expr(F.col("x"), edges).alias("b"))
+                     .agg(F.avg("x").alias("m"), F.min("x").alias("lo"), F.max("x").alias("hi")).orderBy("b").collect())
+        means = [float(r["m"]) for r in cells]
+        span = cells[-1]["hi"] - cells[0]["lo"]
+        if len(means) < wanted:
+            far = max((abs(x - r["m"]), x) for r in cells for x in (r["lo"], r["hi"]))[1]
+            centres = sorted({*means, float(far)})
+        elif len(means) == len(centres) and max(abs(a - b) for a, b in zip(means, centres)) <= 1e-9 * span:
+            return BinSpec(column, "kmeans", edges)
+        else:
+            centres = means
+    raise RuntimeError(f"k-means bins of {column!r} did not settle in {max_iter} steps")
 
 
 def _entropy(counts) -> float:
@@ -324,3 +330,36 @@ def bin_statistics(df: DataFrame, spec: BinSpec, target: str) -> DataFrame:
     bins = spark.createDataFrame([(i,) for i in range(spec.n_bins)], "bin_id int")
     out = bins.join(stats, "bin_id", "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("bigint"))
     return out.select("bin_id", "count", "min", "max", "mean", "target_count", "target_mean")
+
+
+def method_histograms(df: DataFrame, columns: Sequence[str], methods: Sequence[str], target: str, n_bins: int = 10,
+                      min_samples: float = 0.05) -> DataFrame:
+    """Counts of each column's values in the bins of several methods: feature, method, bin_id, lower, upper, count.
+
+    Rows without a value or target are left out; +inf and −inf count as maximum + 1 and minimum − 1 of the
+    finite values. Open outer edges are shown as minimum − 1 and maximum + 1. Empty bins are kept; a column
+    without finite values has no rows."""
+    unknown = set(methods) - (set(METHODS) - {"custom"})
+    if unknown:
+        raise ValueError(f"unknown binning method {sorted(unknown)}")
+    spark = df.sparkSession
+    out = []
+    for name in columns:
+        rows = df.where(valid_number(c(name)) & valid_number(c(target)))
+        lo, hi, pinf, ninf = _finite_bounds(rows, name)
+        if lo is None:
+            continue
+        lo, hi = float(lo - 1 if ninf else lo), float(hi + 1 if pinf else hi)
+        x = F.greatest(F.lit(lo), F.least(F.lit(hi), c(name).cast("double")))
+        rows = cut_lineage(rows.select(x.alias("x"), c(target).alias("y")))
+        specs = {}
+        for method in methods:
+            edges = [lo] if lo == hi and method != "mdlp" else fit(rows, "x", method, n_bins, "y", min_samples=min_samples).edges
+            specs[method] = edges if len(edges) > 1 else edges * 2
+        ids = F.array(*[F.struct(F.lit(m).alias("method"), bin_id_expr(F.col("x"), e).alias("bin_id")) for m, e in specs.items()])
+        counts = {(r["method"], r["bin_id"]): r["count"]
+                  for r in rows.select(F.inline(ids)).groupBy("method", "bin_id").count().collect()}
+        for method, edges in specs.items():
+            shown = [lo - 1 if e == float("-inf") else hi + 1 if e == float("inf") else e for e in edges]
+            out += [(name, method, i, a, b, counts.get((method, i), 0)) for i, (a, b) in enumerate(zip(shown[:-1], shown[1:]))]
+    return spark.createDataFrame(out, "feature string, method string, bin_id int, lower double, upper double, count bigint")

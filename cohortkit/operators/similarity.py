@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import c, valid_number
+from cohortkit.functions.columns import bin_id_expr, c, valid_number
 from cohortkit.operators.encode import label_encode
 from cohortkit.operators.primitives import quantiles
+from cohortkit.storage import cut_lineage
 
 
 def centroid_similarity(df: DataFrame, group_col: str, numeric: Sequence[str], categorical: Sequence[str],
@@ -89,6 +91,102 @@ def _shares(counts: np.ndarray, widths: np.ndarray | None, smooth: float) -> np.
     return p / p.sum()
 
 
+@dataclass
+class FeatureBins:
+    """Bins of one feature with both cohorts' smoothed shares; no edges for text, no shares for a cohort without values."""
+
+    feature: str
+    n_bins: int
+    edges: list[float] | None
+    first: np.ndarray | None
+    second: np.ndarray | None
+
+    @property
+    def kl(self) -> float:
+        """Symmetric KL divergence; 0 if a cohort has no values in the bins."""
+        return 0.0 if self.first is None or self.second is None else symmetric_kl(self.first, self.second)
+
+    @property
+    def entropy(self) -> float | None:
+        return None if self.first is None else float(-(self.first * np.log(self.first)).sum())
+
+
+def _cohort_edges(first: DataFrame, method: str, features: Sequence[str], n_bins: int) -> dict[str, list[float]]:
+    """Edges of each feature that has values among the rows (feature, x) of the first cohort."""
+    from cohortkit.operators.binning import fit_kmeans
+
+    rows = first.where(F.col("feature").isin(list(features)))
+    if method in ("equal_freq", "quantile"):
+        found = quantiles(rows, "x", [j / n_bins for j in range(n_bins + 1)], group_col="feature")
+        return {f: [float(v) for v in np.unique(np.asarray(q, dtype=float))] for f, q in found.items()}
+    bounds = {r["feature"]: (r["lo"], r["hi"])
+              for r in rows.groupBy("feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
+    if method == "equal_width":
+        return {f: [float(v) for v in np.linspace(lo, hi, n_bins + 1)] for f, (lo, hi) in bounds.items()}
+    if method == "kmeans":
+        return {f: [lo, *fit_kmeans(rows.where(F.col("feature") == f), "x", n_bins).edges[1:-1], hi] if lo < hi else [lo]
+                for f, (lo, hi) in bounds.items()}
+    raise ValueError(f"unknown binning method {method!r}")
+
+
+def numeric_cohort_bins(rows: DataFrame, group_col: str, features: Sequence[str], first=1, second=0,
+                        n_bins: int = 10, smooth: float = 1e-10, method: str = "equal_freq") -> list[FeatureBins]:
+    """Width-weighted shares of both cohorts in bins fitted on the first one.
+
+    Bins are left-closed, the last one closed; values of the second cohort outside of them don't count."""
+    from cohortkit.operators.binning import choose_method, skewness
+
+    if not features:
+        return []
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), c(f).cast("double").alias("x")) for f in features])
+    long = cut_lineage(rows.where(c(group_col).isin(first, second))
+                       .select((c(group_col) == first).cast("int").alias("g1"), F.inline(pairs)).where(valid_number(F.col("x"))))
+    methods = dict.fromkeys(features, method)
+    if method == "auto":
+        methods = {f: choose_method(x) for f, x in skewness(rows.where(c(group_col) == first), features).items()}
+    edges: dict[str, list[float]] = {}
+    for name in sorted(set(methods.values())):
+        edges |= _cohort_edges(long.where("g1 = 1"), name, [f for f in features if methods[f] == name], n_bins)
+    counts: dict[tuple[str, int], np.ndarray] = {}
+    if edges:
+        place = F.coalesce(*[F.when((F.col("feature") == f) & F.col("x").between(e[0], e[-1]), bin_id_expr(F.col("x"), e))
+                             for f, e in edges.items()])
+        for r in long.withColumn("bin", place).where("bin IS NOT NULL").groupBy("feature", "g1", "bin").count().collect():
+            k = max(len(edges[r["feature"]]) - 1, 1)
+            counts.setdefault((r["feature"], r["g1"]), np.zeros(k))[r["bin"]] = r["count"]
+    out = []
+    for f in features:
+        e = edges.get(f, [])
+        widths = np.diff(e) if len(e) > 1 else np.ones(1)
+        widths = np.where(widths > 0, widths, 1.0)
+        shares = [_shares(counts[f, g], widths, smooth) if (f, g) in counts else None for g in (1, 0)]
+        out.append(FeatureBins(f, max(len(e) - 1, 1) if e else 0, e, *shares))
+    return out
+
+
+def text_cohort_bins(rows: DataFrame, group_col: str, feature: str, first=1, second=0, n_bins: int = 10,
+                     smooth: float = 1e-10) -> FeatureBins:
+    """Shares of both cohorts in the values of a text feature; nulls are left out.
+
+    With more than ``n_bins`` values in the first cohort, or new ones in the second, the first one's most frequent
+    values have a bin each (ties: in code-point order) and all others share one."""
+    is_first = c(group_col) == first
+    counts = cut_lineage(rows.where(c(group_col).isin(first, second) & c(feature).isNotNull())
+                         .groupBy(c(feature).cast("string").alias("v"))
+                         .agg(F.count_if(is_first).alias("a"), F.count_if(~is_first).alias("b")))
+    total = counts.agg(F.count_if(F.col("a") > 0).alias("k"), F.count_if(F.col("a") == 0).alias("new"),
+                       F.sum("a").alias("a"), F.sum("b").alias("b")).collect()[0]
+    k = total["k"]
+    rest = k > n_bins or total["new"] > 0
+    top = counts.where("a > 0").orderBy(F.desc("a"), "v").limit(min(n_bins - 1, k - 1) if rest and k else k).collect()
+    shares = []
+    for side in ("a", "b"):
+        n = [r[side] for r in top]
+        n += [total[side] - sum(n)] if rest and k else []
+        shares.append(_shares(np.array(n, float), None, smooth) if sum(n) else None)
+    return FeatureBins(feature, len(top) + (1 if rest and k else 0), None, *shares)
+
+
 def binned_kl_report(df: DataFrame, group_col: str, features: Sequence[str], first=1, second=0,
                      n_bins: int = 10, smooth: float = 1e-10, method: str = "equal_freq",
                      categorical: Sequence[str] = (), kl_average: str = "weighted_average",
@@ -96,92 +194,23 @@ def binned_kl_report(df: DataFrame, group_col: str, features: Sequence[str], fir
     """Per feature: n_bins, symmetric KL of the two groups' bin shares,
     similarity = exp(−kl); plus an '__all__' row combining the kls.
 
-    Numeric features use bins fitted on group 1 (equal frequency, equal
-    width, or chosen by skewness with ``method="auto"``), left-closed with the
-    last closed; group-2 values outside group 1's range are dropped; shares
-    are width-weighted. Text features use their categories, or the top
-    n_bins − 1 group-1 categories plus 'other' when there are more than
-    n_bins or group 2 has categories group 1 lacks. With ``handle_outliers``
-    numeric values are first clipped to each group's IQR fences."""
-    from cohortkit.operators.binning import choose_method, skewness
+    Numeric features use bins fitted on group 1 (equal_freq, equal_width, kmeans, or chosen by skewness
+    with ``method="auto"``), text features their values. A feature without values in a group has kl 0; if
+    group 1 has none, its weight is the smallest of the others. With ``handle_outliers`` numeric values are
+    first clipped to each group's IQR fences."""
     from cohortkit.operators.clean import iqr_clip
 
-    spark = df.sparkSession
     rows = df.where(c(group_col).isin(first, second))
     numeric = [f for f in features if f not in categorical]
     if handle_outliers:
         for f in numeric:
             rows = iqr_clip(rows, f, group_col)
-    out_rows, kls, weights = [], [], []
-    if numeric:
-        pairs = F.array(*[F.struct(F.lit(f).alias("feature"), c(f).cast("double").alias("x")) for f in numeric])
-        long = (rows.select((c(group_col) == first).cast("int").alias("g1"), F.inline(pairs))
-                    .where(valid_number(F.col("x"))))
-        g1 = long.where(F.col("g1") == 1)
-        methods = {f: method for f in numeric}
-        if method == "auto":
-            skew = skewness(rows.where(c(group_col) == first), numeric)
-            methods = {f: choose_method(skew[f]) for f in numeric}
-        edges = {}
-        freq = [f for f in numeric if methods[f] in ("equal_freq", "quantile")]
-        if freq:
-            qs = quantiles(g1.where(F.col("feature").isin(freq)), "x", [j / n_bins for j in range(n_bins + 1)],
-                           group_col="feature")
-            edges.update({f: [float(v) for v in np.unique(np.asarray(qs[f], dtype=float))] for f in qs})
-        width = [f for f in numeric if methods[f] == "equal_width"]
-        if width:
-            b = g1.where(F.col("feature").isin(width)).groupBy("feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-            for r in b.collect():
-                edges[r["feature"]] = [float(v) for v in np.linspace(r["lo"], r["hi"], n_bins + 1)]
-        bin_expr = None
-        for f, e in edges.items():
-            inner = e[1:-1]
-            bid = sum((F.when(F.col("x") >= F.lit(v), 1).otherwise(0) for v in inner), F.lit(0))
-            inside = (F.col("x") >= F.lit(e[0])) & (F.col("x") <= F.lit(e[-1]))
-            expr = F.when(inside, bid)
-            bin_expr = F.when(F.col("feature") == f, expr) if bin_expr is None else bin_expr.when(F.col("feature") == f, expr)
-        cnt = {}
-        if bin_expr is not None:
-            for r in (long.withColumn("bin", bin_expr).where(F.col("bin").isNotNull())
-                          .groupBy("feature", "g1", "bin").count().collect()):
-                cnt[(r["feature"], r["g1"], r["bin"])] = r["count"]
-        for f in numeric:
-            if f not in edges:
-                continue
-            e = edges[f]
-            k = max(len(e) - 1, 1)
-            widths = np.array([(e[i + 1] - e[i]) if len(e) > 1 else 1.0 for i in range(k)], dtype=float)
-            widths[widths <= 0] = 1.0
-            p = _shares(np.array([cnt.get((f, 1, i), 0) for i in range(k)], float), widths, smooth)
-            q = _shares(np.array([cnt.get((f, 0, i), 0) for i in range(k)], float), widths, smooth)
-            kl = symmetric_kl(p, q)
-            out_rows.append((f, k, kl, math.exp(-kl)))
-            kls.append(kl)
-            weights.append(float(-(p * np.log(p)).sum()))
-    for f in categorical:
-        counts = (rows.where(c(f).isNotNull())
-                      .groupBy((c(group_col) == first).cast("int").alias("g1"), c(f).cast("string").alias("v"))
-                      .count().collect())
-        g1c = {r["v"]: r["count"] for r in counts if r["g1"] == 1}
-        g2c = {r["v"]: r["count"] for r in counts if r["g1"] == 0}
-        cats = sorted(g1c, key=lambda v: (-g1c[v], v))
-        if len(cats) > n_bins or set(g2c) - set(g1c):
-            top = cats[:max(min(n_bins - 1, len(cats) - 1), 0)]
-            keys = top + ["other"]
-
-            def vec(src):
-                return np.array([src.get(v, 0) for v in top] + [sum(n for v, n in src.items() if v not in top)], float)
-        else:
-            keys = cats
-
-            def vec(src):
-                return np.array([src.get(v, 0) for v in cats], float)
-        p, q = _shares(vec(g1c), None, smooth), _shares(vec(g2c), None, smooth)
-        kl = symmetric_kl(p, q)
-        out_rows.append((f, len(keys), kl, math.exp(-kl)))
-        kls.append(kl)
-        weights.append(float(-(p * np.log(p)).sum()))
-    if kls:
-        mean_kl = average_kl(kls, weights, kl_average)
-        out_rows.append(("__all__", None, mean_kl, math.exp(-mean_kl)))
-    return spark.createDataFrame(out_rows, "feature string, n_bins int, kl double, similarity double")
+    bins = numeric_cohort_bins(rows, group_col, numeric, first, second, n_bins, smooth, method)
+    bins += [text_cohort_bins(rows, group_col, f, first, second, n_bins, smooth) for f in categorical]
+    out = [(b.feature, b.n_bins, b.kl, math.exp(-b.kl)) for b in bins]
+    if bins:
+        least = min((b.entropy for b in bins if b.entropy is not None), default=0.0)
+        weights = [least if b.entropy is None else b.entropy for b in bins]
+        mean_kl = average_kl([b.kl for b in bins], weights, kl_average)
+        out.append(("__all__", None, mean_kl, math.exp(-mean_kl)))
+    return df.sparkSession.createDataFrame(out, "feature string, n_bins int, kl double, similarity double")

@@ -63,6 +63,12 @@ def mdlp_bins(spark: SparkSession, folder: str) -> DataFrame:
     return edges_frame(spark, binning.fit_mdlp(df, "activity_30d", "converted").edges)
 
 
+def binning_method_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Histograms of the campaign features under each binning method, to choose how to bin them."""
+    df = _assignments(spark, folder, FEATURES + ["converted"])
+    return binning.method_histograms(df, FEATURES, ["equal_width", "equal_freq", "chi2", "mdlp"], "converted")
+
+
 CUSTOM_EDGES = [float("-inf"), 20.0, 40.0, 80.0, 160.0, float("inf")]
 
 

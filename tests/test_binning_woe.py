@@ -111,3 +111,20 @@ def test_woe_tiny(spark):
 def test_iv_tiers():
     assert woe.iv_tier(0.05) == "(0,0.1]" and woe.iv_tier(0.1) == "(0,0.1]"
     assert woe.iv_tier(0.75) == "(0.5,1]" and woe.iv_tier(1.5) is None and woe.iv_tier(0.0) is None
+
+
+def test_method_histograms_count_the_same_rows(spark):
+    inf = float("inf")
+    rows = [(float(i % 37), int(i % 37 > 20), 3.0) for i in range(400)] + [(inf, 1, 3.0), (-inf, 0, 3.0), (None, 1, 3.0), (5.0, None, 3.0)]
+    df = spark.createDataFrame(rows, "x double, y int, same double")
+    methods = ["equal_width", "equal_freq", "chi2", "mdlp", "kmeans"]
+    got = binning.method_histograms(df, ["x", "same"], methods, "y").collect()
+    for method in methods:
+        bins = sorted((r["bin_id"], r["lower"], r["upper"], r["count"]) for r in got if r["feature"] == "x" and r["method"] == method)
+        assert sum(b[3] for b in bins) == 402
+        outside = 1 if method in ("mdlp", "kmeans") else 0
+        assert (bins[0][1], bins[-1][2]) == (-1.0 - outside, 37.0 + outside)
+    same = {r["method"]: (r["bin_id"], r["lower"], r["upper"], r["count"]) for r in got if r["feature"] == "same"}
+    assert same["equal_width"] == (0, 3.0, 3.0, 403) and same["mdlp"] == (0, 2.0, 4.0, 403)
+    with pytest.raises(ValueError):
+        binning.method_histograms(df, ["x"], ["unknown"], "y")

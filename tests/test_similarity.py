@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from cohortkit.operators import similarity
 
@@ -38,3 +39,15 @@ def test_new_categories_use_other_bin(spark):
     df = spark.createDataFrame(rows, "g int, c string")
     out = {r["feature"]: r for r in similarity.binned_kl_report(df, "g", ["c"], categorical=["c"]).collect()}
     assert out["c"]["n_bins"] == 2 and out["c"]["kl"] > 0
+
+
+def test_kmeans_bins_keep_every_feature(spark):
+    df = _cohorts(spark)
+    feature = [x for x in df.columns if x != "g"][0]
+    with_constant = df.selectExpr("*", "1.0D AS constant", "CAST(NULL AS DOUBLE) AS missing")
+    rows = {r["feature"]: r for r in similarity.binned_kl_report(
+        with_constant, "g", [feature, "constant", "missing"], method="kmeans").collect()}
+    assert (rows[feature]["n_bins"], rows["constant"]["n_bins"], rows["missing"]["n_bins"]) == (10, 1, 0)
+    assert rows["constant"]["kl"] == rows["missing"]["kl"] == 0
+    with pytest.raises(ValueError):
+        similarity.binned_kl_report(df, "g", [feature], method="unknown")
