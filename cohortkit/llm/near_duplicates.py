@@ -7,10 +7,13 @@ similar ones stand side by side, and each is compared with its next few neighbou
 exact copies and similar neighbours is its hub, in a group of copies the original; all others are
 compared with it too. So the lists stay linear in cost whatever their length, and a hot one is split over many
 tasks. The union of the two sketches estimates the similarity; the pairs that it leaves are
-confirmed on the full sets.
+confirmed on the full sets. Documents with equal sets are one class from the start.
 
-A list misses a pair only if none of its posted hashes is shared, a chance of about
-(1 - similarity) ** POSTED. Documents with equal sets are one class from the start.
+That brings large groups together, but many pages of one template fill a list without being similar
+enough, and keep linked ones apart. So all documents that are not in one group yet are compared by their
+rarest shingles: two sets of the wanted similarity differ in so few shingles that they must share one of
+these, however much of a template they hold, and what is common to many documents comes last in the
+order. How good the order is decides only the cost, so it is taken from a sample.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,8 @@ POSTED, FOLLOWING, NEIGHBOURS = 12, 16, 4
 BEST_FIRST = 3
 #: How far an estimate may lie below the similarity. A pair at the similarity falls lower in under one of 300 lists.
 SLACK = 0.3
+#: Documents whose shingles are counted to tell rare from common ones, and how many common ones are listed.
+SAMPLE, LISTED = 20_000, 200_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -46,18 +52,60 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(window_hashes(h[a:b], min(width, b - a))) if b > a else np.zeros(0, np.uint64)
 
 
-def sketch(text: Column, width: int) -> Column:
-    """n_shingles, a digest of the whole set (null if empty), and the smallest hashes of a text's shingles."""
+def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the shingles that most documents of a sample of ``docs`` share, and their counts."""
 
-    @arrow_function("struct<n_shingles:bigint,digest:binary,smallest:binary>")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64), *shingle_sets(batch.column(0), width)]
+            values, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["value", "n"])
+
+    step = docs.count() // SAMPLE + 1
+    counted = stored(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
+                     .mapInArrow(count, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n")).where("n > 1"))
+    least, room = 65535, LISTED
+    for row in counted.groupBy(F.least("n", F.lit(65535)).alias("n")).count().orderBy(F.desc("n")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.n
+    listed = counted.where(F.col("n") >= least).toPandas()
+    values = listed["value"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(values)
+    return values[order], np.minimum(listed["n"].to_numpy(np.int64), 65535).astype(np.uint16)[order]
+
+
+def rarest(s: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The rarest hashes of a set, rarest first: one more than may be missing in a set that is similar to ``percent``."""
+    values, counts = common
+    seen = np.zeros(len(s), np.uint16)
+    if len(values):
+        at = np.minimum(np.searchsorted(values, s), len(values) - 1)
+        seen = np.where(values[at] == s, counts[at], np.uint16(0))
+    return s[np.argsort(seen, kind="stable")[:len(s) - -(-percent * len(s) // 100) + 1]]
+
+
+def form(s: np.ndarray) -> int:
+    """64 bits of a set: one of the smallest hash in each of 64 parts. Similar sets differ in few of them."""
+    part, first = np.unique(s & np.uint64(63), return_index=True)
+    bits = ((s[first] >> np.uint64(6)) & np.uint64(1)) << part
+    return int(np.bitwise_or.reduce(bits, initial=np.uint64(0)).view(np.int64))
+
+
+def sketch(text: Column, width: int, common: Broadcast, percent: int) -> Column:
+    """n_shingles, a digest of the whole set (null if empty), its smallest and rarest hashes, and its form."""
+
+    @arrow_function("struct<n_shingles:bigint,digest:binary,smallest:binary,form:bigint,rarest:array<bigint>>")
     def sketches(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in column:
             rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None,
-                     s[:POSTED + FOLLOWING].tobytes()) for s in shingle_sets(texts, width)]
-            columns = list(zip(*rows, strict=True)) or [()] * 3
-            yield pa.StructArray.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                ["n_shingles", "digest", "smallest"])
+                     s[:POSTED + FOLLOWING].tobytes(), form(s), rarest(s, common.value, percent).view(np.int64) if len(s) else [])
+                    for s in shingle_sets(texts, width)]
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                                             ["n_shingles", "digest", "smallest", "form", "rarest"])
 
     return sketches(text)
 
@@ -181,13 +229,43 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= round(100 * similarity) * union).select("a", "b")
 
 
-def group_similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """(node, root) of the documents that confirmed ``pairs`` (a, b, likely) connect.
+def compare_rarest(documents: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, likely, root_a, root_b) of ``documents`` in different groups that can be similar to ``percent``.
+
+    ``documents`` has doc_id, root (its group), n (hashes in its set), form and rarest. The first hash that two
+    sets share in the order of rarity tells how many they can share at most. Sets of the wanted similarity
+    whose forms differ in more bits than allowed have a chance of about one in ten million.
+    """
+    entries = stored(documents.select("doc_id", "root", "n", "form", F.posexplode("rarest").alias("place", "value")))
+    mixed = stored(entries.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                   .where("low < high").select("value"))
+    met = stored(probably_in(entries, mixed, "value").join(mixed, "value"))
+    a, b = (met.select("value", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "root", "n", "form", "place")))
+            for end in ("a", "b"))
+    shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    differing = F.bit_count(F.col("form_a").bitwiseXOR(F.col("form_b")))
+    mean = 0.32 * (100 - percent)
+    allowed = mean + 6.5 * (mean * (1 - mean / 64)) ** 0.5
+    possible = ((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("root_a") != F.col("root_b")) & (differing <= allowed)
+                & ((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))))
+    return a.join(b, "value").where(possible).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), (1 - differing / 32).alias("likely"), "root_a",
+        "root_b").distinct()
+
+
+def paired_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """doc_id and hashes (the full set) of the documents in ``pairs`` (a, b)."""
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return stored(probably_in(docs, paired, "doc_id").join(paired, "doc_id").select(
+        "doc_id", full_set(F.col("text"), width).alias("hashes")))
+
+
+def group_similar(pairs: DataFrame, sets: DataFrame, similarity: float, links: DataFrame | None = None) -> DataFrame:
+    """(node, root) of the documents that confirmed ``pairs`` (a, b, likely, root_a, root_b) and known ``links`` (a, b) connect.
 
     Large groups have many pairs. The likeliest pair of every document is confirmed first; pairs
     inside a group that has come together need no confirmation any more.
     """
-    links = None
     for turn in range(BEST_FIRST + 1):
         if pairs.isEmpty():
             break
@@ -220,7 +298,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sketches = stored(docs.select("doc_id", sketch(F.col("text"), width).alias("s")).select("doc_id", "s.*"))
+    percent = round(100 * similarity)
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
+    sketches = stored(docs.select("doc_id", sketch(F.col("text"), width, common, percent).alias("s")).select("doc_id", "s.*"))
     classes = stored(sketches.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("smallest").alias("smallest")))
     entries = (classes.select("doc_id", "copies", "n_shingles", "smallest").mapInArrow(
@@ -235,9 +315,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     pairs = stored(neighbours.unionAll(compare_with_hubs(entries, neighbours, similarity))
                    .groupBy("a", "b").agg(F.max("likely").alias("likely"))
                    .withColumns({"root_a": F.col("a"), "root_b": F.col("b")}))
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(probably_in(docs, paired, "doc_id").join(paired, "doc_id").select("doc_id", full_set(F.col("text"), width).alias("hashes")))
-    roots = group_similar(pairs, sets, similarity).withColumnRenamed("node", "doc_id")
+    roots = group_similar(pairs, paired_sets(docs, pairs, width), similarity)
+    grouped = classes.select("doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    left = stored(compare_rarest(sketches.withColumnRenamed("n_shingles", "n").join(grouped, "doc_id"), percent))
+    roots = group_similar(left, paired_sets(docs, left, width), similarity, roots.select(
+        F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "doc_id")
     named = classes.join(roots, "doc_id", "left").select("digest", F.coalesce("root", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(named, "digest", "left").select(

@@ -90,6 +90,16 @@ def test_near_duplicates_equal_brute_force(spark, docs, width):
         d: (len(s), least[d], least[d] == d) for d, s in sets.items()}
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    template = " ".join(f"t{i}" for i in range(155))
+    rows = []
+    for i in range(600):  # invented pages: i and i + 300 share 9 of their 25 own words, a similarity of 0.83; all others have 0.76
+        own = [f"p{i % 300}x{k}" if k < 9 else f"q{i}x{k}" for k in range(25)]
+        rows.append((i, f"{template} {' '.join(own)}"))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 300 for i in range(600)}
+
+
 def test_language_model_scores(docs, texts):
     scored = language_model.score_texts(docs.withColumn("training", F.col("doc_id") % 2 == 1)).collect()
     counts = Counter(w for i, t in texts if i % 2 for w in [*(t or "").lower().encode().split(), None])
