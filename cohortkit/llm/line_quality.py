@@ -28,7 +28,7 @@ SKETCH = 4
 SYMBOLS = b"#*$%&|<>"
 
 _SHAPE = ("struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
-          "sketch:array<bigint>,line_hashes:array<bigint>,line_words:array<int>>")
+          "sketch:array<bigint>,line_hashes:array<bigint>,line_words:array<int>,line_at:array<int>>")
 
 
 def repeated_words(h: np.ndarray, width: int = WINDOW) -> int:
@@ -47,8 +47,8 @@ def repeated_words(h: np.ndarray, width: int = WINDOW) -> int:
 def text_shape(text: Column) -> Column:
     """Counts of a text, and the hashes by which its lines and the text itself are compared.
 
-    A null text has no words. ``line_hashes`` and ``line_words`` have an entry for every
-    line with a word.
+    A null text has no words. ``line_hashes``, ``line_words`` and ``line_at`` (the line's
+    number from 0) have an entry for every line with a word.
     """
 
     @arrow_function(_SHAPE)
@@ -76,11 +76,11 @@ def text_shape(text: Column) -> Column:
                     windows = np.unique(window_hashes(words, min(WINDOW, max(1, b - a))))[:SKETCH]
                     rows.append((b - a, chars[b] - chars[a], symbols[at[i + 1]] - symbols[at[i]],
                                  len(lines) - len(set(lines)), repeated_words(words), windows.view(np.int64),
-                                 line.view(np.int64), (last - first).astype(np.int32)))
-            columns = list(zip(*rows, strict=True)) or [()] * 8
-            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2 + [pa.list_(pa.int32())]
+                                 line.view(np.int64), (last - first).astype(np.int32), filled.astype(np.int32)))
+            columns = list(zip(*rows, strict=True)) or [()] * 9
+            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2 + [pa.list_(pa.int32())] * 2
             names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "sketch", "line_hashes",
-                     "line_words"]
+                     "line_words", "line_at"]
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     return shape(F.coalesce(text.cast("string"), F.lit("")))
@@ -93,7 +93,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 20,
     base_failed: fewer than ``min_words`` words, or more than ``max_repeated_percent`` of them
     in windows that repeat within the text. removed_words: words in lines that stand in more than
     ``max_documents`` different documents of the host. kept: not base_failed, and at least
-    ``min_left_percent`` of the words stay. A null host counts as a host of its own; a null text
+    ``min_left_percent`` of the words stay. text: the text without those lines. A null host counts as a host of its own; a null text
     has no words and is rejected; doc_id is expected to be unique; an empty table gives no rows.
     """
     shapes = docs.select(F.col("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
@@ -102,22 +102,27 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 20,
     marks = shapes.select("doc_id", F.explode("sketch").alias("mark"))
     copied = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     family = marks.join(copied, "mark").groupBy("doc_id").agg(F.min("first").alias("family"))
-    lines = shapes.select("doc_id", "host", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("line")).select(
-        "doc_id", "host", F.col("line.line_hashes").alias("line"), F.col("line.line_words").alias("words"))
+    lines = shapes.select("doc_id", "host", F.explode(F.arrays_zip("line_hashes", "line_words", "line_at")).alias("line")).select(
+        "doc_id", "host", F.col("line.line_hashes").alias("line"), F.col("line.line_words").alias("words"),
+        F.col("line.line_at").alias("at"))
     shared = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
     candidates = lines.join(shared.select("host", "line"), ["host", "line"])
     frequent = (candidates.join(family, "doc_id", "left")
                 .select("host", "line", F.coalesce("family", "doc_id").alias("family")).distinct()
                 .groupBy("host", "line").count().where(F.col("count") > max_documents).select("host", "line"))
     removed = (lines.join(frequent, ["host", "line"]).groupBy("doc_id")
-               .agg(F.sum("words").cast("bigint").alias("removed_words")))
+               .agg(F.sum("words").cast("bigint").alias("removed_words"), F.collect_list("at").alias("removed")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
+    texts = docs.select(F.col("doc_id").alias("text_id"), F.col("text").cast("string").alias("text"))
+    lines_left = F.filter(F.split("text", "\n", -1), lambda _, at: ~F.array_contains("removed", at))
     return (shapes.join(removed, "doc_id", "left").fillna(0, ["removed_words"])
+            .join(texts, F.col("doc_id").eqNullSafe(F.col("text_id")))
+            .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(lines_left, "\n")))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (100 * left >= min_left_percent * F.col("n_words")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    "kept", "removed_words"))
+                    "kept", "removed_words", "text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

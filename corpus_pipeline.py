@@ -25,8 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _kept(docs, quality_verdicts(docs))
+    """Documents that pass the quality rules, without the lines that many documents of their source share."""
+    cleaned = quality_verdicts(docs).where("kept").select("doc_id", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+    return docs.drop("text", "n_chars").join(cleaned, "doc_id").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

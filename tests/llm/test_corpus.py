@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortkit.llm import (bpe, language_model, line_quality, near_duplicates, packing, quality_model, similar_vectors,
                            toxicity, url_lists, warc)
 from cohortkit.llm.tokenizers_io import read_tokenizer
@@ -128,6 +129,8 @@ def test_line_quality(spark):
     found = {r.doc_id: r for r in line_quality.quality_verdicts(
         spark.createDataFrame([(i, t, "h") for i, t in rows], "doc_id long, text string, source string")).collect()}
     assert all(found[i].kept and found[i].removed_words == 15 for i in range(100))
+    assert all(found[i].text == invented(i, 40) for i in range(100))
+    assert (found[301].text, found[302].text) == (None, "a #%b\n\na #%b\n")
     assert all(found[150 + i].removed_words == 30 and not found[150 + i].kept for i in range(3))
     assert all(found[200 + i].kept and not found[200 + i].removed_words for i in range(40))
     assert found[300].base_failed and found[300].n_repeat_words == 63
@@ -135,6 +138,14 @@ def test_line_quality(spark):
     assert (found[302].n_words, found[302].word_chars, found[302].n_symbols, found[302].n_dup_lines) == (4, 8, 4, 1)
 
 
+def test_shared_lines_leave_the_pipeline(spark):
+    shared = "this line of several words stands in every document of the host as a footer"
+    rows = [(i, f"{invented(i, 40)}\n{shared}", "h", 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = corpus_pipeline.drop_poor(spark, docs, "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in found} == {i: (invented(i, 40), len(invented(i, 40))) for i in range(30)}
+
+
 def test_url_lists_hold_between_changes(spark):
     changes = spark.createDataFrame(
         [("a", "Bad.org", "add", "2024-01-10"), ("a", "bad.org", "remove", "2024-02-10"), ("a", "bad.org", "add", "2024-03-10"),
