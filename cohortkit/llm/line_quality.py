@@ -4,13 +4,12 @@ Lines are compared by the hash of their normalised words. A line that stands in
 more than a set number of a host's documents is boilerplate and counts as removed;
 a document that keeps too little of its text is rejected. Copies of one document
 count once: otherwise every line of a widely copied text would look like
-boilerplate, and the whole group would go. Copies are told by the smallest hashes of their
-word windows. Some documents that share no more than boilerplate count as copies too, which can
-only make a line look rarer than it is.
+boilerplate, and the whole group would go. Copies have the same normalised words throughout.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,12 +22,10 @@ from cohortkit.llm.udfs import arrow_function
 from cohortkit.llm.words import hashed_words, text_blocks, window_hashes, word_spans
 
 WINDOW = 8
-#: Hashes that stand for a document when copies are looked for.
-SKETCH = 4
 SYMBOLS = b"#*$%&|<>"
 
 _SHAPE = ("struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
-          "sketch:array<bigint>,line_hashes:array<bigint>,line_words:array<int>,line_at:array<int>>")
+          "digest:binary,line_hashes:array<bigint>,line_words:array<int>,line_at:array<int>>")
 
 
 def repeated_words(h: np.ndarray, width: int = WINDOW) -> int:
@@ -73,13 +70,13 @@ def text_shape(text: Column) -> Column:
                     plain = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words, dtype=np.uint64)])
                     first, last = line_at[filled] - a, line_at[filled + 1] - a
                     line = sums[last] - sums[first] - (plain[last] - plain[first]) * (2 * first).astype(np.uint64)
-                    windows = np.unique(window_hashes(words, min(WINDOW, max(1, b - a))))[:SKETCH]
+                    digest = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
                     rows.append((b - a, chars[b] - chars[a], symbols[at[i + 1]] - symbols[at[i]],
-                                 len(lines) - len(set(lines)), repeated_words(words), windows.view(np.int64),
+                                 len(lines) - len(set(lines)), repeated_words(words), digest,
                                  line.view(np.int64), (last - first).astype(np.int32), filled.astype(np.int32)))
             columns = list(zip(*rows, strict=True)) or [()] * 9
-            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64())] * 2 + [pa.list_(pa.int32())] * 2
-            names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "sketch", "line_hashes",
+            kinds = [pa.int64()] * 5 + [pa.binary(), pa.list_(pa.int64())] + [pa.list_(pa.int32())] * 2
+            names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "digest", "line_hashes",
                      "line_words", "line_at"]
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
@@ -99,16 +96,12 @@ def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 20,
     shapes = docs.select(F.col("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                          text_shape(F.col("text")).alias("shape")).select("doc_id", "host", "shape.*")
     shapes = stored(shapes)
-    marks = shapes.select("doc_id", F.explode("sketch").alias("mark"))
-    copied = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    family = marks.join(copied, "mark").groupBy("doc_id").agg(F.min("first").alias("family"))
-    lines = shapes.select("doc_id", "host", F.explode(F.arrays_zip("line_hashes", "line_words", "line_at")).alias("line")).select(
-        "doc_id", "host", F.col("line.line_hashes").alias("line"), F.col("line.line_words").alias("words"),
+    lines = shapes.select("doc_id", "host", "digest", F.explode(F.arrays_zip("line_hashes", "line_words", "line_at")).alias("line")).select(
+        "doc_id", "host", "digest", F.col("line.line_hashes").alias("line"), F.col("line.line_words").alias("words"),
         F.col("line.line_at").alias("at"))
     shared = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
     candidates = lines.join(shared.select("host", "line"), ["host", "line"])
-    frequent = (candidates.join(family, "doc_id", "left")
-                .select("host", "line", F.coalesce("family", "doc_id").alias("family")).distinct()
+    frequent = (candidates.select("host", "line", "digest").distinct()
                 .groupBy("host", "line").count().where(F.col("count") > max_documents).select("host", "line"))
     removed = (lines.join(frequent, ["host", "line"]).groupBy("doc_id")
                .agg(F.sum("words").cast("bigint").alias("removed_words"), F.collect_list("at").alias("removed")))

@@ -138,6 +138,12 @@ def test_line_quality(spark):
     assert (found[302].n_words, found[302].word_chars, found[302].n_symbols, found[302].n_dup_lines) == (4, 8, 4, 1)
 
 
+def test_pages_of_little_but_a_notice_are_no_copies(spark):
+    rows = [(i, f"page number w{i}\n{invented(5, 60)}", "h") for i in range(50)]
+    found = line_quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [(r.removed_words, r.kept) for r in found] == [(60, False)] * 50
+
+
 def test_shared_lines_leave_the_pipeline(spark):
     shared = "this line of several words stands in every document of the host as a footer"
     rows = [(i, f"{invented(i, 40)}\n{shared}", "h", 0) for i in range(30)]
