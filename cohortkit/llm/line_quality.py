@@ -52,7 +52,8 @@ def text_shape(text: Column) -> Column:
     def shape(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in column:
             rows = []
-            for (_, raw, at), (_, h, bounds) in zip(text_blocks(texts), hashed_words(texts), strict=True):
+            for (_, raw, at), (_, h, bounds), (_, exact, _) in zip(
+                    text_blocks(texts), hashed_words(texts), hashed_words(texts, lower=False), strict=True):
                 starts, ends = word_spans(raw, at)
                 symbols = np.concatenate([[0], np.cumsum(np.isin(raw, np.frombuffer(SYMBOLS, np.uint8)))])
                 points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])  # bytes that begin a character
@@ -72,7 +73,7 @@ def text_shape(text: Column) -> Column:
                     line = sums[last] - sums[first] - (plain[last] - plain[first]) * (2 * first).astype(np.uint64)
                     digest = hashlib.blake2b(words.tobytes(), digest_size=16).digest()
                     rows.append((b - a, chars[b] - chars[a], symbols[at[i + 1]] - symbols[at[i]],
-                                 len(lines) - len(set(lines)), repeated_words(words), digest,
+                                 len(lines) - len(set(lines)), repeated_words(exact[a:b]), digest,
                                  line.view(np.int64), (last - first).astype(np.int32), filled.astype(np.int32)))
             columns = list(zip(*rows, strict=True)) or [()] * 9
             kinds = [pa.int64()] * 5 + [pa.binary(), pa.list_(pa.int64())] + [pa.list_(pa.int32())] * 2

@@ -125,7 +125,8 @@ def test_line_quality(spark):
     rows = [(i, f"{invented(i, 40)}\n{shared}") for i in range(100)]
     rows += [(150 + i, f"w{i}\n{shared}\n{shared}") for i in range(3)]
     rows += [(200 + i, invented(77, 60)) for i in range(40)]  # one document, copied often
-    rows += [(300, "same words again and again here now " * 9), (301, None), (302, "a #%b\n\na #%b\n")]
+    rows += [(300, "same words again and again here now " * 9), (301, None), (302, "a #%b\n\na #%b\n"),
+             (303, f"{invented(9, 40)} {invented(9, 40).upper()}")]
     found = {r.doc_id: r for r in line_quality.quality_verdicts(
         spark.createDataFrame([(i, t, "h") for i, t in rows], "doc_id long, text string, source string")).collect()}
     assert all(found[i].kept and found[i].removed_words == 15 for i in range(100))
@@ -134,6 +135,7 @@ def test_line_quality(spark):
     assert all(found[150 + i].removed_words == 30 and not found[150 + i].kept for i in range(3))
     assert all(found[200 + i].kept and not found[200 + i].removed_words for i in range(40))
     assert found[300].base_failed and found[300].n_repeat_words == 63
+    assert found[303].n_repeat_words == 0 and found[303].kept
     assert (found[301].n_words, found[301].kept) == (0, False)
     assert (found[302].n_words, found[302].word_chars, found[302].n_symbols, found[302].n_dup_lines) == (4, 8, 4, 1)
 
