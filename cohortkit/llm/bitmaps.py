@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +23,15 @@ def probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
     return (rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit) == F.col("bucket"))
             .where(F.getbit(byte, place.bitwiseAND(7)) == 1).select(rows.columns))
+
+
+def bitmap_of(hashes: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of the last bits of 64-bit hashes, for tasks that look up hashes themselves; 2 MB whatever their number."""
+    bit = F.col(column).bitwiseAND(F.lit(BITS - 1)) + 1
+    rows = hashes.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap")).collect()
+    out = np.zeros(BITS // 8, np.uint8)
+    for row in rows:
+        part = np.frombuffer(row.bitmap, np.uint8)
+        out[(row.bucket - 1) * len(part):row.bucket * len(part)] = part
+    return out

@@ -14,6 +14,9 @@ import pyarrow as pa
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes other than digits, lower-case a-z and those of characters beyond ASCII.
+PUNCTUATION = np.ones(256, bool)
+PUNCTUATION[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -35,9 +38,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0][:n], _POWERS[1][:n]
 
 
-def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word in bytes that hold several texts; ``at`` has the texts' limits."""
-    word = ~_SPACE[raw]
+def word_spans(raw: np.ndarray, at: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in bytes that hold several texts; ``at`` has the texts' limits, ``gaps`` marks bytes between words."""
+    word = ~gaps[raw]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
@@ -64,16 +67,17 @@ def text_blocks(texts: pa.Array, block: int = 1 << 18) -> Iterator[tuple[int, np
         row = end
 
 
-def hashed_words(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def hashed_words(texts: pa.Array, lower: bool = True,
+                 gaps: np.ndarray = _SPACE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, hashes, bounds) by block: row i has the words hashes[bounds[i]:bounds[i + 1]].
 
-    With ``lower``, A-Z count as a-z. Different words share a hash with a
-    probability of about 2**-64 a pair.
+    With ``lower``, A-Z count as a-z. Words are runs of bytes that ``gaps`` doesn't mark. Different words
+    share a hash with a probability of about 2**-64 a pair.
     """
     for row, raw, at in text_blocks(texts):
         if lower:
             raw = raw + ((raw - np.uint8(65)) < 26) * np.uint8(32)
-        starts, ends = word_spans(raw, at)
+        starts, ends = word_spans(raw, at, gaps)
         power, inverse = _powers(len(raw) + 1)
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(raw * power[:-1], dtype=np.uint64, out=sums[1:])
