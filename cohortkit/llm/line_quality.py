@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.bitmaps import probably_in
 from cohortkit.llm.tables import stored
 from cohortkit.llm.udfs import arrow_function
 from cohortkit.llm.words import hashed_words, text_blocks, window_hashes, word_spans
 
 WINDOW = 8
+#: Tasks that share a line's occurrences when lines are taken out.
+PARTS = 16
 SYMBOLS = b"#*$%&|<>"
 
 _SHAPE = ("struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
@@ -86,37 +89,41 @@ def text_shape(text: Column) -> Column:
 
 def quality_verdicts(docs: DataFrame, host: str = "source", min_words: int = 20, max_repeated_percent: int = 30,
                      max_documents: int = 20, min_left_percent: int = 10) -> DataFrame:
-    """One row per document of ``docs`` (doc_id, text, and the host column) with its counts and verdict.
+    """One row per row of ``docs`` (doc_id, text, and the host column) with its counts and verdict.
 
     base_failed: fewer than ``min_words`` words, or more than ``max_repeated_percent`` of them
-    in windows that repeat within the text. removed_words: words in lines that stand in more than
-    ``max_documents`` different documents of the host. kept: not base_failed, and at least
-    ``min_left_percent`` of the words stay. text: the text without those lines. A null host counts as a host of its own; a null text
-    has no words and is rejected; doc_id is expected to be unique; an empty table gives no rows.
+    in windows that repeat within the text. removed_lines: numbers (from 0) of the lines that stand in more than
+    ``max_documents`` different documents of the host, null if there are none, and removed_words: their words. kept: not
+    base_failed, and at least ``min_left_percent`` of the words stay. A null host counts as a host of its own; a null text
+    has no words and is rejected; rows with equal or null doc_id are judged one by one; an empty table gives no rows.
+    Other columns are ignored.
     """
-    shapes = docs.select(F.col("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                         text_shape(F.col("text")).alias("shape")).select("doc_id", "host", "shape.*")
-    shapes = stored(shapes)
-    lines = shapes.select("doc_id", "host", "digest", F.explode(F.arrays_zip("line_hashes", "line_words", "line_at")).alias("line")).select(
-        "doc_id", "host", "digest", F.col("line.line_hashes").alias("line"), F.col("line.line_words").alias("words"),
+    shapes = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                                text_shape(F.col("text")).alias("shape")).select("row", "doc_id", "host", "shape.*"))
+    lines = shapes.select("row", "host", "digest", F.explode(F.arrays_zip("line_hashes", "line_words", "line_at")).alias("line")).select(
+        "row", "digest", F.xxhash64("host", "line.line_hashes").alias("line"), F.col("line.line_words").alias("words"),
         F.col("line.line_at").alias("at"))
-    shared = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents)
-    candidates = lines.join(shared.select("host", "line"), ["host", "line"])
-    frequent = (candidates.select("host", "line", "digest").distinct()
-                .groupBy("host", "line").count().where(F.col("count") > max_documents).select("host", "line"))
-    removed = (lines.join(frequent, ["host", "line"]).groupBy("doc_id")
-               .agg(F.sum("words").cast("bigint").alias("removed_words"), F.collect_list("at").alias("removed")))
+    often = stored(lines.groupBy("line").count().where(F.col("count") > max_documents).select("line"))
+    # one row per line and document first, so that a very common line is counted by many tasks
+    frequent = stored(probably_in(lines, often, "line").groupBy("line", "digest").agg(F.first("at")).groupBy("line").count()
+                      .where(F.col("count") > max_documents).select("line"))
+    parts = frequent.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    removed = (probably_in(lines, frequent, "line").withColumn("part", F.pmod("row", F.lit(PARTS)).cast("int"))
+               .join(parts, ["line", "part"]).groupBy("row")
+               .agg(F.sum("words").cast("bigint").alias("removed_words"), F.sort_array(F.collect_list("at")).alias("removed_lines")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words")
-    texts = docs.select(F.col("doc_id").alias("text_id"), F.col("text").cast("string").alias("text"))
-    lines_left = F.filter(F.split("text", "\n", -1), lambda _, at: ~F.array_contains("removed", at))
-    return (shapes.join(removed, "doc_id", "left").fillna(0, ["removed_words"])
-            .join(texts, F.col("doc_id").eqNullSafe(F.col("text_id")))
-            .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(lines_left, "\n")))
-            .withColumn("base_failed", failed)
+    counts = shapes.drop("line_hashes", "line_words", "line_at", "digest")
+    return (counts.join(removed, "row", "left").fillna(0, ["removed_words"]).withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (100 * left >= min_left_percent * F.col("n_words")))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    "kept", "removed_words", "text"))
+                    "kept", "removed_words", "removed_lines"))
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """``text`` without the lines that ``removed`` numbers; all of it where that is null."""
+    left = F.filter(F.split(text, "\n", -1), lambda _, at: ~F.array_contains(removed, at))
+    return F.when(removed.isNull(), text).otherwise(F.array_join(left, "\n"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

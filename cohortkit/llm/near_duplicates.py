@@ -10,10 +10,9 @@ tasks. The union of the two sketches estimates the similarity; the pairs that it
 confirmed on the full sets. Documents with equal sets are one class from the start.
 
 That brings large groups together, but many pages of one template fill a list without being similar
-enough, and keep linked ones apart. So all documents that are not in one group yet are compared by their
-rarest shingles: two sets of the wanted similarity differ in so few shingles that they must share one of
-these, however much of a template they hold, and what is common to many documents comes last in the
-order. How good the order is decides only the cost, so it is taken from a sample.
+enough, and keep linked ones apart. So documents that stand in crowded parts of several lists, next to others than
+their own group, are compared by their rarest shingles as well: two sets of the wanted similarity differ in so
+few shingles that they must share one of these, however much of a template they hold.
 """
 
 from __future__ import annotations
@@ -23,8 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.bitmaps import probably_in
@@ -40,8 +38,11 @@ POSTED, FOLLOWING, NEIGHBOURS = 12, 16, 4
 BEST_FIRST = 3
 #: How far an estimate may lie below the similarity. A pair at the similarity falls lower in under one of 300 lists.
 SLACK = 0.3
-#: Documents whose shingles are counted to tell rare from common ones, and how many common ones are listed.
-SAMPLE, LISTED = 20_000, 200_000
+#: Crowded lists from which on a document is compared by its rarest shingles too. Documents in fewer have
+#: nine lists or more in which neighbours are all that can be similar.
+CROWDED = 4
+#: 64-bit numbers of a form.
+FORMS = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -52,60 +53,27 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(window_hashes(h[a:b], min(width, b - a))) if b > a else np.zeros(0, np.uint64)
 
 
-def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the shingles that most documents of a sample of ``docs`` share, and their counts."""
+def form(s: np.ndarray) -> np.ndarray:
+    """Bits of a set: one of the smallest hash in each of 256 parts. Similar sets differ in few of them."""
+    out = np.zeros(64 * FORMS, bool)
+    part, first = np.unique(s % np.uint64(64 * FORMS), return_index=True)
+    out[part] = (s[first] >> np.uint64(8)) & np.uint64(1)
+    return np.packbits(out).view(np.int64)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, np.uint64), *shingle_sets(batch.column(0), width)]
-            values, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], ["value", "n"])
-
-    step = docs.count() // SAMPLE + 1
-    counted = stored(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
-                     .mapInArrow(count, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n")).where("n > 1"))
-    least, room = 65535, LISTED
-    for row in counted.groupBy(F.least("n", F.lit(65535)).alias("n")).count().orderBy(F.desc("n")).collect():
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row.n
-    listed = counted.where(F.col("n") >= least).toPandas()
-    values = listed["value"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(values)
-    return values[order], np.minimum(listed["n"].to_numpy(np.int64), 65535).astype(np.uint16)[order]
-
-
-def rarest(s: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """The rarest hashes of a set, rarest first: one more than may be missing in a set that is similar to ``percent``."""
-    values, counts = common
-    seen = np.zeros(len(s), np.uint16)
-    if len(values):
-        at = np.minimum(np.searchsorted(values, s), len(values) - 1)
-        seen = np.where(values[at] == s, counts[at], np.uint16(0))
-    return s[np.argsort(seen, kind="stable")[:len(s) - -(-percent * len(s) // 100) + 1]]
 
+def sketch(text: Column, width: int) -> Column:
+    """n_shingles, a digest of the whole set (null if empty) and its smallest hashes."""
 
-def form(s: np.ndarray) -> int:
-    """64 bits of a set: one of the smallest hash in each of 64 parts. Similar sets differ in few of them."""
-    part, first = np.unique(s & np.uint64(63), return_index=True)
-    bits = ((s[first] >> np.uint64(6)) & np.uint64(1)) << part
-    return int(np.bitwise_or.reduce(bits, initial=np.uint64(0)).view(np.int64))
-
-
-def sketch(text: Column, width: int, common: Broadcast, percent: int) -> Column:
-    """n_shingles, a digest of the whole set (null if empty), its smallest and rarest hashes, and its form."""
-
-    @arrow_function("struct<n_shingles:bigint,digest:binary,smallest:binary,form:bigint,rarest:array<bigint>>")
+    @arrow_function("struct<n_shingles:bigint,digest:binary,smallest:binary>")
     def sketches(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in column:
-            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None,
-                     s[:POSTED + FOLLOWING].tobytes(), form(s), rarest(s, common.value, percent).view(np.int64) if len(s) else [])
-                    for s in shingle_sets(texts, width)]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = (pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                                             ["n_shingles", "digest", "smallest", "form", "rarest"])
+            size, digests, smallest = [], [], []
+            for s in shingle_sets(texts, width):
+                size.append(len(s))
+                digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+                smallest.append(s[:POSTED + FOLLOWING].tobytes())
+            yield pa.StructArray.from_arrays([pa.array(size, pa.int64()), pa.array(digests, pa.binary()), pa.array(smallest, pa.binary())],
+                                             ["n_shingles", "digest", "smallest"])
 
     return sketches(text)
 
@@ -121,6 +89,18 @@ def full_set(text: Column, width: int) -> Column:
     return sets(text)
 
 
+def forms(hashes: Column) -> Column:
+    """The forms of full sets."""
+
+    @arrow_function("array<bigint>")
+    def formed(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in column:
+            limits, values = sets.offsets.to_numpy(), sets.values.to_numpy(zero_copy_only=False).view(np.uint64)
+            yield pa.array([form(values[a:b]) for a, b in zip(limits[:-1], limits[1:], strict=True)], pa.list_(pa.int64()))
+
+    return formed(hashes)
+
+
 def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Inverted-list entries of sketches (doc_id, copies, n_shingles, smallest)."""
     for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
@@ -229,28 +209,51 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= round(100 * similarity) * union).select("a", "b")
 
 
-def compare_rarest(documents: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, likely, root_a, root_b) of ``documents`` in different groups that can be similar to ``percent``.
+def crowded(entries: DataFrame, grouped: DataFrame) -> DataFrame:
+    """doc_id and root of the documents that neighbours may not have told all about.
+
+    ``grouped`` has the group (root) of each doc_id. In a list, documents with the same smallest following hash stand
+    together. Where more of them do than are compared, and not all of one group, the part is crowded.
+    """
+    placed = stored(entries.join(grouped, "doc_id").select("doc_id", "root", "value", F.shiftright("place", 31).alias("near")))
+    parts = (placed.groupBy("value", "near").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where((F.col("size") > NEIGHBOURS + 1) & (F.col("low") < F.col("high"))))
+    return placed.join(parts, ["value", "near"]).groupBy("doc_id", "root").count().where(F.col("count") >= CROWDED).drop("count")
+
+
+def compare_rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, likely, root_a, root_b) of documents in different groups that can be similar to ``percent``.
 
-    ``documents`` has doc_id, root (its group), n (hashes in its set), form and rarest. The first hash that two
-    sets share in the order of rarity tells how many they can share at most. Sets of the wanted similarity
-    whose forms differ in more bits than allowed have a chance of about one in ten million.
+    ``sets`` has doc_id, root (its group) and hashes. Hashes are ordered by the number of sets that have them. Two similar
+    sets share one of the first, for the smaller set even within a shorter part. The first that they share tells how many
+    they can share at most. The largest group of a hash is only compared with the others. Sets of the
+    wanted similarity whose forms differ in more bits than allowed have a chance of about one in three million.
     """
-    entries = stored(documents.select("doc_id", "root", "n", "form", F.posexplode("rarest").alias("place", "value")))
-    mixed = stored(entries.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                   .where("low < high").select("value"))
-    met = stored(probably_in(entries, mixed, "value").join(mixed, "value"))
-    a, b = (met.select("value", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "root", "n", "form", "place")))
-            for end in ("a", "b"))
+    n = F.size("hashes").alias("n")
+    single = sets.select("doc_id", "root", n, F.explode("hashes").alias("value"))
+    often = stored(single.groupBy("value").agg(F.count("*").alias("often")).where("often > 1"))
+    of_document = Window.partitionBy("doc_id")
+    place = F.row_number().over(of_document.orderBy("often", "value")) - 1 + F.col("n") - F.count("*").over(of_document)
+    entries = stored(single.join(often, "value").withColumn("place", place).where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n")))
+    groups = entries.groupBy("value", "root").count().groupBy("value").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("groups"))
+    met = stored(entries.join(groups.where("groups > 1"), "value").join(
+        sets.select("doc_id", forms(F.col("hashes")).alias("form")), "doc_id"))
+    larger, smaller = (met.select("value", *(F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "root", "n", "form", "place", "largest")))
+                       for end in ("a", "b"))
+    smaller = smaller.where((100 + percent) * (F.col("n_b") - F.col("place_b")) >= 2 * percent * F.col("n_b"))
+    outside = [F.col(f"root_{end}") != F.col(f"largest_{end}") for end in ("a", "b")]
+    both = larger.where(outside[0]).join(smaller, "value").unionByName(larger.where(~outside[0]).join(smaller.where(outside[1]), "value"))
     shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    differing = F.bit_count(F.col("form_a").bitwiseXOR(F.col("form_b")))
-    mean = 0.32 * (100 - percent)
-    allowed = mean + 6.5 * (mean * (1 - mean / 64)) ** 0.5
-    possible = ((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("root_a") != F.col("root_b")) & (differing <= allowed)
-                & ((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))))
-    return a.join(b, "value").where(possible).select(
-        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), (1 - differing / 32).alias("likely"), "root_a",
-        "root_b").distinct()
+    differing = sum((F.bit_count(F.col("form_a")[i].bitwiseXOR(F.col("form_b")[i])) for i in range(FORMS)), F.lit(0))
+    bits = 64 * FORMS
+    mean = bits * (100 - percent) / 200
+    allowed = mean + 5 * (mean * (1 - mean / bits)) ** 0.5
+    ordered = (F.col("n_a") > F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("doc_id_a") > F.col("doc_id_b")))
+    possible = (ordered & (F.col("root_a") != F.col("root_b")) & ((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
+                & (differing <= allowed))
+    return both.where(possible).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"), (1 - 2 * differing / bits).alias("likely"), "root_a", "root_b").distinct()
 
 
 def paired_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -299,8 +302,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     percent = round(100 * similarity)
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
-    sketches = stored(docs.select("doc_id", sketch(F.col("text"), width, common, percent).alias("s")).select("doc_id", "s.*"))
+    sketches = stored(docs.select("doc_id", sketch(F.col("text"), width).alias("s")).select("doc_id", "s.*"))
     classes = stored(sketches.where("digest is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("smallest").alias("smallest")))
     entries = (classes.select("doc_id", "copies", "n_shingles", "smallest").mapInArrow(
@@ -318,8 +320,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     roots = group_similar(pairs, paired_sets(docs, pairs, width), similarity)
     grouped = classes.select("doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    left = stored(compare_rarest(sketches.withColumnRenamed("n_shingles", "n").join(grouped, "doc_id"), percent))
-    roots = group_similar(left, paired_sets(docs, left, width), similarity, roots.select(
+    unsure = stored(crowded(entries, grouped))
+    sets = stored(probably_in(docs, unsure, "doc_id").join(unsure, "doc_id").select("doc_id", "root", full_set(F.col("text"), width).alias("hashes")))
+    roots = group_similar(stored(compare_rarest(sets, percent)), sets, similarity, roots.select(
         F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "doc_id")
     named = classes.join(roots, "doc_id", "left").select("digest", F.coalesce("root", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")

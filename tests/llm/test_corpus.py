@@ -130,8 +130,8 @@ def test_line_quality(spark):
     found = {r.doc_id: r for r in line_quality.quality_verdicts(
         spark.createDataFrame([(i, t, "h") for i, t in rows], "doc_id long, text string, source string")).collect()}
     assert all(found[i].kept and found[i].removed_words == 15 for i in range(100))
-    assert all(found[i].text == invented(i, 40) for i in range(100))
-    assert (found[301].text, found[302].text) == (None, "a #%b\n\na #%b\n")
+    assert all(found[i].removed_lines == [1] for i in range(100)) and found[150].removed_lines == [1, 2]
+    assert found[301].removed_lines is None and found[302].removed_lines is None
     assert all(found[150 + i].removed_words == 30 and not found[150 + i].kept for i in range(3))
     assert all(found[200 + i].kept and not found[200 + i].removed_words for i in range(40))
     assert found[300].base_failed and found[300].n_repeat_words == 63
@@ -154,6 +154,27 @@ def test_shared_lines_leave_the_pipeline(spark):
     assert {r.doc_id: (r.text, r.n_chars) for r in found} == {i: (invented(i, 40), len(invented(i, 40))) for i in range(30)}
 
 
+def test_rows_are_judged_one_by_one(spark):
+    text = invented(8, 40)
+    rows = [(1, text, "h", 5), (1, text, "h", 5), (1, None, "h", 5), (None, invented(10, 40), None, 5), (None, invented(9, 40), "h", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = line_quality.quality_verdicts(docs.withColumn("row", F.lit("x")).withColumn("line", F.lit(1))).collect()
+    assert sorted((r.doc_id or 0, r.kept) for r in found) == [(0, True), (0, True), (1, False), (1, True), (1, True)]
+    kept = corpus_pipeline.drop_poor(spark, docs, "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, rows[:2] + rows[3:]))
+    assert sorted(map(str, map(tuple, corpus_pipeline.drop_copies(spark, docs, "").collect()))) == sorted(map(str, rows[1:]))
+
+
+def test_pipeline_runs_through(spark, tmp_path, monkeypatch):
+    rows = [(i, f"{invented(i % 35, 60)} {'grobnak ' if i % 5 == 0 else ''}{invented(70 + i % 35, 30)}", "h", 9) for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").withColumn("lang", F.lit("xx"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))  # invented insults and labels
+    spark.createDataFrame([(i, int(i % 5 == 0), 1) for i in range(70)], "doc_id long, toxic int, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.doc_id % 35 for r in packed.select("doc_id").distinct().collect()} == {i for i in range(35) if i % 5}
+    assert packed.select("doc_id").distinct().count() == 28
+
+
 def test_url_lists_hold_between_changes(spark):
     changes = spark.createDataFrame(
         [("a", "Bad.org", "add", "2024-01-10"), ("a", "bad.org", "remove", "2024-02-10"), ("a", "bad.org", "add", "2024-03-10"),
