@@ -10,38 +10,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.held_out import held_out
-from cohortkit.llm.line_quality import quality_verdicts
+from cohortkit.llm.line_quality import quality_verdicts, without_lines
 from cohortkit.llm.near_duplicates import near_duplicates
 from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.tables import stored
 from cohortkit.llm.tokenizers_io import read_tokenizer
 from cohortkit.llm.toxicity import learn_lexicon, toxicity_score
 
+_ROW = "_row_of_stage"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the lexicon learnt from the folder's labels doesn't mark as toxic."""
+    """Documents that the lexicon learnt from the folder's labels doesn't mark as toxic.
+
+    Null and empty texts aren't toxic. Rows are judged one by one, also with equal or null ids.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out("doc_id", 4, 2))
     return docs.where(toxicity_score(F.col("text"), learn_lexicon(docs, labels)) < 0.3)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules, without the lines that many documents of their source share."""
-    cleaned = quality_verdicts(docs).where("kept").select("doc_id", "text", F.char_length("text").cast("bigint").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(cleaned, "doc_id").select(docs.columns)
+    """Documents that pass the quality rules, without the lines that many documents of their source share.
+
+    Null, empty and very short texts fail. Repeated rows all stay or all go.
+    """
+    rows = _numbered(docs)
+    verdicts = stored(quality_verdicts(rows.withColumn("doc_id", F.col(_ROW))).where("NOT kept OR removed_lines IS NOT NULL")
+                      .select(F.col("doc_id").alias(_ROW), F.col("kept").alias("_kept"), F.col("removed_lines").alias("_removed")))
+    text = without_lines(F.col("text"), F.col("_removed"))
+    n_chars = F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
+    return (rows.join(verdicts, _ROW, "left").where("coalesce(_kept, true)").withColumn("text", text)
+            .withColumn("n_chars", n_chars.cast("bigint")).select(docs.columns))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, by five-word shingles."""
-    return _kept(docs, near_duplicates(docs))
+    """One document of each group of near duplicates, by five-word shingles.
+
+    Of repeated rows one stays, whatever their ids. Texts without words are alike to none, so all of them stay.
+    """
+    rows = _numbered(docs)
+    copies = stored(near_duplicates(rows.withColumn("doc_id", F.col(_ROW))).where("NOT kept").select(F.col("doc_id").alias(_ROW)))
+    return rows.join(copies, _ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The texts as training sequences of 2048 tokens."""
+    """The texts as training sequences of 2048 tokens. A null or empty text is its end mark alone; every row is packed."""
     return pack_documents(docs, read_tokenizer("byte_bpe_50k.json"))
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, as ids may be null or repeated. It holds for tables read from files."""
+    return docs.withColumn(_ROW, F.monotonically_increasing_id())
 
 
 STAGES = [("toxicity", drop_toxic), ("quality rules", drop_poor), ("near duplicates", drop_copies), ("packing", pack)]
