@@ -34,8 +34,6 @@ from cohortkit.runtime import ship_package
 
 #: Hashes of a sketch that are posted, hashes that follow each in its list, neighbours compared there.
 POSTED, FOLLOWING, NEIGHBOURS = 12, 16, 4
-#: Passes that confirm the best pair of every group before all remaining pairs are confirmed.
-BEST_FIRST = 3
 #: How far an estimate may lie below the similarity. A pair at the similarity falls lower in under one of 300 lists.
 SLACK = 0.3
 #: Crowded lists from which on a document is compared by its rarest shingles too. Documents in fewer have
@@ -269,25 +267,17 @@ def group_similar(pairs: DataFrame, sets: DataFrame, similarity: float, links: D
     Large groups have many pairs. The likeliest pair of every document is confirmed first; pairs
     inside a group that has come together need no confirmation any more.
     """
-    for turn in range(BEST_FIRST + 1):
-        if pairs.isEmpty():
-            break
-        chosen = pairs
-        if turn < BEST_FIRST:
-            order = F.struct("likely", F.xxhash64("a", "b"), "a", "b")
-            chosen = stored(pairs.groupBy("root_b").agg(F.max(order).alias("best")).select("best.a", "best.b"))
-        found = stored(confirm(chosen.select("a", "b"), sets, similarity))
-        links = found if links is None else links.unionAll(found)
-        if turn == BEST_FIRST:
-            break
-        roots = connected_components(links)
-        tried = pairs.join(chosen.select("a", "b"), ["a", "b"], "left_anti").select("a", "b", "likely")
-        for end in ("a", "b"):
-            root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
-            tried = tried.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
-        pairs = stored(tried.where("root_a != root_b"))
-    return connected_components(links) if links is not None else pairs.select(
-        F.col("a").alias("node"), F.col("a").alias("root"))
+    order = F.struct("likely", F.xxhash64("a", "b"), "a", "b")
+    chosen = stored(pairs.groupBy("root_b").agg(F.max(order).alias("best")).select("best.a", "best.b"))
+    found = stored(confirm(chosen, sets, similarity))
+    links = found if links is None else links.unionAll(found)
+    roots = connected_components(links)
+    left = pairs.select("a", "b").join(chosen, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        left = left.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    found = stored(confirm(stored(left.where("root_a != root_b").select("a", "b")), sets, similarity))
+    return roots if found.isEmpty() else connected_components(links.unionAll(found))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
