@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.operators.activity import active_users_at
 from cohortkit.sources.tables import read_table
 from cohortkit.storage import work_dir
-from cohortkit.streaming.active_users import start_active_users, window_counts
+from cohortkit.streaming.active_users import finish_active_users, finished_windows
 
 
 def active_users_at_heartbeat(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,12 +24,11 @@ GROUP BY 1, 2, 3
 
 
 def active_workbench_users_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the heartbeat table through the sliding-window distinct-user job
-    and return the final window counts."""
+    """Stream the heartbeat table through the sliding-window distinct-user job and return the windows that it appended."""
     root = work_dir(spark, "active-users-stream")
-    query = start_active_users(spark, f"{folder.rstrip('/')}/heartbeats*.parquet", f"{root}/pairs", f"{root}/checkpoint")
+    query = finish_active_users(spark, f"{folder.rstrip('/')}/heartbeats*.parquet", f"{root}/windows", f"{root}/checkpoint")
     query.awaitTermination()
-    return window_counts(spark, f"{root}/pairs")
+    return finished_windows(spark, f"{root}/windows")
 
 
 ACTIVE_WORKBENCH_USERS_STREAM_SQL = """

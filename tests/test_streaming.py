@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from cohortkit.operators.activity import active_users_at
-from cohortkit.streaming.active_users import HEARTBEAT_SCHEMA, start_active_users, window_counts, window_pairs
+from cohortkit.streaming.active_users import HEARTBEAT_SCHEMA, finish_active_users, finished_windows, start_active_users, window_pairs
 
 
 def _heartbeats(n_users=4, seconds=400):
@@ -40,17 +40,15 @@ def test_stream_restart_gives_the_batch_result(spark, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     q = start_active_users(spark, f"{src}/*", out, ck, max_files_per_trigger=1)
     q.awaitTermination()
+    before = {r.window_start: r.active_users for r in finished_windows(spark, out).collect()}
     for i, ch in enumerate(chunks[half:], start=half):
         spark.createDataFrame(ch, HEARTBEAT_SCHEMA).coalesce(1).write.parquet(f"{src}/part{i:03d}")
-    q = start_active_users(spark, f"{src}/*", out, ck, max_files_per_trigger=2)
-    q.awaitTermination()
-    got = window_counts(spark, out).collect()
-    starts = [r["window_start"] for r in got]
-    assert len(starts) == len(set(starts))
-    exp = _expected(spark, rows)
-    ntz = sorted((r["window_start"], r["active_users"]) for r in got)
-    assert [n for _, n in ntz] == [n for _, n in exp]
-    assert len(ntz) == len(exp)
+    finish_active_users(spark, f"{src}/*", out, ck, max_files_per_trigger=2).awaitTermination()
+    got = finished_windows(spark, out).collect()
+    found = {r.window_start: r.active_users for r in got}
+    assert len(got) == len(found)  # no window twice
+    assert before and before.items() <= found.items()  # appended while the stream ran, and final then
+    assert sorted(found.items()) == [(t.replace(tzinfo=None), n) for t, n in _expected(spark, rows)]
 
 
 def test_active_users_at_heartbeat_brute_force(spark):
