@@ -72,18 +72,33 @@ def fit_equal_freq(df: DataFrame, column: str, n_bins: int = 10, min_samples: fl
     return fit_equal_freq_many(df, [column], n_bins, min_samples)[column]
 
 
-def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _long_values(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(name).alias("feature"), c(name).cast("double").alias("value"))
                       for name in columns])
-    return df.select(F.inline(pairs))
+    return df.select(F.inline(pairs), (c(weight) if weight else F.lit(1)).cast("bigint").alias("weight"))
+
+
+def _within(value, bounds):
+    """``value`` with +inf and −inf as maximum + 1 and minimum − 1 of the finite values in ``bounds``."""
+    lo, hi, pinf, ninf = bounds
+    return F.greatest(F.lit(float(lo - ninf)), F.least(F.lit(float(hi + pinf)), value))
 
 
 def fit_equal_freq_many(df: DataFrame, columns: Sequence[str], n_bins: int = 10,
-                        min_samples: float = 0.01) -> dict[str, BinSpec]:
+                        min_samples: float = 0.01, weight: str | None = None) -> dict[str, BinSpec]:
     """Equal-frequency edges for several columns with one long-form pass per
-    distinct bin count (the counts are computed in one job first)."""
-    long = _long_values(df, columns)
-    summary = value_summary(long, "value", "feature")
+    distinct bin count (the counts are computed in one job first). A row counts ``weight`` times,
+    if given; +inf and −inf count as max + 1 and min − 1 of the finite values."""
+    long = _long_values(df, columns, weight)
+    summary = value_summary(long, "value", "feature", "weight")
+    for name, s in summary.items():
+        if math.isinf(s["min"]) or math.isinf(s["max"]):
+            bounds = _finite_bounds(df, name)
+            if bounds[0] is None:
+                raise ValueError(f"column {name!r} has no finite values")
+            # NaN must stay missing
+            inside = F.when(valid_number(F.col("value")), _within(F.col("value"), bounds))
+            long = long.withColumn("value", F.when(F.col("feature") == name, inside).otherwise(F.col("value")))
     by_k: dict[int, list[str]] = {}
     for name in columns:
         s = summary.get(name)
@@ -94,7 +109,7 @@ def fit_equal_freq_many(df: DataFrame, columns: Sequence[str], n_bins: int = 10,
     for k, names in by_k.items():
         part = long.where(F.col("feature").isin(names))
         qs = quantiles(part, "value", [j / k for j in range(k + 1)], group_col="feature",
-                       summary={n: summary[n] for n in names})
+                       summary={n: summary[n] for n in names}, weight="weight")
         for name in names:
             out[name] = BinSpec(name, "equal_freq", [float(x) for x in np.unique(np.asarray(qs[name], dtype=float))])
     for name in columns:
@@ -303,6 +318,9 @@ def fit(df: DataFrame, column: str, method: str = "equal_freq", n_bins: int = 10
     if method == "chi2":
         return fit_chi2(df, column, target, n_bins, min_samples, chi_merge_threshold)
     if method == "kmeans":
+        bounds = _finite_bounds(df, column)
+        if bounds[0] is not None and any(bounds[2:]):
+            df = df.withColumn(column, F.when(valid_number(c(column)), _within(c(column).cast("double"), bounds)))
         return fit_kmeans(df, column, n_bins)
     return fit_mdlp(df, column, target)
 

@@ -155,40 +155,40 @@ def average_rank(df: DataFrame, value_col: str, out_col: str = "rank") -> DataFr
     return out.drop("_v").withColumnRenamed("_rank", out_col)
 
 
-def value_summary(df: DataFrame, value_col: str, group_col: str | None = None) -> dict:
-    """One job: per group n, min, max and approximate distinct count of the
-    non-null, non-NaN values. Returns {group: dict}."""
+def value_summary(df: DataFrame, value_col: str, group_col: str | None = None, weight: str | None = None) -> dict:
+    """One job: per group n, min and max of the non-null, non-NaN values. A row counts
+    ``weight`` times (a column of whole numbers), or once. Returns {group: dict}."""
     v = F.col(value_col).cast("double")
     valid = df.where(v.isNotNull() & ~F.isnan(v))
     g = F.col(group_col) if group_col else F.lit(0)
     rows = (valid.groupBy(g.alias("_g"))
-                 .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
-                      F.approx_count_distinct(v, 0.02).alias("ndv"))
+                 .agg(F.sum(F.col(weight) if weight else F.lit(1)).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"))
                  .collect())
-    return {r["_g"]: {"n": r["n"], "min": r["min"], "max": r["max"], "ndv": r["ndv"]} for r in rows}
+    return {r["_g"]: {"n": r["n"], "min": r["min"], "max": r["max"]} for r in rows}
 
 
 def quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_col: str | None = None,
-              summary: dict | None = None) -> dict:
+              summary: dict | None = None, weight: str | None = None) -> dict:
     """Exact linear-interpolated percentiles (NumPy's default) of the non-null,
-    non-NaN values, per group. Returns {group: [q for each prob]}.
+    non-NaN values, per group. Returns {group: [q for each prob]}. A row stands for
+    ``weight`` equal ones, if given.
 
     They are read off a distributed cumulative count over distinct values, so
     no buffer grows with the data.
     """
     probs = [float(p) for p in probs]
-    summary = summary if summary is not None else value_summary(df, value_col, group_col)
+    summary = summary if summary is not None else value_summary(df, value_col, group_col, weight)
     if not summary:
         return {}
     v = F.col(value_col).cast("double")
     g = F.col(group_col) if group_col else F.lit(0)
-    valid = df.where(v.isNotNull() & ~F.isnan(v)).select(g.alias("_g"), v.alias("_v"))
+    valid = df.where(v.isNotNull() & ~F.isnan(v)).select(g.alias("_g"), v.alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_w"))
     return _quantiles_by_cumulative_count(valid, probs, {k: x["n"] for k, x in summary.items()})
 
 
 def _quantiles_by_cumulative_count(valid: DataFrame, probs: list[float], n_by_group: dict) -> dict:
     spark = valid.sparkSession
-    counts = valid.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counts = valid.groupBy("_g", "_v").agg(F.sum("_w").alias("_c"))
     cum = global_cumsum(counts, ["_v"], ["_c"], ["_cum"], group_col="_g")
     targets = []
     for g, n in n_by_group.items():

@@ -33,15 +33,18 @@ class WoeModel:
 
 def fit_bins(df: DataFrame, features: Sequence[str], target: str, method: str = "quantile",
              n_bins: int = 10, min_samples: float = 0.05, bins: dict | None = None,
-             chi_merge_threshold: float = 0.1) -> dict[str, BinSpec]:
+             chi_merge_threshold: float = 0.1, weight: str | None = None) -> dict[str, BinSpec]:
     """Bins per feature, fitted on rows with a target; quantile bins for all
-    features come from one long-form pass."""
+    features come from one long-form pass. With ``weight`` a row counts that many times, which
+    quantile, equal-width and given bins allow."""
+    if weight and method not in ("quantile", "equal_freq", "equal_width"):
+        raise ValueError(f"{method!r} bins can't be fitted on weighted rows")
     bins = bins or {}
     rows = df.where(c(target).isNotNull())
     specs = {f: BinSpec(f, "custom", [float(e) for e in bins[f]]) for f in features if f in bins}
     rest = [f for f in features if f not in specs]
     if method in ("quantile", "equal_freq") and rest:
-        specs.update(fit_equal_freq_many(rows, rest, n_bins, min_samples))
+        specs.update(fit_equal_freq_many(rows, rest, n_bins, min_samples, weight))
     else:
         for f in rest:
             specs[f] = fit(rows, f, method, n_bins, target, min_samples=min_samples,
@@ -49,22 +52,23 @@ def fit_bins(df: DataFrame, features: Sequence[str], target: str, method: str =
     return specs
 
 
-def woe_table(df: DataFrame, specs: dict[str, BinSpec], target: str) -> DataFrame:
+def woe_table(df: DataFrame, specs: dict[str, BinSpec], target: str, weight: str | None = None) -> DataFrame:
     """One row per feature and bin (empty bins included): feature, bin_id,
     label, count, pos, neg, woe, iv, total_iv.
 
     p = (pos + 0.5)/(P + 0.5), q = (neg + 0.5)/(N + 0.5) with the feature's
-    totals; woe = ln(p/q); iv = (p − q)·woe; total_iv = Σ iv of the feature."""
+    totals; woe = ln(p/q); iv = (p − q)·woe; total_iv = Σ iv of the feature.
+    A row counts ``weight`` times, if given."""
     spark = df.sparkSession
     features = list(specs)
     triples = F.array(*[F.struct(F.lit(f).alias("feature"), specs[f].bin_id().alias("bin_id"))
                         for f in features])
     y = c(target)
     counts = (df.where(y.isNotNull())
-                .select(F.inline(triples), (y != 0).cast("int").alias("_y"))
+                .select(F.inline(triples), (y != 0).cast("int").alias("_y"), (c(weight) if weight else F.lit(1)).alias("_w"))
                 .where(F.col("bin_id").isNotNull())
                 .groupBy("feature", "bin_id")
-                .agg(F.count(F.lit(1)).alias("count"), F.sum("_y").alias("pos")))
+                .agg(F.sum("_w").alias("count"), F.sum(F.col("_y") * F.col("_w")).alias("pos")))
     bins = spark.createDataFrame(
         [(f, i, lab) for f in features for i, lab in enumerate(specs[f].labels())],
         "feature string, bin_id int, label string")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.operators import correlation, woe
-from cohortkit.plans.exposure_training import SCREEN_FEATURES, unsampled_training_rows
+from cohortkit.plans.exposure_training import SCREEN_FEATURES, counted_training_rows
 from cohortkit.plans.reference_sql import BINS_CTE, bin_of, quantile_edges_cte, valid
 
 # the unsampled training rows of 2024-09-30 in plain SQL
@@ -27,15 +27,15 @@ WHERE e.label_value IN (0, 1) AND e.position_id = 'W101'
 
 def correlation_feature_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson and Spearman screen with threshold 0.15."""
-    rows = unsampled_training_rows(spark, folder)
-    return correlation.correlation_screen(rows, SCREEN_FEATURES, "label_value", 0.15)
+    rows = counted_training_rows(spark, folder)
+    return correlation.correlation_screen(rows, SCREEN_FEATURES, "label_value", 0.15, "exposures")
 
 
 def iv_feature_screen(spark: SparkSession, folder: str) -> DataFrame:
     """Information value per feature with strength tiers and rank."""
-    rows = unsampled_training_rows(spark, folder)
-    specs = woe.fit_bins(rows, SCREEN_FEATURES, "label_value", method="quantile", n_bins=10, min_samples=0.05)
-    table = woe.woe_table(rows, specs, "label_value")
+    rows = counted_training_rows(spark, folder)
+    specs = woe.fit_bins(rows, SCREEN_FEATURES, "label_value", method="quantile", n_bins=10, min_samples=0.05, weight="exposures")
+    table = woe.woe_table(rows, specs, "label_value", "exposures")
     return woe.iv_summary(table)
 
 
