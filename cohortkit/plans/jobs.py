@@ -16,7 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.sources.stages import StageStore
+from cohortkit.sources.stages import StageStore, fingerprint
+from cohortkit.storage import file_state
 
 
 @dataclass
@@ -80,15 +81,20 @@ def _order(stages: list[dict]) -> list[dict]:
 def run_job(spark: SparkSession, spec: dict, store: StageStore | None = None,
             stop_after: str | None = None) -> dict[str, DataFrame]:
     """Run a declared job; returns {"stage.k": DataFrame} for every output
-    (and {"stage": DataFrame} for single-output stages)."""
+    (and {"stage": DataFrame} for single-output stages).
+
+    With a ``store``, a stage is computed again if its operator's name, its arguments, an input's fingerprint or a file that it
+    reads itself has changed since it was written, and reused otherwise."""
     gargs = spec.get("global_args", {})
     outputs: dict[str, DataFrame] = {}
+    made_from: dict[str, str] = {}
     for stage in _order(spec["stages"]):
         op = REGISTRY.get(stage["op"])
         if op is None:
             raise ValueError(f"unknown operator {stage['op']!r} in stage {stage['name']!r}")
         args = substitute(stage.get("args", {}), gargs)
-        inputs = [outputs[i if "." in i else f"{i}.0"] for i in stage.get("inputs", [])]
+        sources = [i if "." in i else f"{i}.0" for i in stage.get("inputs", [])]
+        inputs = [outputs[i] for i in sources]
         names = [f"{stage['name']}.{k}" for k in range(op.n_outputs)]
 
         def compute(inputs=inputs, args=args, op=op):
@@ -109,8 +115,12 @@ def run_job(spark: SparkSession, spec: dict, store: StageStore | None = None,
                     cache["res"] = compute()
                 return cache["res"][k]
 
+            # operators that get the session may read tables; their plan tells which files
+            files = {f for k in range(op.n_outputs) for f in one(k).inputFiles()} if op.needs_spark else set()
+            mark = fingerprint(op.name, args, [made_from[i] for i in sources], file_state(spark, sorted(files)))
             for k, n in enumerate(names):
-                outputs[n] = store.materialize(n.replace(".", "_"), lambda k=k: one(k))
+                made_from[n] = fingerprint(mark, k)
+                outputs[n] = store.materialize(n.replace(".", "_"), lambda k=k: one(k), mark)
         if op.n_outputs == 1:
             outputs[stage["name"]] = outputs[names[0]]
         if stop_after is not None and stage["name"] == stop_after:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.columns import c, case_when, relative_diff
 from cohortkit.functions.predicates import where
 from cohortkit.operators import encode, relational, sampling
-from cohortkit.sources.tables import export_table, read_export, read_table
+from cohortkit.sources.tables import export_table, read_table
 from cohortkit.storage import work_dir
 
 EXPOSURE_PREDICATE = ("label_value IN (0, 1),\n channel = 'app' OR channel IS NULL, "
@@ -294,13 +294,12 @@ FROM ab_daily_metrics WHERE ab_test_group_id = 1755
 
 
 def table_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders exported twice as Parquet and CSV (the second export replaces
-    the first for readers); the current Parquet export read back."""
+    """Orders exported as Parquet and CSV over an earlier export of the paid ones; the Parquet folder read back."""
     orders = read_table(spark, folder, "member_orders")
     root = work_dir(spark, "export")
+    export_table(orders.where("status = 'paid'"), f"{root}/parquet", f"{root}/csv")
     export_table(orders, f"{root}/parquet", f"{root}/csv")
-    export_table(orders, f"{root}/parquet", f"{root}/csv")
-    return read_export(spark, f"{root}/parquet")
+    return spark.read.parquet(f"{root}/parquet")
 
 
 TABLE_EXPORT_ROUNDTRIP_SQL = "SELECT * FROM member_orders"

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortkit.storage import beside, switch_folder
+
+CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
     """Read ``{folder}/{name}.parquet``; an optional column list is pruned at the scan."""
@@ -64,50 +69,22 @@ def preview_page(df: DataFrame, order_by: list[str], page: int, size: int = 100)
     return out.select(*sel)
 
 
-def _export_name() -> str:
-    import datetime as _dt
-    import uuid
-
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"export-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def export_table(df: DataFrame, parquet_dir: str | None = None, csv_dir: str | None = None) -> str:
-    """Write ``df`` as a new export under each given folder: Parquet, and CSV
-    with a header row. Returns the export's name.
-
-    Each export is its own subfolder named by time; the newest one that
-    Spark committed (``_SUCCESS``) is the current export and replaces earlier
-    ones for readers (``read_export``). A failed write never commits, so it
-    never becomes current. Earlier exports are left in place: clearing them
-    is the folder owner's decision."""
-    name = _export_name()
-    if parquet_dir:
-        df.write.parquet(f"{parquet_dir.rstrip('/')}/{name}")
-    if csv_dir:
-        (df.write.option("header", True)
-         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-         .csv(f"{csv_dir.rstrip('/')}/{name}"))
-    return name
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """Path of the newest committed export under ``folder``."""
-    from cohortkit.storage import list_names, path_exists
-
-    names = sorted((n for n in list_names(spark, folder) if n.startswith("export-")), reverse=True)
-    for n in names:
-        if path_exists(spark, f"{folder.rstrip('/')}/{n}/_SUCCESS"):
-            return f"{folder.rstrip('/')}/{n}"
-    raise FileNotFoundError(f"no complete export below {folder}")
-
-
-def read_export(spark: SparkSession, folder: str, fmt: str = "parquet", schema=None) -> DataFrame:
-    """Read the current export of a folder written by ``export_table``."""
-    path = current_export(spark, folder)
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    reader = (spark.read.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-    return reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
+def export_table(df: DataFrame, parquet_dir: str | None = None, csv_dir: str | None = None) -> None:
+    """Write ``df`` to the given folders: Parquet, and CSV with a header row.
+
+    Each table is written beside its folder first and takes its place when it is complete, so a plain reader of the
+    folder sees the earlier export or the new one, never parts of either, and a failed write leaves the
+    earlier one readable. The earlier export stays in a hidden folder beside it (``_<name>-replaced-…``), for
+    its owner to clear. The switch is two renames: where the file system can't rename folders at once, as in object
+    stores, read a table format with commits instead.
+    """
+    for folder, write in ((parquet_dir, DataFrameWriter.parquet), (csv_dir, DataFrameWriter.csv)):
+        if folder:
+            new = beside(folder, "writing")
+            write(df.write.options(**(CSV_OPTIONS if folder is csv_dir else {})), new)
+            switch_folder(df.sparkSession, new, folder)
+
+
+def read_csv_export(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Read a CSV export with the options that it was written with."""
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)

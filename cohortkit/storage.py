@@ -83,9 +83,36 @@ def read_marker(spark: SparkSession, path: str) -> str:
     return line or ""
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly under ``folder`` (empty if it is missing)."""
-    hpath, fs = _fs(spark, folder)
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+def switch_folder(spark: SparkSession, new: str, folder: str) -> None:
+    """Put the written folder ``new`` in the place of ``folder``.
+
+    What stood there moves to a hidden folder beside it, and back if the switch fails. Nothing is deleted.
+    """
+    source, fs = _fs(spark, new)
+    target, _ = _fs(spark, folder)
+    aside, _ = _fs(spark, beside(folder, "replaced"))
+    earlier = fs.exists(target)
+    if earlier and not fs.rename(target, aside):
+        raise OSError(f"can't move the earlier {folder} aside")
+    if not fs.rename(source, target):
+        if earlier:
+            fs.rename(aside, target)
+        raise OSError(f"can't move {new} to {folder}")
+
+
+def beside(folder: str, purpose: str) -> str:
+    """A new path next to ``folder`` that Spark's readers skip."""
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}-{purpose}-{uuid.uuid4().hex[:12]}" if parent else f"_{name}-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def file_state(spark: SparkSession, files: list[str]) -> list[tuple[str, int, int]]:
+    """(path, bytes, time of change) of files, with one listing a folder."""
+    wanted, out = set(files), []
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(folder))
+        for status in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path):
+            name = f"{folder}/{status.getPath().toUri().getRawPath().rsplit('/', 1)[1]}"
+            if name in wanted:
+                out.append((name, status.getLen(), status.getModificationTime()))
+    return sorted(out)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from cohortkit.plans.jobs import JobStopped, register, run_job, substitute
 from cohortkit.sources.files import read_csv_tree, read_orc_tree, write_csv
 from cohortkit.sources.stages import StageStore
-from cohortkit.sources.tables import export_table, read_export
+from cohortkit.sources.tables import export_table, read_csv_export
 
 
 def test_csv_tree_reads_only_csv_and_errors_when_empty(spark, tmp_path):
@@ -29,14 +29,17 @@ def test_orc_tree_column_subset(spark, tmp_path):
     assert out.columns == ["v", "k"] and out.collect()[0]["k"] == 1
 
 
-def test_export_roundtrip(spark, tmp_path):
-    df = spark.createDataFrame([(1, None), (2, "x")], "k long, t string")
-    export_table(df.where("k = 1"), str(tmp_path / "p"), str(tmp_path / "c"))
-    export_table(df, str(tmp_path / "p"), str(tmp_path / "c"))
-    assert sorted(tuple(r) for r in read_export(spark, str(tmp_path / "p")).collect()) == [(1, None), (2, "x")]
-    assert read_export(spark, str(tmp_path / "c"), "csv").count() == 2
-    with pytest.raises(FileNotFoundError):
-        read_export(spark, str(tmp_path / "nothing"))
+def test_export_replaces_the_earlier_one(spark, tmp_path):
+    df = spark.createDataFrame([(1, None), (2, " x ")], "k long, t string")
+    parquet, text = str(tmp_path / "p"), str(tmp_path / "c")
+    export_table(df.where("k = 1"), parquet, text)
+    export_table(df, parquet, text)
+    assert sorted(tuple(r) for r in spark.read.parquet(parquet).collect()) == [(1, None), (2, " x ")]
+    assert sorted(tuple(r) for r in read_csv_export(spark, text, df.schema).collect()) == [(1, None), (2, " x ")]
+    broken = df.withColumn("k", F.raise_error(F.lit("a fault made up for this test")).cast("long"))
+    with pytest.raises(Exception, match="made up"):
+        export_table(broken, parquet)
+    assert spark.read.parquet(parquet).count() == 2
 
 
 def test_substitution_keeps_types():
@@ -73,6 +76,31 @@ def test_run_job_outputs_order_and_resume(spark, tmp_path):
     assert store3.computed == []
 
 
+@register("test_read", needs_spark=True)
+def _read(spark, path: str):
+    return spark.read.parquet(path)
+
+
+def test_job_recomputes_only_what_changed(spark, tmp_path):
+    table = str(tmp_path / "a table")
+    spark.range(6).withColumn("v", F.col("id") % 3).write.parquet(table)
+
+    def run(keep=1, n=5):
+        store = StageStore(spark, str(tmp_path / "job"))
+        out = run_job(spark, {"stages": [
+            {"name": "read", "op": "test_read", "args": {"path": table}},
+            {"name": "other", "op": "test_source", "args": {"n": n}},
+            {"name": "part", "op": "test_split", "inputs": ["read"], "args": {"keep": keep}}]}, store)
+        return sorted(store.computed), out["part.0"].count()
+
+    assert run() == (["other_0", "part_0", "part_1", "read_0"], 2)
+    assert run() == ([], 2)
+    assert run(keep=7) == (["part_0", "part_1"], 0)
+    assert run(n=6) == (["other_0"], 2)  # the output for keep=1 is still there
+    spark.range(1, 2).withColumn("v", F.col("id") % 3).write.mode("append").parquet(table)
+    assert run(n=6) == (["part_0", "part_1", "read_0"], 3)
+
+
 def test_cycle_and_unknown_operator(spark):
     with pytest.raises(ValueError):
         run_job(spark, {"stages": [{"name": "a", "op": "test_split", "inputs": ["b.0"], "args": {"keep": 1}},
