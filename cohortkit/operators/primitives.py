@@ -182,13 +182,14 @@ def quantiles(df: DataFrame, value_col: str, probs: Sequence[float], group_col:
         return {}
     v = F.col(value_col).cast("double")
     g = F.col(group_col) if group_col else F.lit(0)
-    valid = df.where(v.isNotNull() & ~F.isnan(v)).select(g.alias("_g"), v.alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_w"))
+    valid = df.where(v.isNotNull() & ~F.isnan(v)).select(g.alias("_g"), v.alias("_v"), *([F.col(weight).alias("_w")] if weight else []))
     return _quantiles_by_cumulative_count(valid, probs, {k: x["n"] for k, x in summary.items()})
 
 
 def _quantiles_by_cumulative_count(valid: DataFrame, probs: list[float], n_by_group: dict) -> dict:
     spark = valid.sparkSession
-    counts = valid.groupBy("_g", "_v").agg(F.sum("_w").alias("_c"))
+    count = F.sum("_w") if "_w" in valid.columns else F.count(F.lit(1))
+    counts = valid.groupBy("_g", "_v").agg(count.alias("_c"))
     cum = global_cumsum(counts, ["_v"], ["_c"], ["_cum"], group_col="_g")
     targets = []
     for g, n in n_by_group.items():
