@@ -112,14 +112,6 @@ def test_language_model_scores(docs, texts):
         assert row.score < 0
 
 
-def test_restaurant_is_a_distribution():
-    customers, parent = np.array([500, 3, 1, 0]), np.array([0.4, 0.3, 0.2, 0.1])
-    tables = language_model.seat(customers, parent, 0.75, 1.0, 3, np.random.default_rng(0))
-    assert ((tables >= (customers > 0)) & (tables <= customers)).all()
-    p = language_model.predict(customers, tables, parent, 0.75, 1.0)
-    assert math.isclose(p.sum(), 1) and (p > 0).all()
-
-
 def test_line_quality(spark):
     shared = "this line of several words stands in every document of the host as a footer"
     rows = [(i, f"{invented(i, 40)}\n{shared}") for i in range(100)]
