@@ -91,6 +91,17 @@ def unit_vectors(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def leading_components(column: pa.Array, n: int) -> np.ndarray:
+    """The first ``n`` components (0 where there are fewer) of vectors of any length, each scaled to unit length before."""
+    lengths, values = column.value_lengths().to_numpy(), column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    starts, rows = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(column)), lengths)
+    at = np.arange(len(values)) - starts[rows]
+    scaled = values / np.sqrt(np.bincount(rows, values * values))[rows]
+    out = np.zeros((len(column), n))
+    out[rows[at < n], at[at < n]] = scaled[at < n]
+    return out
+
+
 def merge_labels(labels: np.ndarray, links: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Give all rows that ``links`` (rows by others) connect the smallest of their labels."""
     i, j = np.nonzero(links)
@@ -111,7 +122,7 @@ def compare_blocks(similarity: float):
     """A function over two blocks of a leaf that gives each vector its new links and the smallest vector they lead to."""
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        leaf, first, second = (k.as_py() for k in key)
+        leaf, _, first, second = (k.as_py() for k in key)
         table = table.sort_by("vec_id").combine_chunks()
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         unit = unit_vectors(table["embedding"].combine_chunks())
@@ -151,10 +162,10 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.95, trees: int = 8
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest vec_id that links
     lead to, itself included) and kept (vec_id = component_id). Vectors that are null, empty or zero, or
-    hold null or non-finite values, have no links; nor do those of a length that fewer vectors share than
-    the most common one. Equal vectors are compared as one.
+    hold null or non-finite values, have no links. Only vectors of equal length are compared. Equal vectors
+    are compared as one.
 
-    The trees are placed by at most ``sample`` vectors, and every vector is then put into them. A leaf
+    The trees are placed by at most ``sample`` vectors of the most common length, and every vector is then put into them. A leaf
     has about ``leaf`` vectors while there are at most some ``leaf * sample / 32``; beyond that, raise ``sample``.
     """
     ship_package(vectors.sparkSession)
@@ -166,20 +177,19 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.95, trees: int = 8
     if lengths is None:
         return alone.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
                             F.lit(True).alias("kept"))
-    usable = usable.where(F.size("embedding") == lengths.n)
     members = stored(usable.select("vec_id", "embedding", F.xxhash64("embedding").alias("digest")))
     classes = stored(members.groupBy("digest", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     total = classes.count()
-    rows = classes.orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").toPandas()["embedding"]
+    rows = classes.where(F.size("embedding") == lengths.n).orderBy(F.xxhash64("vec_id")).limit(sample).select("embedding").toPandas()["embedding"]
     placed = np.stack(rows)
     placed /= np.linalg.norm(placed, axis=1, keepdims=True)
-    random = np.random.default_rng(seed)
+    dimensions, random = placed.shape[1], np.random.default_rng(seed)
     forest = vectors.sparkSession.sparkContext.broadcast(
         [grow_tree(placed, total, leaf, spill, random) for _ in range(trees)])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit = unit_vectors(batch.column(1))
+            unit = leading_components(batch.column(1), dimensions)
             owners, leaves, first = [], [], 0
             for tree in forest.value:
                 row, node = tree.leaves(unit)
@@ -195,14 +205,14 @@ def similar_vectors(vectors: DataFrame, similarity: float = 0.95, trees: int = 8
 
     located = stored(classes.select("vec_id", "embedding", "copies").mapInArrow(
         place, "vec_id bigint, embedding array<double>, copies bigint, leaves array<bigint>"))
-    in_leaf = located.withColumn("leaf", F.explode("leaves"))
-    blocks = in_leaf.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    in_leaf = located.withColumn("leaf", F.explode("leaves")).withColumn("size", F.size("embedding"))
+    blocks = in_leaf.groupBy("leaf", "size").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = in_leaf.join(blocks, "leaf").withColumn("block", own).select("*", other).select(
-        "vec_id", "embedding", "copies", "leaves", "leaf", "block", F.least("block", "other").alias("first"),
+    dealt = in_leaf.join(blocks, ["leaf", "size"]).withColumn("block", own).select("*", other).select(
+        "vec_id", "embedding", "copies", "leaves", "leaf", "size", "block", F.least("block", "other").alias("first"),
         F.greatest("block", "other").alias("second"))
-    found = stored(dealt.groupBy("leaf", "first", "second").applyInArrow(
+    found = stored(dealt.groupBy("leaf", "size", "first", "second").applyInArrow(
         compare_blocks(similarity), "vec_id bigint, links bigint, least bigint"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
