@@ -1,9 +1,8 @@
 """Fitting bin edges for numeric features and applying them.
 
-Edges are small driver-side lists; every pass over rows is a Spark job:
-min/max and counts are one aggregate, percentiles come from
-``primitives.quantiles``, supervised methods (chi-square merging, MDLP) work
-from one grouped table of class counts per bin or per distinct value.
+Edges are small driver-side lists. Apart from equal-width bins, which need the minimum and
+maximum only, every method reads a ``ValueIndex``: rows are counted once by distinct value, and
+percentiles, chi-square merging, k-means steps and entropy splits work from those counts.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import bin_id_expr, c, interval_labels, valid_number
-from cohortkit.operators.primitives import global_cumsum, quantiles, value_summary
-from cohortkit.storage import cut_lineage
+from cohortkit.operators.value_index import ValueIndex, value_index
 
 METHODS = ("equal_width", "equal_freq", "quantile", "chi2", "kmeans", "mdlp", "custom")
 
@@ -72,50 +70,23 @@ def fit_equal_freq(df: DataFrame, column: str, n_bins: int = 10, min_samples: fl
     return fit_equal_freq_many(df, [column], n_bins, min_samples)[column]
 
 
-def _long_values(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(name).alias("feature"), c(name).cast("double").alias("value"))
-                      for name in columns])
-    return df.select(F.inline(pairs), (c(weight) if weight else F.lit(1)).cast("bigint").alias("weight"))
-
-
-def _within(value, bounds):
-    """``value`` with +inf and −inf as maximum + 1 and minimum − 1 of the finite values in ``bounds``."""
-    lo, hi, pinf, ninf = bounds
-    return F.greatest(F.lit(float(lo - ninf)), F.least(F.lit(float(hi + pinf)), value))
+def equal_freq_edges(index: ValueIndex, columns: Sequence[str], n_bins: int = 10,
+                     min_samples: float = 0.01) -> dict[str, list[float]]:
+    """Equal-frequency edges of several indexed columns, read in one job."""
+    shares = {}
+    for name in columns:
+        k = n_quantile_bins(index.column(name).rows, n_bins, min_samples)
+        shares[name] = [j / k for j in range(k + 1)]
+    return {name: [float(x) for x in np.unique(np.asarray(found, dtype=float))]
+            for name, found in index.percentiles(shares).items()}
 
 
 def fit_equal_freq_many(df: DataFrame, columns: Sequence[str], n_bins: int = 10,
                         min_samples: float = 0.01, weight: str | None = None) -> dict[str, BinSpec]:
-    """Equal-frequency edges for several columns with one long-form pass per
-    distinct bin count (the counts are computed in one job first). A row counts ``weight`` times,
-    if given; +inf and −inf count as max + 1 and min − 1 of the finite values."""
-    long = _long_values(df, columns, weight)
-    summary = value_summary(long, "value", "feature", "weight")
-    for name, s in summary.items():
-        if math.isinf(s["min"]) or math.isinf(s["max"]):
-            bounds = _finite_bounds(df, name)
-            if bounds[0] is None:
-                raise ValueError(f"column {name!r} has no finite values")
-            # NaN must stay missing
-            inside = F.when(valid_number(F.col("value")), _within(F.col("value"), bounds))
-            long = long.withColumn("value", F.when(F.col("feature") == name, inside).otherwise(F.col("value")))
-    by_k: dict[int, list[str]] = {}
-    for name in columns:
-        s = summary.get(name)
-        if not s:
-            continue
-        by_k.setdefault(n_quantile_bins(s["n"], n_bins, min_samples), []).append(name)
-    out: dict[str, BinSpec] = {}
-    for k, names in by_k.items():
-        part = long.where(F.col("feature").isin(names))
-        qs = quantiles(part, "value", [j / k for j in range(k + 1)], group_col="feature",
-                       summary={n: summary[n] for n in names}, weight="weight")
-        for name in names:
-            out[name] = BinSpec(name, "equal_freq", [float(x) for x in np.unique(np.asarray(qs[name], dtype=float))])
-    for name in columns:
-        if name not in out:
-            raise ValueError(f"column {name!r} has no values to bin")
-    return out
+    """Equal-frequency edges for several columns. A row counts ``weight`` times, if given; +inf and
+    -inf count as max + 1 and min - 1 of the finite values."""
+    edges = equal_freq_edges(value_index(df, columns, weight=weight), columns, n_bins, min_samples)
+    return {name: BinSpec(name, "equal_freq", found) for name, found in edges.items()}
 
 
 def chi2_statistic(table: np.ndarray) -> float:
@@ -134,28 +105,10 @@ def chi2_statistic(table: np.ndarray) -> float:
     return float(((observed - expected) ** 2 / expected).sum())
 
 
-def class_counts_by_bin(df: DataFrame, spec: BinSpec, target: str) -> np.ndarray:
-    """(bin × class) counts for a binary target, one grouped aggregate."""
-    rows = (df.where(valid_number(c(spec.column)) & c(target).isNotNull())
-              .groupBy(spec.bin_id().alias("b"))
-              .agg(F.sum(F.when(c(target) == 0, 1).otherwise(0)).alias("n0"),
-                   F.sum(F.when(c(target) != 0, 1).otherwise(0)).alias("n1"))
-              .collect())
-    table = np.zeros((spec.n_bins, 2))
-    for r in rows:
-        table[r["b"]] = (r["n0"], r["n1"])
-    return table
-
-
-def fit_chi2(df: DataFrame, column: str, target: str, n_bins: int = 10, min_samples: float = 0.01,
-             threshold: float = 0.1) -> BinSpec:
-    """Start from equal-frequency edges and remove, one at a time, the inner
-    edge whose removal gives the smallest chi-square of the (bin × target)
-    table, while that statistic is ≤ ``threshold`` (lowest edge on ties)."""
-    rows = df.where(valid_number(c(column)) & valid_number(c(target)))
-    start = fit_equal_freq(rows, column, n_bins, min_samples)
-    edges = list(start.edges)
-    table = class_counts_by_bin(rows, start, target)
+def merge_by_chi2(edges: Sequence[float], table: np.ndarray, threshold: float = 0.1) -> list[float]:
+    """Remove inner edges of a (bin x class) table one at a time, that with the smallest chi-square of the
+    merged table first (lowest edge on ties), while that statistic is at most ``threshold``."""
+    edges, table = list(edges), np.asarray(table, dtype=float)
     while len(edges) > 2:
         best, best_i = None, None
         for i in range(1, len(edges) - 1):
@@ -167,42 +120,85 @@ def fit_chi2(df: DataFrame, column: str, target: str, n_bins: int = 10, min_samp
             break
         table = np.vstack([table[:best_i - 1], table[best_i - 1] + table[best_i], table[best_i + 1:]])
         del edges[best_i]
-    return BinSpec(column, "chi2", edges)
+    return edges
 
 
-def fit_kmeans(df: DataFrame, column: str, k: int = 10, seed: int = 42, max_iter: int = 1000) -> BinSpec:
-    """1-D k-means edges: −inf, midpoints of sorted centres, +inf.
-
-    Spark ML's seeded k-means|| gives the start; Lloyd steps over the cells between midpoints (one
-    grouped aggregate each) finish when no centre is further from its cell's mean than a billionth of
-    the range. A missing centre is put on the value furthest from its own, so there are ``k`` of them, or
-    one for each distinct value if there are fewer. Raises if ``max_iter`` steps don't suffice."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    vals = cut_lineage(df.where(valid_number(c(column))).select(c(column).cast("double").alias("x")))
-    wanted = vals.distinct().limit(k).count()
-    if wanted == 0:
-        raise ValueError(f"column {column!r} has no values")
-    vec = VectorAssembler(inputCols=["x"], outputCol="features").transform(vals)
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=300, tol=0.0).fit(vec)
-    centres = sorted({float(v[0]) for v in model.clusterCenters()})
+def chi2_edges(index: ValueIndex, columns: Sequence[str], n_bins: int = 10, min_samples: float = 0.01,
+               threshold: float = 0.1) -> dict[str, list[float]]:
+    """Equal-frequency edges of several columns, merged by chi-square against the indexed target."""
+    start = equal_freq_edges(index, columns, n_bins, min_samples)
+    tables = index.bin_counts({(name, "start"): edges for name, edges in start.items()})
+    return {name: merge_by_chi2(edges, tables[name, "start"], threshold) for name, edges in start.items()}
+
+
+def fit_chi2(df: DataFrame, column: str, target: str, n_bins: int = 10, min_samples: float = 0.01,
+             threshold: float = 0.1) -> BinSpec:
+    """Start from equal-frequency edges and merge neighbouring bins that hardly differ in the binary target."""
+    edges = chi2_edges(value_index(df, [column], target), [column], n_bins, min_samples, threshold)
+    return BinSpec(column, "chi2", edges[column])
+
+
+#: Groups of successive values from which k-means starts.
+START_GROUPS = 4096
+
+
+def _start_centres(index: ValueIndex, column: str, k: int, seed: int, max_iter: int) -> list[float]:
+    """Centres of at most START_GROUPS groups of values with about equally many rows, by seeded k-means++."""
+    rows = index.column(column).rows
+    group = F.floor((F.col("c") - 1) * F.lit(START_GROUPS / rows))
+    groups = (index.of([column]).groupBy(group.alias("g"))
+              .agg(F.sum("n").alias("n"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("x")).orderBy("g").collect())
+    x, n = np.array([r["x"] for r in groups], dtype=float), np.array([r["n"] for r in groups], dtype=float)
+    random = np.random.default_rng(seed)
+    centres = [x[random.choice(len(x), p=n / n.sum())]]
+    while len(centres) < min(k, len(x)):
+        far = n * np.min([(x - m) ** 2 for m in centres], axis=0)
+        if not far.sum():
+            break
+        centres.append(x[random.choice(len(x), p=far / far.sum())])
+    centres = np.unique(centres)
+    for _ in range(max_iter):
+        cell = np.searchsorted((centres[1:] + centres[:-1]) / 2, x, side="right")
+        size = np.bincount(cell, n, len(centres))
+        moved = (np.bincount(cell, n * x, len(centres)) / np.maximum(size, 1))[size > 0]
+        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=1e-12 * max(1.0, float(np.ptp(x)))):
+            break
+        centres = np.unique(moved)
+    return [float(m) for m in centres]
+
+
+def kmeans_edges(index: ValueIndex, column: str, k: int = 10, seed: int = 42, max_iter: int = 1000) -> list[float]:
+    """1-D k-means edges of an indexed column: -inf, midpoints of sorted centres, +inf.
+
+    K-means over a bounded number of groups of values gives the start; Lloyd steps over the cells between
+    midpoints (one aggregate of the index each) finish when no centre is further from its cell's mean than a
+    billionth of the range. A missing centre is put on the value furthest from its own, so there are ``k``
+    of them, or one for each distinct value if there are fewer. Raises if ``max_iter`` steps don't suffice."""
+    values = index.of([column])
+    wanted = values.select("value").limit(k).count()
+    centres = _start_centres(index, column, k, seed, max_iter)
     for _ in range(max_iter):
         edges = [float("-inf")] + [(a + b) / 2 for a, b in zip(centres[:-1], centres[1:])] + [float("inf")]
-        cells = (vals.groupBy(bin_id_expr(F.col("x"), edges).alias("b"))
-                     .agg(F.avg("x").alias("m"), F.min("x").alias("lo"), F.max("x").alias("hi")).orderBy("b").collect())
+        cells = (values.groupBy(bin_id_expr(F.col("value"), edges).alias("b"))
+                 .agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("m"), F.min("value").alias("lo"),
+                      F.max("value").alias("hi")).orderBy("b").collect())
         means = [float(r["m"]) for r in cells]
         span = cells[-1]["hi"] - cells[0]["lo"]
         if len(means) < wanted:
             far = max((abs(x - r["m"]), x) for r in cells for x in (r["lo"], r["hi"]))[1]
             centres = sorted({*means, float(far)})
         elif len(means) == len(centres) and max(abs(a - b) for a, b in zip(means, centres)) <= 1e-9 * span:
-            return BinSpec(column, "kmeans", edges)
+            return edges
         else:
             centres = means
     raise RuntimeError(f"k-means bins of {column!r} did not settle in {max_iter} steps")
 
 
+def fit_kmeans(df: DataFrame, column: str, k: int = 10, seed: int = 42, max_iter: int = 1000) -> BinSpec:
+    """1-D k-means bins of the non-null, non-NaN values, repeats counted."""
+    return BinSpec(column, "kmeans", kmeans_edges(value_index(df, [column]), column, k, seed, max_iter))
+
+
 def _entropy(counts) -> float:
     n = float(sum(counts))
     if n <= 0:
@@ -219,72 +215,62 @@ def _entropy_expr(a, b):
     return F.when(n > 0, term(a) + term(b)).otherwise(F.lit(0.0))
 
 
-def fit_mdlp(df: DataFrame, column: str, target: str) -> BinSpec:
-    """Recursive entropy splits with the Fayyad–Irani MDL stopping rule.
+@dataclass
+class _Segment:
+    """Values in (low, high] of a column, with class counts (zero, non-zero) up to both ends."""
+
+    feature: str
+    low: float
+    high: float
+    below: tuple[int, int]
+    up_to: tuple[int, int]
+
+
+def _accepted(segment: tuple[int, int], left: tuple[int, int], right: tuple[int, int]) -> bool:
+    """Whether a split gains more than its description costs."""
+    n = sum(segment)
+    e, e1, e2 = _entropy(segment), _entropy(left), _entropy(right)
+    k, k1, k2 = (sum(1 for x in part if x > 0) for part in (segment, left, right))
+    gain = e - (sum(left) / n) * e1 - (sum(right) / n) * e2
+    return n > 1 and gain > (math.log2(n - 1) + math.log2(3 ** k - 2) - (k * e - k1 * e1 - k2 * e2)) / n
+
+
+def mdlp_edges(index: ValueIndex, columns: Sequence[str]) -> dict[str, list[float]]:
+    """Recursive entropy splits of several columns with the Fayyad-Irani stopping rule, against a binary target.
+
+    Candidate cuts are all distinct values. One job scores the candidates of all open segments of all columns
+    and keeps the best of each (the smallest on ties), so there are as many jobs as levels of splits."""
+    infinity = float("inf")
+    opened = [_Segment(f, -infinity, infinity, (0, 0), (t.rows - t.positives, t.positives))
+              for f, t in ((f, index.column(f)) for f in columns)]
+    cuts: dict[str, list[float]] = {f: [] for f in columns}
+    l0, l1, r0, r1 = (F.col(x) for x in ("l0", "l1", "r0", "r1"))
+    n = l0 + l1 + r0 + r1
+    loss = (l0 + l1) / n * _entropy_expr(l0, l1) + (r0 + r1) / n * _entropy_expr(r0, r1)
+    while opened:
+        rows = [(i, s.feature, s.low, s.high, *s.below, *s.up_to) for i, s in enumerate(opened)]
+        segments = index.table.sparkSession.createDataFrame(
+            rows, "s int, feature string, low double, high double, b0 bigint, b1 bigint, t0 bigint, t1 bigint")
+        candidates = (index.table.join(F.broadcast(segments), "feature").where("value > low AND value < high")
+                      .selectExpr("s", "value", "double(c - c1 - b0) l0", "double(c1 - b1) l1", "double(t0 - c + c1) r0",
+                                  "double(t1 - c1) r1").where("r0 + r1 > 0"))
+        best = candidates.groupBy("s").agg(F.max(F.struct((-loss).alias("gain"), (-F.col("value")).alias("first"), "value",
+                                                          "l0", "l1")).alias("best"))
+        following = []
+        for r in best.collect():
+            s, cut, left = opened[r["s"]], r["best"]["value"], (int(r["best"]["l0"]), int(r["best"]["l1"]))
+            counts = (s.up_to[0] - s.below[0], s.up_to[1] - s.below[1])
+            if _accepted(counts, left, (counts[0] - left[0], counts[1] - left[1])):
+                cuts[s.feature].append(cut)
+                middle = (s.below[0] + left[0], s.below[1] + left[1])
+                following += [_Segment(s.feature, s.low, cut, s.below, middle), _Segment(s.feature, cut, s.high, middle, s.up_to)]
+        opened = following
+    return {f: [-infinity, *sorted(found), infinity] for f, found in cuts.items()}
 
-    Candidate cuts are all distinct values. Class counts per distinct value
-    are cumulated once (distributed running sum); each recursion level then is
-    one Spark job that scores every candidate of every open segment and keeps
-    the best per segment. Binary targets (0/1)."""
-    x = c(column).cast("double")
-    rows = df.where(valid_number(x) & valid_number(c(target)))
-    counts = (rows.groupBy(x.alias("v"))
-                  .agg(F.sum(F.when(c(target) == 0, 1).otherwise(0)).alias("n0"),
-                       F.sum(F.when(c(target) != 0, 1).otherwise(0)).alias("n1")))
-    cum = cut_lineage(global_cumsum(counts, ["v"], ["n0", "n1"], ["c0", "c1"]))
-    tot = cum.agg(F.sum("n0").alias("a"), F.sum("n1").alias("b"), F.max("v").alias("vmax")).collect()[0]
-    if tot["a"] is None:
-        raise ValueError(f"column {column!r} has no values")
-    # a segment is (lower cut, upper cut, cum counts at lower, cum counts at upper)
-    open_segs = [(float("-inf"), float("inf"), (0, 0), (int(tot["a"]), int(tot["b"])))]
-    cuts: list[float] = []
-    while open_segs:
-        seg_lo = [s[0] for s in open_segs]
-        # segment id of a value: index of the open segment whose (lo, hi] holds it
-        seg_id = None
-        for i, (lo, hi, _, _) in enumerate(open_segs):
-            cond = (F.col("v") > F.lit(lo)) & (F.col("v") <= F.lit(hi))
-            seg_id = F.when(cond, F.lit(i)) if seg_id is None else seg_id.when(cond, F.lit(i))
-        base0 = F.element_at(F.array(*[F.lit(s[2][0]) for s in open_segs]), F.col("s") + 1)
-        base1 = F.element_at(F.array(*[F.lit(s[2][1]) for s in open_segs]), F.col("s") + 1)
-        top0 = F.element_at(F.array(*[F.lit(s[3][0]) for s in open_segs]), F.col("s") + 1)
-        top1 = F.element_at(F.array(*[F.lit(s[3][1]) for s in open_segs]), F.col("s") + 1)
-        hi_v = F.element_at(F.array(*[F.lit(s[1]) for s in open_segs]), F.col("s") + 1)
-        cand = (cum.withColumn("s", seg_id).where(F.col("s").isNotNull())
-                   .withColumn("l0", (F.col("c0") - base0).cast("double"))
-                   .withColumn("l1", (F.col("c1") - base1).cast("double"))
-                   .withColumn("r0", (top0 - F.col("c0")).cast("double"))
-                   .withColumn("r1", (top1 - F.col("c1")).cast("double"))
-                   .where((F.col("r0") + F.col("r1") > 0) & (F.col("v") < hi_v)))
-        n_all = F.col("l0") + F.col("l1") + F.col("r0") + F.col("r1")
-        gain_loss = ((F.col("l0") + F.col("l1")) / n_all * _entropy_expr(F.col("l0"), F.col("l1"))
-                     + (F.col("r0") + F.col("r1")) / n_all * _entropy_expr(F.col("r0"), F.col("r1")))
-        best = (cand.groupBy("s")
-                    .agg(F.max(F.struct((-gain_loss).alias("g"), (-F.col("v")).alias("nv"),
-                                        F.col("v"), "l0", "l1", "r0", "r1")).alias("b"))
-                    .collect())
-        nxt = []
-        for r in best:
-            lo, hi, base, top = open_segs[r["s"]]
-            b = r["b"]
-            s_counts = (top[0] - base[0], top[1] - base[1])
-            n = sum(s_counts)
-            left, right = (b["l0"], b["l1"]), (b["r0"], b["r1"])
-            e_s, e_1, e_2 = _entropy(s_counts), _entropy(left), _entropy(right)
-            gain = e_s - (sum(left) / n) * e_1 - (sum(right) / n) * e_2
-            k = sum(1 for v in s_counts if v > 0)
-            k1 = sum(1 for v in left if v > 0)
-            k2 = sum(1 for v in right if v > 0)
-            delta = math.log2(3 ** k - 2) - (k * e_s - k1 * e_1 - k2 * e_2)
-            if n > 1 and gain > (math.log2(n - 1) + delta) / n:
-                cut = float(b["v"])
-                cuts.append(cut)
-                mid = (base[0] + int(left[0]), base[1] + int(left[1]))
-                nxt.append((lo, cut, base, mid))
-                nxt.append((cut, hi, mid, top))
-        open_segs = nxt
-        del seg_lo
-    return BinSpec(column, "mdlp", [float("-inf")] + sorted(cuts) + [float("inf")])
+
+def fit_mdlp(df: DataFrame, column: str, target: str) -> BinSpec:
+    """Bins by recursive entropy splits against a binary target (0/1)."""
+    return BinSpec(column, "mdlp", mdlp_edges(value_index(df, [column], target), [column])[column])
 
 
 def skewness(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -318,9 +304,6 @@ def fit(df: DataFrame, column: str, method: str = "equal_freq", n_bins: int = 10
     if method == "chi2":
         return fit_chi2(df, column, target, n_bins, min_samples, chi_merge_threshold)
     if method == "kmeans":
-        bounds = _finite_bounds(df, column)
-        if bounds[0] is not None and any(bounds[2:]):
-            df = df.withColumn(column, F.when(valid_number(c(column)), _within(c(column).cast("double"), bounds)))
         return fit_kmeans(df, column, n_bins)
     return fit_mdlp(df, column, target)
 
@@ -360,24 +343,26 @@ def method_histograms(df: DataFrame, columns: Sequence[str], methods: Sequence[s
     unknown = set(methods) - (set(METHODS) - {"custom"})
     if unknown:
         raise ValueError(f"unknown binning method {sorted(unknown)}")
-    spark = df.sparkSession
+    index = value_index(df, columns, target)
+    names = [name for name in columns if name in index.columns]
+    varied = [name for name in names if index.columns[name].low < index.columns[name].high]
+    edges: dict[tuple[str, str], list[float]] = {}
+    for method in methods:
+        if method == "equal_width":
+            found = {f: np.linspace(index.columns[f].low, index.columns[f].high, n_bins + 1).tolist() for f in varied}
+        elif method == "chi2":
+            found = chi2_edges(index, varied, n_bins, min_samples)
+        elif method == "kmeans":
+            found = {f: kmeans_edges(index, f, n_bins) for f in varied}
+        elif method == "mdlp":
+            found = mdlp_edges(index, names)
+        else:
+            found = equal_freq_edges(index, varied, n_bins, min_samples)
+        edges |= {(f, method): found.get(f) or [index.columns[f].low] * 2 for f in names}
     out = []
-    for name in columns:
-        rows = df.where(valid_number(c(name)) & valid_number(c(target)))
-        lo, hi, pinf, ninf = _finite_bounds(rows, name)
-        if lo is None:
-            continue
-        lo, hi = float(lo - 1 if ninf else lo), float(hi + 1 if pinf else hi)
-        x = F.greatest(F.lit(lo), F.least(F.lit(hi), c(name).cast("double")))
-        rows = cut_lineage(rows.select(x.alias("x"), c(target).alias("y")))
-        specs = {}
-        for method in methods:
-            edges = [lo] if lo == hi and method != "mdlp" else fit(rows, "x", method, n_bins, "y", min_samples=min_samples).edges
-            specs[method] = edges if len(edges) > 1 else edges * 2
-        ids = F.array(*[F.struct(F.lit(m).alias("method"), bin_id_expr(F.col("x"), e).alias("bin_id")) for m, e in specs.items()])
-        counts = {(r["method"], r["bin_id"]): r["count"]
-                  for r in rows.select(F.inline(ids)).groupBy("method", "bin_id").count().collect()}
-        for method, edges in specs.items():
-            shown = [lo - 1 if e == float("-inf") else hi + 1 if e == float("inf") else e for e in edges]
-            out += [(name, method, i, a, b, counts.get((method, i), 0)) for i, (a, b) in enumerate(zip(shown[:-1], shown[1:]))]
-    return spark.createDataFrame(out, "feature string, method string, bin_id int, lower double, upper double, count bigint")
+    for (name, method), counts in index.bin_counts(edges).items():
+        column = index.columns[name]
+        shown = [column.low - 1 if e == float("-inf") else column.high + 1 if e == float("inf") else e for e in edges[name, method]]
+        out += [(name, method, i, a, b, int(sum(n))) for i, (a, b, n) in enumerate(zip(shown[:-1], shown[1:], counts, strict=True))]
+    return df.sparkSession.createDataFrame(
+        out, "feature string, method string, bin_id int, lower double, upper double, count bigint")
