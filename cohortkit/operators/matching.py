@@ -22,8 +22,7 @@ from cohortkit.operators.primitives import global_row_index, global_scan
 from cohortkit.runtime import ship_package
 from cohortkit.storage import written
 
-#: Controls of a block, and the newcomers that it serves in a round (at most twice as many).
-#: Controls of equal score share a block.
+#: Controls of a block, and the newcomers that it serves in a round (at most twice as many of each).
 BLOCK_ROWS = 500_000
 
 #: A row looks for controls in the block of its own score and in those to the left and right of it. For each
@@ -43,32 +42,61 @@ def pooled(treated: DataFrame, control: DataFrame, id_col: str, score_col: str,
 
 
 class Blocks:
-    """Score ranges of the controls, numbered group by group in ascending order."""
-
-    def __init__(self, edges: Sequence[tuple[str, float]]):
-        edges = sorted(set(edges))
-        self.low = np.array([low for _, low in edges], dtype=float)
-        self.group = np.array([group for group, _ in edges], dtype=object)
+    """Ranges of the controls by score, numbered group by group in ascending order.
+
+    ``edges`` has the group, score and number of the first control of every block. A score at which several
+    blocks begin has blocks of its own, cut by number, so that the nearest control is always found in the
+    order in which ties are served: the first block of that score, then the next.
+    """
+
+    def __init__(self, edges: Sequence[tuple[str, float, int]]):
+        starts: dict[tuple[str, float], list[int]] = {}
+        for group, low, number in sorted(edges):
+            starts.setdefault((group, low), []).append(number)
+        for group, low in [key for key, numbers in starts.items() if len(numbers) > 1]:
+            starts.setdefault((group, float(np.nextafter(low, np.inf))), [-1])
+        edges = [(group, low, number) for (group, low), numbers in sorted(starts.items()) for number in (-1, *numbers[1:])]
+        self.low = np.array([low for _, low, _ in edges], dtype=float)
+        self.group = np.array([group for group, _, _ in edges], dtype=object)
+        #: no control of the block has a smaller number
+        self.least = np.array([number for _, _, number in edges], dtype=np.int64)
         self.span: dict[str, tuple[int, int]] = {}
-        for i, (group, _) in enumerate(edges):
+        for i, (group, _, _) in enumerate(edges):
             self.span[group] = (self.span.get(group, (i, i))[0], i + 1)
+        #: first and last block of the same score, and the next one on the way to lower scores
+        self.first, self.last = np.arange(len(edges)), np.arange(len(edges))
+        for i in range(1, len(edges)):
+            if self.least[i] >= 0:
+                self.first[i] = self.first[i - 1]
+        for i in reversed(range(len(edges) - 1)):
+            if self.least[i + 1] >= 0:
+                self.last[i] = self.last[i + 1]
+        before = self.first - 1
+        self.lower = np.where(self.last > np.arange(len(edges)), np.arange(len(edges)) + 1,
+                              np.where(before < 0, -1, self.first[before]))
         self.high = self.low.copy()
         self.size = np.zeros(len(edges), dtype=np.int64)
         #: the latest turn that holds a control of the block; none while a control is free
         self.latest = np.full(len(edges), np.inf)
 
-    def locate(self, groups: pd.Series, scores: pd.Series) -> np.ndarray:
-        """The block for each score, -1 for groups without controls."""
+    def locate(self, groups: pd.Series, scores: pd.Series, numbers: pd.Series | None = None) -> np.ndarray:
+        """The block of each control, or without ``numbers`` the first one of each score; -1 for groups without controls."""
         out = np.full(len(scores), -1, dtype=np.int64)
         for group, at in groups.groupby(groups).indices.items():
             if group in self.span:
                 a, b = self.span[group]
-                out[at] = a + np.maximum(np.searchsorted(self.low[a:b], scores.to_numpy()[at], side="right") - 1, 0)
+                place = a + np.maximum(np.searchsorted(self.low[a:b], scores.to_numpy()[at], side="right") - 1, 0)
+                out[at] = self.first[place]
+        if numbers is not None:
+            for first in np.unique(out[(out >= 0) & (self.last[out] > out)]):
+                at = np.flatnonzero(out == first)
+                least = self.least[first:self.last[first] + 1]
+                out[at] = first + np.searchsorted(least, numbers.to_numpy()[at], side="right") - 1
         return out
 
     def step(self, block: np.ndarray, move: int, scores: np.ndarray, caliper: float) -> tuple[np.ndarray, np.ndarray]:
         """The neighbours of blocks, and how far their nearest score is at least (infinite beyond the caliper)."""
-        target = block + move
+        target = block + 1 if move > 0 else self.lower[block]
         inside = np.clip(target, 0, len(self.low) - 1)
         distance = np.abs(scores - (self.high if move < 0 else self.low)[inside])
         ends = (inside != target) | (self.group[inside] != self.group[block]) | (distance > caliper)
@@ -85,9 +113,9 @@ class Blocks:
                 taken = np.flatnonzero(seeking & np.isfinite(distance[i]) & (self.latest[block[i]] < turn))
                 if not len(taken):
                     break
-                number[i, taken] = -1
                 if move:
                     block[i, taken], distance[i, taken] = self.step(block[i, taken], move, score[taken], caliper)
+                    number[i, taken] = self.least[block[i, taken]]
                 else:
                     distance[i, taken] = np.inf
         nearest = np.lexsort((number.T, distance.T), axis=1)[:, 0]
@@ -171,16 +199,17 @@ def _greedy(pool: DataFrame, caliper: float, group_cols: Sequence[str] = (), cap
     controls, treated = slim.where("_role = 0").drop("_role"), slim.where("_role = 1").drop("_role")
 
     # one driver row for each block
-    slots = global_row_index(controls, ["group", "score"], "_i").groupBy("group", F.floor(F.col("_i") / block_rows))
-    blocks = Blocks([(r["group"], r["low"]) for r in slots.agg(F.min("score").alias("low")).collect()])
+    slots = global_row_index(controls, ["group", "score", "number"], "_i").groupBy("group", F.floor(F.col("_i") / block_rows))
+    blocks = Blocks([(r["group"], *r["first"]) for r in slots.agg(F.min(F.struct("score", "number")).alias("first")).collect()])
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pdf.assign(block=blocks.locate(pdf["group"], pdf["score"]))[["block", "number", "score"]]
+            yield pdf.assign(block=blocks.locate(pdf["group"], pdf["score"], pdf["number"]))[["block", "number", "score"]]
 
     controls = written(controls.mapInPandas(place, "block bigint, number bigint, score double"), "matching-controls")
     for r in controls.groupBy("block").agg(F.max("score").alias("high"), F.count("*").alias("size")).collect():
         blocks.high[r["block"]], blocks.size[r["block"]] = r["high"], r["size"]
+    blocks.latest[blocks.size == 0] = -1
 
     def start(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -189,8 +218,9 @@ def _greedy(pool: DataFrame, caliper: float, group_cols: Sequence[str] = (), cap
             score = pdf["score"].to_numpy()
             out = pd.DataFrame({"turn": pdf["number"].to_numpy() * capacity, "score": score, "direction": 0, "control": -1})
             for i, move in zip(DIRECTIONS, (0, -1, 1), strict=True):
-                block, distance = blocks.step(home, move, score, caliper) if move else (home, np.zeros(len(home)))
-                out[f"block{i}"], out[f"distance{i}"], out[f"number{i}"] = block, distance, -1
+                start = blocks.last[home] if move < 0 else home
+                block, distance = blocks.step(start, move, score, caliper) if move else (home, np.zeros(len(home)))
+                out[f"block{i}"], out[f"distance{i}"], out[f"number{i}"] = block, distance, blocks.least[block]
             for pick in range(capacity):
                 yield out.assign(turn=out["turn"] + pick)
 
@@ -312,12 +342,19 @@ def match_radius(pool: DataFrame, caliper: float, group_cols: Sequence[str] = ()
     return out.where(F.col("distance") <= F.lit(h))
 
 
-def match_kernel(pool: DataFrame, caliper: float, k: int, block_rows: int | None = None) -> DataFrame:
-    """Epanechnikov kernel matching: up to k free controls per treated row by
-    weight (distance strictly below the caliper), stopping once pairs + k
-    exceed the number of controls. Adds ``weight`` = 1 − (d/h)²."""
-    pairs = _greedy(pool, caliper, capacity=k, strict=True, block_rows=block_rows)
+def match_kernel(pool: DataFrame, caliper: float, k: int, block_rows: int | None = None,
+                 kernel: str = "epanechnikov") -> DataFrame:
+    """Kernel matching: up to k free controls per treated row by weight, stopping once pairs + k exceed
+    the number of controls. Adds ``weight``.
+
+    The "epanechnikov" weight is 1 - (d/h)² and needs a distance below the caliper h. The "gaussian" weight
+    exp(-d²/2h²) never reaches zero, so it takes controls at any distance, and h only sets how fast it falls."""
+    if kernel not in ("epanechnikov", "gaussian"):
+        raise ValueError(f"unknown kernel {kernel!r}")
+    widest = float("inf") if kernel == "gaussian" else caliper
+    pairs = _greedy(pool, widest, capacity=k, strict=True, block_rows=block_rows)
     n_controls = pool.where(F.col("_role") == 0).count()
     keep = max(1, n_controls - k + 1)
     out = global_row_index(pairs, ["turn"], "_i").where(F.col("_i") < keep).drop("_i", "turn")
-    return out.withColumn("weight", 1 - F.pow(F.col("distance") / F.lit(float(caliper)), 2))
+    share = F.pow(F.col("distance") / F.lit(float(caliper)), 2)
+    return out.withColumn("weight", F.exp(-share / 2) if kernel == "gaussian" else 1 - share)

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from cohortkit.operators import matching
@@ -44,6 +45,23 @@ def test_nearest_over_many_blocks(spark, n_treated, n_control, decimals, block_r
     assert sorted((r["id_treated"], r["id_control"]) for r in pairs.collect()) == sorted(_sequential(t, c, 0.2))
 
 
+@pytest.mark.parametrize("common,caliper", [(0.5, 0.2), (0.0, 1.0), (1.0, 0.3)])
+def test_common_score_is_spread_over_blocks(spark, common, caliper):
+    rng = np.random.default_rng(int(10 * common))
+    t, c = np.round(rng.uniform(size=70), 1), np.round(rng.uniform(size=50), 1)
+    t[rng.uniform(size=70) < 0.3], c[rng.uniform(size=50) < 0.5] = common, common
+    pairs = matching.match_nearest(_pool(spark, t, c), caliper, block_rows=7)
+    assert sorted((r["id_treated"], r["id_control"]) for r in pairs.collect()) == sorted(_sequential(t, c, caliper))
+
+
+def test_no_block_outgrows_its_size():
+    numbers = list(range(100))
+    scores = [0.1] * 5 + [0.5] * 80 + [0.7] * 15
+    blocks = matching.Blocks([("g", scores[i], numbers[i]) for i in range(0, 100, 10)])
+    at = blocks.locate(pd.Series(["g"] * 100), pd.Series(scores), pd.Series(numbers))
+    assert np.bincount(at).max() <= 20 and (np.diff(at) >= 0).all()
+
+
 def test_groups_are_matched_apart(spark):
     rng = np.random.default_rng(11)
     sides = {g: (np.round(rng.uniform(size=40), 2), np.round(rng.uniform(size=n), 2)) for g, n in (("a", 30), ("b", 50), ("c", 0))}
@@ -81,17 +99,17 @@ def test_radius_tiny(spark):
     assert got == [(0.30, 0.31), (0.30, 0.33), (0.34, 0.36)]
 
 
-@pytest.mark.parametrize("block_rows", [None, 9])
-def test_kernel_stop_rule(spark, block_rows):
+@pytest.mark.parametrize("block_rows,kernel,reach", [(None, "epanechnikov", 0.2), (9, "epanechnikov", 0.2), (9, "gaussian", 9.0)])
+def test_kernel_stop_rule(spark, block_rows, kernel, reach):
     rng = np.random.default_rng(3)
     t, c = np.round(rng.uniform(size=60), 3), np.round(rng.uniform(size=50), 3)
-    got = [(r["id_treated"], r["id_control"]) for r in matching.match_kernel(_pool(spark, t, c), 0.2, 2, block_rows).collect()]
+    got = [(r["id_treated"], r["id_control"]) for r in matching.match_kernel(_pool(spark, t, c), 0.2, 2, block_rows, kernel).collect()]
     ref = []
     free = {f"c{i:04d}": s for i, s in enumerate(c)}
     stop = False
     for i, s in enumerate(t):
         for _ in range(2):
-            cands = [k for k in free if abs(s - free[k]) < 0.2]
+            cands = [k for k in free if abs(s - free[k]) < reach]
             if not cands:
                 break
             cid = min(cands, key=lambda k: (abs(s - free[k]), k))
@@ -105,6 +123,14 @@ def test_kernel_stop_rule(spark, block_rows):
     assert sorted(got) == sorted(ref)
 
 
+def test_kernel_weights(spark):
+    pool = _pool(spark, [0.5], [0.6, 0.9])
+    weight = {kernel: matching.match_kernel(pool, 0.2, 1, kernel=kernel).first()["weight"] for kernel in ("epanechnikov", "gaussian")}
+    assert np.allclose([weight["epanechnikov"], weight["gaussian"]], [0.75, 0.8824969])  # exp(-1/8)
+    with pytest.raises(ValueError):
+        matching.match_kernel(pool, 0.2, 1, kernel="flat")
+
+
 def test_empty_cohort_gives_no_pairs(spark):
     assert matching.match_nearest(_pool(spark, [0.5], []), 0.2).count() == 0
 
