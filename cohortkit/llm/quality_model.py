@@ -1,9 +1,8 @@
-"""Text quality from a linear model over the forms of successive words.
+"""Text quality from a linear model over successive words and their forms.
 
-Every word is described by its form (case, signs, digits, repetition), and runs of one
-to three forms are the n-grams of a text. An n-gram counts at several levels: that it
-occurs, and that it makes up a set share of the text, so short and long texts compare.
-The indicators are scaled by the log ratio of their counts in both classes, and a
+The n-grams of a text are its words and pairs of words, hashed, and runs of one to three
+word forms (case, signs, digits, repetition). A run of forms counts at several levels: that
+it occurs, and that it makes up a set share of the text, so short and long texts compare. The indicators are scaled by the log ratio of their counts in both classes, and a
 linear model with hinge loss is fitted to them by dual coordinate descent.
 """
 
@@ -27,6 +26,8 @@ FORMS = 64
 #: Shares of a text from which an n-gram counts at the next level.
 LEVELS = (0.0, 1 / 64, 1 / 16, 1 / 4, 1 / 2)
 _GRAMS = FORMS + FORMS**2 + FORMS**3
+#: Numbers that words and pairs of words are hashed to, which bounds the indicators of a text.
+WORD_HASHES = 1 << 18
 
 
 def word_forms(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, h: np.ndarray) -> np.ndarray:
@@ -51,8 +52,8 @@ def word_forms(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, h: np.ndar
     return (case * 16 + sign * 4 + np.maximum(repeat, again * 2))
 
 
-def text_features(forms: np.ndarray) -> np.ndarray:
-    """Numbers of the indicators that hold for a text: (n-gram, level)."""
+def text_features(forms: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Numbers of the indicators that hold for a text, given the forms and hashes of its words."""
     n = len(forms)
     grams = [forms, FORMS + forms[:-1] * FORMS + forms[1:],
              FORMS + FORMS**2 + (forms[:-2] * FORMS + forms[1:-1]) * FORMS + forms[2:]]
@@ -61,7 +62,10 @@ def text_features(forms: np.ndarray) -> np.ndarray:
         found, counts = np.unique(gram, return_counts=True)
         for level, share in enumerate(LEVELS):
             out.append(found[counts > share * n] + level * _GRAMS)
-    return np.concatenate(out) if out else np.zeros(0, np.int64)
+    for width in (1, 2):
+        hashed = window_hashes(h, width) % np.uint64(WORD_HASHES)
+        out.append(np.unique(hashed).astype(np.int64) + len(LEVELS) * _GRAMS + (width - 1) * WORD_HASHES)
+    return np.concatenate(out)
 
 
 def features_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -70,7 +74,7 @@ def features_of(texts: pa.Array) -> Iterator[np.ndarray]:
         starts, ends = word_spans(raw, at)
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             text = raw[at[i]:at[i + 1]]
-            yield text_features(word_forms(text, starts[a:b] - at[i], ends[a:b] - at[i], h[a:b]))
+            yield text_features(word_forms(text, starts[a:b] - at[i], ends[a:b] - at[i], h[a:b]), h[a:b])
 
 
 @dataclass
