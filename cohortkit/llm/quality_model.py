@@ -65,7 +65,7 @@ def text_features(forms: np.ndarray, h: np.ndarray) -> np.ndarray:
     for width in (1, 2):
         hashed = window_hashes(h, width) % np.uint64(WORD_HASHES)
         out.append(np.unique(hashed).astype(np.int64) + len(LEVELS) * _GRAMS + (width - 1) * WORD_HASHES)
-    return np.concatenate(out)
+    return np.concatenate(out).astype(np.int32)
 
 
 def features_of(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -100,7 +100,7 @@ def positions(features: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Where the known ones of ``found`` stand in the sorted ``features``."""
     if not len(features):
         return np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(features, found), len(features) - 1)
+    at = np.minimum(np.searchsorted(features, found), len(features) - 1).astype(np.int32)
     return at[features[at] == found]
 
 
@@ -115,13 +115,14 @@ def fit_hinge(rows: list[np.ndarray], values: np.ndarray, labels: np.ndarray, co
     n = len(y)
     limit = cost * np.where(y > 0, n / (2 * max(1, (y > 0).sum())), n / (2 * max(1, (y < 0).sum())))
     w, bias, alpha = np.zeros(len(values)), 0.0, np.zeros(n)
-    xs = [values[r] / (np.linalg.norm(values[r]) or 1.0) for r in rows]
-    norms = np.array([x @ x + 1 for x in xs])
+    lengths = np.array([np.linalg.norm(values[r]) or 1.0 for r in rows])
+    norms = 1 + np.array([bool(values[r].any()) for r in rows])
     random = np.random.default_rng(0)
     for _ in range(rounds):
         moved = 0.0
         for i in random.permutation(n):
-            r, x = rows[i], xs[i]
+            r = rows[i]
+            x = values[r] / lengths[i]
             gradient = y[i] * (w[r] @ x + bias) - 1
             new = min(max(alpha[i] - gradient / norms[i], 0.0), limit[i])
             step = (new - alpha[i]) * y[i]
@@ -147,12 +148,13 @@ def fit_quality(rows: list[np.ndarray], labels: np.ndarray, min_count: int = 3)
     fitted = np.flatnonzero(~part)
     features, counts = np.unique(np.concatenate([rows[i] for i in fitted]), return_counts=True)
     features = features[counts >= min_count]
-    at = [positions(features, r) for r in rows]
+    at = [positions(features, rows[i]) for i in fitted]
+    y = labels[fitted]
     sums = np.ones((2, len(features)))  # one occurrence added, so that no ratio is infinite
-    for i in fitted:
-        sums[int(labels[i]), at[i]] += 1
+    for found, label in zip(at, y, strict=True):
+        sums[int(label), found] += 1
     ratio = np.log(sums[1] / sums[1].sum()) - np.log(sums[0] / sums[0].sum())
-    weights, bias = fit_hinge([at[i] for i in fitted], ratio, labels[fitted])
+    weights, bias = fit_hinge(at, ratio, y)
     model = QualityModel(features, ratio, weights, bias)
     checked = np.flatnonzero(part) if len(set(labels[part].tolist())) == 2 else np.arange(len(rows))
     margins = np.array([[model.margin(rows[i])] for i in checked])
@@ -166,7 +168,7 @@ def text_indicators(text: Column) -> Column:
     @arrow_function("array<int>")
     def indicators(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in column:
-            yield pa.array([f.astype(np.int32) for f in features_of(texts)], pa.list_(pa.int32()))
+            yield pa.array(list(features_of(texts)), pa.list_(pa.int32()))
 
     return indicators(text)
 
@@ -174,8 +176,11 @@ def text_indicators(text: Column) -> Column:
 def train_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000) -> QualityModel:
     """Learn from labels (doc_id, quality) of ``docs``: at most ``max_documents`` of each class."""
     known = sample_labelled(docs, labels, "quality", max_documents)
-    rows = known.select(text_indicators(F.col("text")).alias("found"), "label").toPandas()
-    return fit_quality([np.asarray(f, np.int64) for f in rows["found"]], rows["label"].to_numpy(np.int64))
+    table = known.select(text_indicators(F.col("text")).alias("found"), "label").toArrow()
+    # views of the received buffers, so the sample is held once
+    rows = [found for chunk in table["found"].chunks
+            if len(chunk) for found in np.split(chunk.flatten().to_numpy(), chunk.offsets.to_numpy()[1:-1] - chunk.offsets[0].as_py())]
+    return fit_quality(rows, table["label"].to_numpy().astype(np.int64))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
