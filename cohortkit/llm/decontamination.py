@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.bitmaps import BITS, bitmap_of
 from cohortkit.llm.tables import stored
 from cohortkit.llm.udfs import arrow_function
 from cohortkit.llm.words import PUNCTUATION, hashed_words, mix, window_hashes
+from cohortkit.operators.bitmaps import BITS, bitmap_of
 from cohortkit.runtime import ship_package
 
 _SHAPE = "struct<n_words:bigint,grams:array<struct<gram:bigint,at:bigint,around:binary>>>"

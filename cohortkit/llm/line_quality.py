@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.bitmaps import probably_in
 from cohortkit.llm.tables import stored
 from cohortkit.llm.udfs import arrow_function
 from cohortkit.llm.words import hashed_words, text_blocks, window_hashes, word_spans
+from cohortkit.operators.bitmaps import probably_in
 
 WINDOW = 8
 #: Tasks that share a line's occurrences when lines are taken out.

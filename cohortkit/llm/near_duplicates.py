@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.bitmaps import probably_in
 from cohortkit.llm.components import connected_components
 from cohortkit.llm.tables import stored
 from cohortkit.llm.udfs import arrow_function
 from cohortkit.llm.words import hashed_words, mix, window_hashes
+from cohortkit.operators.bitmaps import probably_in
 from cohortkit.runtime import ship_package
 
 #: Hashes of a sketch that are posted, hashes that follow each in its list, neighbours compared there.

@@ -16,6 +16,7 @@ from cohortkit.llm.packing import pack_documents
 from cohortkit.llm.tables import stored
 from cohortkit.llm.tokenizers_io import read_tokenizer
 from cohortkit.llm.toxicity import learn_lexicon, toxicity_score
+from cohortkit.operators.bitmaps import probably_in, surely_not_in
 
 _ROW = "_row_of_stage"
 
@@ -39,7 +40,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
                       .select(F.col("doc_id").alias(_ROW), F.col("kept").alias("_kept"), F.col("removed_lines").alias("_removed")))
     text = without_lines(F.col("text"), F.col("_removed"))
     n_chars = F.when(F.col("_removed").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))
-    return (rows.join(verdicts, _ROW, "left").where("coalesce(_kept, true)").withColumn("text", text)
+    return (_join_listed(rows, verdicts, "left").where("coalesce(_kept, true)").withColumn("text", text)
             .withColumn("n_chars", n_chars.cast("bigint")).select(docs.columns))
 
 
@@ -50,7 +51,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """
     rows = _numbered(docs)
     copies = stored(near_duplicates(rows.withColumn("doc_id", F.col(_ROW))).where("NOT kept").select(F.col("doc_id").alias(_ROW)))
-    return rows.join(copies, _ROW, "left_anti").select(docs.columns)
+    return _join_listed(rows, copies, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -63,6 +64,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.withColumn(_ROW, F.monotonically_increasing_id())
 
 
+def _join_listed(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined with ``listed`` by row number, keeping rows that aren't listed. Most of those, with their texts, aren't shuffled."""
+    joined = probably_in(rows, listed, _ROW).join(listed, _ROW, how)
+    return joined.unionByName(surely_not_in(rows, listed, _ROW), allowMissingColumns=True)
+
+
 STAGES = [("toxicity", drop_toxic), ("quality rules", drop_poor), ("near duplicates", drop_copies), ("packing", pack)]
 
 

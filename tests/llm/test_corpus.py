@@ -14,6 +14,7 @@ import corpus_pipeline
 from cohortkit.llm import (bpe, language_model, line_quality, near_duplicates, packing, quality_model, similar_vectors,
                            toxicity, url_lists, warc)
 from cohortkit.llm.tokenizers_io import read_tokenizer
+from cohortkit.operators.bitmaps import probably_in, surely_not_in
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("n", "sh", "v", "po", "ga", "lim")]
 
@@ -157,6 +158,14 @@ def test_rows_are_judged_one_by_one(spark):
     assert sorted(map(str, map(tuple, corpus_pipeline.drop_copies(spark, docs, "").collect()))) == sorted(map(str, rows[1:]))
 
 
+def test_listed_rows_are_told_from_the_others(spark):
+    rows, keys = spark.range(0, 5000), spark.range(0, 5000, 10)
+    listed, others = ({r.id for r in f(rows, keys, "id").collect()} for f in (probably_in, surely_not_in))
+    assert listed | others == set(range(5000)) and not listed & others
+    assert listed >= set(range(0, 5000, 10)) and len(listed) < 600
+    assert surely_not_in(rows, keys.limit(0), "id").count() == 5000
+
+
 def test_pipeline_runs_through(spark, tmp_path, monkeypatch):
     rows = [(i, f"{invented(i % 35, 60)} {'grobnak ' if i % 5 == 0 else ''}{invented(70 + i % 35, 30)}", "h", 9) for i in range(70)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").withColumn("lang", F.lit("xx"))
