@@ -30,6 +30,13 @@ def test_equal_rows_are_drawn_one_by_one(spark):
     assert len(parts) == 2 and all(8 <= r["count"] <= 32 for r in parts)
 
 
+def test_a_row_that_occurs_once_is_split_as_it_is(spark):
+    rows = [(-0.0, "a"), (1.5, None), (2.5, "b"), (2.5, "b")]
+    found = sampling.split_random(spark.createDataFrame(rows, "x double, bitmap string"), "1:1").collect()
+    assert sorted(str(tuple(r)[:2]) for r in found) == sorted(map(str, rows))
+    assert [r.part for r in found].count(0) == 2
+
+
 def test_listed_label_is_no_feature(spark):
     rows = spark.createDataFrame([(i % 2, float(i % 2), float(i % 3)) for i in range(60)], "y int, a double, b double")
     params = trees.TreeParams(num_round=2, max_depth=2)
