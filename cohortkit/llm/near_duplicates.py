@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortkit.llm.components import connected_components
+from cohortkit.llm.components import connected_components, join_groups
 from cohortkit.llm.tables import stored
 from cohortkit.llm.udfs import arrow_function
 from cohortkit.llm.words import hashed_words, mix, window_hashes
@@ -99,6 +99,17 @@ def forms(hashes: Column) -> Column:
     return formed(hashes)
 
 
+def posted(smallest: Column) -> Column:
+    """The hashes of a sketch whose inverted lists have it."""
+
+    @arrow_function("array<bigint>")
+    def first(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sketches in column:
+            yield pa.array([np.frombuffer(s, np.int64)[:POSTED] for s in sketches.to_pylist()], pa.list_(pa.int64()))
+
+    return first(smallest)
+
+
 def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Inverted-list entries of sketches (doc_id, copies, n_shingles, smallest)."""
     for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
@@ -261,8 +272,8 @@ def paired_sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
         "doc_id", full_set(F.col("text"), width).alias("hashes")))
 
 
-def group_similar(pairs: DataFrame, sets: DataFrame, similarity: float, links: DataFrame | None = None) -> DataFrame:
-    """(node, root) of the documents that confirmed ``pairs`` (a, b, likely, root_a, root_b) and known ``links`` (a, b) connect.
+def group_similar(pairs: DataFrame, sets: DataFrame, similarity: float, roots: DataFrame | None = None) -> DataFrame:
+    """(node, root) of the documents that confirmed ``pairs`` (a, b, likely, root_a, root_b) connect, on top of known groups ``roots``.
 
     Large groups have many pairs. The likeliest pair of every document is confirmed first; pairs
     inside a group that has come together need no confirmation any more.
@@ -270,14 +281,13 @@ def group_similar(pairs: DataFrame, sets: DataFrame, similarity: float, links: D
     order = F.struct("likely", F.xxhash64("a", "b"), "a", "b")
     chosen = stored(pairs.groupBy("root_b").agg(F.max(order).alias("best")).select("best.a", "best.b"))
     found = stored(confirm(chosen, sets, similarity))
-    links = found if links is None else links.unionAll(found)
-    roots = connected_components(links)
+    roots = connected_components(found) if roots is None else join_groups(roots, found)
     left = pairs.select("a", "b").join(chosen, ["a", "b"], "left_anti")
     for end in ("a", "b"):
         root = roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
         left = left.join(root, end, "left").withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
     found = stored(confirm(stored(left.where("root_a != root_b").select("a", "b")), sets, similarity))
-    return roots if found.isEmpty() else connected_components(links.unionAll(found))
+    return roots if found.isEmpty() else join_groups(roots, found)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -297,7 +307,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("smallest").alias("smallest")))
     entries = (classes.select("doc_id", "copies", "n_shingles", "smallest").mapInArrow(
         post, "value bigint, place bigint, following binary, doc_id bigint, n bigint, rest bigint, copies bigint"))
-    repeated = entries.groupBy("value").count().where("count > 1").select("value")
+    repeated = classes.select(F.explode(posted(F.col("smallest"))).alias("value")).groupBy("value").count().where("count > 1").select("value")
     entries = stored(entries.join(repeated, "value"))
     order = [F.col("value"), F.col("place"), F.xxhash64("value", "doc_id")]
     neighbours = stored(entries.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -312,8 +322,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
         "doc_id", F.coalesce("root", "doc_id").alias("root"))
     unsure = stored(crowded(entries, grouped))
     sets = stored(probably_in(docs, unsure, "doc_id").join(unsure, "doc_id").select("doc_id", "root", full_set(F.col("text"), width).alias("hashes")))
-    roots = group_similar(stored(compare_rarest(sets, percent)), sets, similarity, roots.select(
-        F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "doc_id")
+    roots = group_similar(stored(compare_rarest(sets, percent)), sets, similarity, roots).withColumnRenamed("node", "doc_id")
     named = classes.join(roots, "doc_id", "left").select("digest", F.coalesce("root", "doc_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(named, "digest", "left").select(
